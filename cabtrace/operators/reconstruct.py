@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..sources.segments import drop_vacant
 from .sessions import number_trips
-from .speeds import SEGMENT_SPEED_LIMIT_KMPS, SPEC_SPEED_LIMIT_KMPS, with_speeds
+from .speeds import SEGMENT_SPEED_LIMIT_KMPS, SPEC_SPEED_LIMIT_KMPS, overspeed_flag, with_speeds
 
 POINT_TYPE = "struct<lat:double,lon:double>"
 
@@ -32,6 +32,53 @@ def _point(lat: str, lon: str):
     return F.struct(F.col(lat).alias("lat"), F.col(lon).alias("lon"))
 
 
+def _numbered_rows(valid: DataFrame, spec: bool, limit_kmps: float, bucket_unit: str) -> DataFrame:
+    occupied = drop_vacant(valid).select(
+        "line_id", "taxi_id", "start_ts", "start_lat", "start_lon", "start_status",
+        "end_ts", "end_lat", "end_lon", "end_status",
+    )
+    return number_trips(with_speeds(occupied, limit_kmps), open_after_dropoff=spec, bucket_unit=bucket_unit)
+
+
+def _voiding(spec: bool, overspeed):
+    """Rows that void their trip: every overspeed row in ``spec``; in ``compat`` not an opening pickup."""
+    if spec:
+        return overspeed
+    return overspeed & ~((F.col("kind") == "pickup") & (F.col("seq") > 1))
+
+
+def _closings_before(bound):
+    """Number of closing drop-offs positioned before ``bound``."""
+    return F.size(F.filter("_closings", lambda s: s < bound))
+
+
+def _trip_groups(rows: DataFrame, spec: bool, voids: dict) -> DataFrame:
+    """Aggregate numbered rows per (taxi_id, trip_no) into date, path and one copy count per void rule."""
+    kind, opens, seq = F.col("kind"), F.col("opens"), F.col("seq")
+    ride = kind == "ride"
+    start_pt, end_pt = _point("start_lat", "start_lon"), _point("end_lat", "end_lon")
+    points = F.when(opens & ride, F.array(start_pt, end_pt)).when(opens | ride, F.array(end_pt))
+    closing = (kind == "dropoff") & ~opens
+    opening_date = F.when(ride, F.to_date("start_ts")).otherwise(F.to_date("end_ts"))
+    void_aggs = [F.min(F.when(v, seq)).alias(f"_fv_{name}") for name, v in voids.items()]
+    grouped = rows.groupBy("taxi_id", "trip_no").agg(
+        F.min_by(opening_date, seq).alias("trip_date"),
+        F.array_sort(F.collect_list(F.when(points.isNotNull(), F.struct(seq.alias("seq"), points.alias("pts"))))).alias(
+            "_parts"
+        ),
+        F.collect_list(F.when(closing, seq)).alias("_closings"),
+        *void_aggs,
+    )
+    for name in voids:
+        first_void = F.col(f"_fv_{name}")
+        if spec:
+            copies = F.when((F.size("_closings") > 0) & first_void.isNull(), F.lit(1)).otherwise(F.lit(0))
+        else:
+            copies = _closings_before(F.coalesce(first_void, F.lit(2**62).cast("bigint")))
+        grouped = grouped.withColumn(f"copies_{name}", copies.cast("bigint"))
+    return grouped.withColumn("path", F.flatten(F.transform("_parts", lambda p: p["pts"])))
+
+
 def trips_with_copies(
     valid: DataFrame,
     mode: str = "compat",
@@ -48,50 +95,31 @@ def trips_with_copies(
     spec = mode == "spec"
     if limit_kmps is None:
         limit_kmps = SPEC_SPEED_LIMIT_KMPS if spec else SEGMENT_SPEED_LIMIT_KMPS
-    occupied = drop_vacant(valid).select(
-        "line_id", "taxi_id", "start_ts", "start_lat", "start_lon", "start_status",
-        "end_ts", "end_lat", "end_lon", "end_status",
+    rows = _numbered_rows(valid, spec, limit_kmps, bucket_unit)
+    grouped = _trip_groups(rows, spec, {"all": _voiding(spec, F.col("overspeed"))})
+    return grouped.where(F.col("copies_all") > 0).select(
+        "taxi_id", "trip_no", "trip_date", "path", F.col("copies_all").alias("copies")
     )
-    rows = number_trips(with_speeds(occupied, limit_kmps), open_after_dropoff=spec, bucket_unit=bucket_unit)
 
-    kind, opens, seq = F.col("kind"), F.col("opens"), F.col("seq")
-    ride = kind == "ride"
-    start_pt, end_pt = _point("start_lat", "start_lon"), _point("end_lat", "end_lon")
-    points = (
-        F.when(opens & ride, F.array(start_pt, end_pt))
-        .when(opens | ride, F.array(end_pt))
-    )
-    if spec:
-        voiding = F.col("overspeed")
-    else:
-        voiding = F.col("overspeed") & ~((kind == "pickup") & (seq > 1))
-    closing = (kind == "dropoff") & ~opens
-    opening_date = F.when(ride, F.to_date("start_ts")).otherwise(F.to_date("end_ts"))
 
-    grouped = rows.groupBy("taxi_id", "trip_no").agg(
-        F.min_by(opening_date, seq).alias("trip_date"),
-        F.array_sort(F.collect_list(F.when(points.isNotNull(), F.struct(seq.alias("seq"), points.alias("pts"))))).alias(
-            "_parts"
-        ),
-        F.min(F.when(voiding, seq)).alias("_first_void"),
-        F.collect_list(F.when(closing, seq)).alias("_closings"),
-        F.max(voiding.cast("int")).alias("_any_void"),
-    )
-    if spec:
-        copies = F.when((F.size("_closings") > 0) & (F.col("_any_void") == 0), F.lit(1)).otherwise(F.lit(0))
-    else:
-        first_void = F.coalesce(F.col("_first_void"), F.lit(2**62).cast("bigint"))
-        copies = F.size(F.filter("_closings", lambda s: s < first_void))
-    return (
-        grouped.withColumn("copies", copies.cast("bigint"))
-        .where(F.col("copies") > 0)
-        .select(
-            "taxi_id",
-            "trip_no",
-            "trip_date",
-            F.flatten(F.transform("_parts", lambda p: p["pts"])).alias("path"),
-            "copies",
-        )
+def trips_with_copies_by_limit(valid: DataFrame, limits, bucket_unit: str = "hour") -> DataFrame:
+    """Original reconstruction evaluated for several segment speed limits in one pass.
+
+    Trip numbering does not depend on the limit, so the track is ordered once and each
+    limit only changes which rows void a trip. Columns: ``taxi_id, trip_no, trip_date,
+    path, copies`` where ``copies`` is an array aligned with ``limits``; trips emitted
+    under no limit are dropped.
+    """
+    limits = [float(x) for x in limits]
+    rows = _numbered_rows(valid, False, SEGMENT_SPEED_LIMIT_KMPS, bucket_unit)
+    voids = {
+        str(i): _voiding(False, overspeed_flag(F.col("km"), F.col("duration_s"), limit))
+        for i, limit in enumerate(limits)
+    }
+    grouped = _trip_groups(rows, False, voids)
+    copies = F.array(*[F.col(f"copies_{i}") for i in range(len(limits))])
+    return grouped.select("taxi_id", "trip_no", "trip_date", "path", copies.alias("copies")).where(
+        F.array_max("copies") > 0
     )
 
 

@@ -36,46 +36,59 @@ def _unquote(c: Column) -> Column:
     return F.regexp_replace(c, "'", "")
 
 
-def parse_segment_lines(lines: DataFrame, statuses=COMPAT_STATUSES, keep=("line_id",)) -> DataFrame:
-    """Parse ``line`` of every row into typed segment columns plus ``reject_reason``.
+def check_segment_lines(lines: DataFrame, statuses=COMPAT_STATUSES, keep=("line_id",)) -> DataFrame:
+    """Parse ``line`` of every row into ``_``-prefixed typed columns plus ``reject_reason``.
 
     Checks, first failure wins: 'field_count' (exactly nine fields once trailing commas
     are dropped), 'timestamp', 'coordinate', 'status' (must be one of ``statuses``),
     'taxi_id'. ``keep`` names input columns carried through unchanged.
     """
     fields = F.split(F.regexp_replace(F.col("line"), ",+$", ""), ",")
-    staged = lines.select(*keep, fields.alias("_f"))
     f = F.col("_f")
-    start_ts = parse_wall_clock(_unquote(f[1]))
-    end_ts = parse_wall_clock(_unquote(f[5]))
-    coords = [parse_decimal(f[i], allow_surrounding_space=True) for i in (2, 3, 6, 7)]
-    start_status, end_status = _unquote(f[4]), _unquote(f[8])
-    taxi_id = parse_int32(f[0])
     allowed = list(statuses)
-
-    reason = (
-        F.when(F.size(f) != 9, F.lit("field_count"))
-        .when(start_ts.isNull() | end_ts.isNull(), F.lit("timestamp"))
-        .when(coords[0].isNull() | coords[1].isNull() | coords[2].isNull() | coords[3].isNull(), F.lit("coordinate"))
-        .when(~(start_status.isin(allowed) & end_status.isin(allowed)), F.lit("status"))
-        .when(taxi_id.isNull(), F.lit("taxi_id"))
-    )
-    typed = staged.select(
+    # Each field is parsed once into its own column; the checks below only reference
+    # those columns, which keeps the generated code small enough to compile.
+    typed = lines.select(*keep, fields.alias("_f")).select(
         *keep,
-        reason.alias("reject_reason"),
-        taxi_id.alias("taxi_id"),
-        start_ts.alias("start_ts"),
-        coords[0].alias("start_lat"),
-        coords[1].alias("start_lon"),
-        start_status.alias("start_status"),
-        end_ts.alias("end_ts"),
-        coords[2].alias("end_lat"),
-        coords[3].alias("end_lon"),
-        end_status.alias("end_status"),
+        F.size(f).alias("_n"),
+        parse_int32(F.get(f, 0)).alias("_taxi_id"),
+        parse_wall_clock(_unquote(F.get(f, 1))).alias("_start_ts"),
+        parse_decimal(F.get(f, 2), allow_surrounding_space=True).alias("_start_lat"),
+        parse_decimal(F.get(f, 3), allow_surrounding_space=True).alias("_start_lon"),
+        _unquote(F.get(f, 4)).alias("_start_status"),
+        parse_wall_clock(_unquote(F.get(f, 5))).alias("_end_ts"),
+        parse_decimal(F.get(f, 6), allow_surrounding_space=True).alias("_end_lat"),
+        parse_decimal(F.get(f, 7), allow_surrounding_space=True).alias("_end_lon"),
+        _unquote(F.get(f, 8)).alias("_end_status"),
     )
+    c = {name: F.col("_" + name) for name in SEGMENT_COLUMNS if name != "line_id"}
+    reason = (
+        F.when(F.col("_n") != 9, F.lit("field_count"))
+        .when(c["start_ts"].isNull() | c["end_ts"].isNull(), F.lit("timestamp"))
+        .when(
+            c["start_lat"].isNull() | c["start_lon"].isNull() | c["end_lat"].isNull() | c["end_lon"].isNull(),
+            F.lit("coordinate"),
+        )
+        .when(~(c["start_status"].isin(allowed) & c["end_status"].isin(allowed)), F.lit("status"))
+        .when(c["taxi_id"].isNull(), F.lit("taxi_id"))
+    )
+    return typed.withColumn("reject_reason", reason)
+
+
+def _nulled(checked: DataFrame, keep) -> DataFrame:
     ok = F.col("reject_reason").isNull()
-    parsed = [F.when(ok, F.col(c)).alias(c) for c in SEGMENT_COLUMNS if c != "line_id"]
-    return typed.select(*keep, *parsed, "reject_reason")
+    parsed = [F.when(ok, F.col("_" + name)).alias(name) for name in SEGMENT_COLUMNS if name != "line_id"]
+    return checked.select(*keep, *parsed, "reject_reason")
+
+
+def _valid_only(checked: DataFrame, keep) -> DataFrame:
+    parsed = [F.col("_" + name).alias(name) for name in SEGMENT_COLUMNS if name != "line_id"]
+    return checked.where(F.col("reject_reason").isNull()).select(*keep, *parsed)
+
+
+def parse_segment_lines(lines: DataFrame, statuses=COMPAT_STATUSES, keep=("line_id",)) -> DataFrame:
+    """Typed segment columns plus ``reject_reason``; rejected rows have every parsed column null."""
+    return _nulled(check_segment_lines(lines, statuses, keep), keep)
 
 
 def load_segments(segment_lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -85,8 +98,7 @@ def load_segments(segment_lines: DataFrame, strict: bool = False) -> DataFrame:
 
 def valid_segments(segment_lines: DataFrame, strict: bool = False, keep=("line_id",)) -> DataFrame:
     """Only the rows that pass validation, with the parsed columns."""
-    parsed = parse_segment_lines(segment_lines, SPEC_STATUSES if strict else COMPAT_STATUSES, keep=keep)
-    return parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    return _valid_only(check_segment_lines(segment_lines, SPEC_STATUSES if strict else COMPAT_STATUSES, keep), keep)
 
 
 def drop_vacant(segments: DataFrame) -> DataFrame:

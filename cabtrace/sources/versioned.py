@@ -1,0 +1,184 @@
+"""Partitioned Parquet tables with atomic, versioned publication.
+
+A table folder holds data folders written by runs and a ``_manifests`` folder. Each
+manifest names, for every partition value, the data folder that holds it, plus the
+schema and free-form metadata. A new version is published by writing its manifest
+under a temporary name and renaming it to the next sequence number, so readers see
+either the previous or the new complete table, never a partial one.
+
+Because a version only *refers* to data folders, a run can replace some partitions
+and keep the others by reference, and a rerun never removes what an earlier run
+wrote. Data folders of a failed attempt are removed by the attempt that wrote them.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+MANIFESTS = "_manifests"
+
+
+class _FS:
+    """Thin access to the Hadoop file system of a path through the session's JVM."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        jvm = spark.sparkContext._jvm
+        self._jvm = jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(self._conf)
+
+    def path(self, p: str):
+        return self._jvm.org.apache.hadoop.fs.Path(p)
+
+    def exists(self, p: str) -> bool:
+        return bool(self._fs.exists(self.path(p)))
+
+    def list_names(self, p: str) -> list[str]:
+        if not self.exists(p):
+            return []
+        return [s.getPath().getName() for s in self._fs.listStatus(self.path(p))]
+
+    def read_text(self, p: str) -> str:
+        stream = self._fs.open(self.path(p))
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+    def write_text(self, p: str, text: str) -> None:
+        stream = self._fs.create(self.path(p), False)
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
+
+    def rename(self, src: str, dst: str) -> bool:
+        return bool(self._fs.rename(self.path(src), self.path(dst)))
+
+    def delete_tree(self, p: str) -> None:
+        self._fs.delete(self.path(p), True)
+
+
+def _manifest_names(fs: _FS, folder: str) -> list[int]:
+    out = []
+    for name in fs.list_names(f"{folder}/{MANIFESTS}"):
+        if name.endswith(".json") and name[:-5].isdigit():
+            out.append(int(name[:-5]))
+    return sorted(out)
+
+
+def current_manifest(spark: SparkSession, folder: str) -> dict | None:
+    """The latest published manifest of the table, or None if nothing was published."""
+    fs = _FS(spark, folder)
+    seqs = _manifest_names(fs, folder)
+    if not seqs:
+        return None
+    return json.loads(fs.read_text(f"{folder}/{MANIFESTS}/{seqs[-1]:012d}.json"))
+
+
+def read_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current content of a versioned table."""
+    manifest = current_manifest(spark, folder)
+    if manifest is None:
+        raise FileNotFoundError(f"no published version in {folder}")
+    schema = StructType.fromJson(json.loads(manifest["schema"]))
+    dirs = [f"{folder}/{d}" for d in manifest["partitions"].values()]
+    if not dirs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*dirs)
+
+
+def _publish(spark: SparkSession, folder: str, manifest: dict, base_seq: int | None) -> int:
+    fs = _FS(spark, folder)
+    seqs = _manifest_names(fs, folder)
+    latest = seqs[-1] if seqs else None
+    if latest != base_seq:
+        raise RuntimeError(f"table {folder} changed during the run (version {latest}, expected {base_seq})")
+    seq = 0 if latest is None else latest + 1
+    manifest = dict(manifest, version=seq)
+    tmp = f"{folder}/{MANIFESTS}/.pending-{uuid.uuid4().hex}"
+    final = f"{folder}/{MANIFESTS}/{seq:012d}.json"
+    fs.write_text(tmp, json.dumps(manifest, sort_keys=True))
+    if fs.exists(final) or not fs.rename(tmp, final):
+        raise RuntimeError(f"another run published version {seq} of {folder} first")
+    return seq
+
+
+def write_partitions(
+    spark: SparkSession,
+    df: DataFrame,
+    folder: str,
+    partition_col: str,
+    replace: str = "all",
+    touched=None,
+    metadata: dict | None = None,
+) -> dict:
+    """Write ``df`` into a new data folder and publish a version of the table.
+
+    ``replace='all'``: the new version holds exactly ``df``. ``replace='touched'``: the
+    partitions listed in ``touched`` (string values of ``partition_col``) are replaced
+    by the rows of ``df`` for them, or removed when ``df`` has none; other partitions
+    are kept by reference. Each partition keeps ``partition_col`` inside its files.
+    Returns the published manifest.
+    """
+    fs = _FS(spark, folder)
+    previous = current_manifest(spark, folder)
+    base_seq = previous["version"] if previous else None
+    run = f"data/run-{uuid.uuid4().hex}"
+    target = f"{folder}/{run}"
+    keyed = df.withColumn("_part", F.col(partition_col).cast("string"))
+    try:
+        keyed.write.mode("errorifexists").partitionBy("_part").parquet(target)
+        written = {}
+        for name in fs.list_names(target):
+            if name.startswith("_part="):
+                value = name[len("_part="):]
+                written[_unescape(value)] = f"{run}/{name}"
+        if replace == "all":
+            partitions = written
+        elif replace == "touched":
+            partitions = dict(previous["partitions"]) if previous else {}
+            for key in touched or []:
+                partitions.pop(str(key), None)
+            partitions.update(written)
+        else:
+            raise ValueError(f"unknown replace mode {replace!r}")
+        manifest = {
+            "schema": df.schema.json(),
+            "partition_col": partition_col,
+            "partitions": partitions,
+            "metadata": metadata or {},
+        }
+        manifest["version"] = _publish(spark, folder, manifest, base_seq)
+        return manifest
+    except Exception:
+        if fs.exists(target):
+            fs.delete_tree(target)
+        raise
+
+
+def publish_metadata(spark: SparkSession, folder: str, metadata: dict) -> dict:
+    """Publish a new version with the same partitions and updated metadata."""
+    previous = current_manifest(spark, folder)
+    if previous is None:
+        raise FileNotFoundError(f"no published version in {folder}")
+    manifest = dict(previous, metadata={**previous.get("metadata", {}), **metadata})
+    manifest["version"] = _publish(spark, folder, manifest, previous["version"])
+    return manifest
+
+
+def _unescape(value: str) -> str:
+    """Undo the ``%XX`` path escaping Spark applies to partition values."""
+    return unquote(value)
