@@ -182,3 +182,16 @@ def publish_metadata(spark: SparkSession, folder: str, metadata: dict) -> dict:
 def _unescape(value: str) -> str:
     """Undo the ``%XX`` path escaping Spark applies to partition values."""
     return unquote(value)
+
+
+def read_partitions(spark: SparkSession, folder: str, keys) -> DataFrame:
+    """Rows of the current version restricted to the given partition values (others are not read)."""
+    manifest = current_manifest(spark, folder)
+    if manifest is None:
+        raise FileNotFoundError(f"no published version in {folder}")
+    schema = StructType.fromJson(json.loads(manifest["schema"]))
+    wanted = {str(k) for k in keys}
+    dirs = [f"{folder}/{d}" for k, d in manifest["partitions"].items() if k in wanted]
+    if not dirs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*dirs)
