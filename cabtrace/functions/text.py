@@ -73,3 +73,15 @@ def plain_decimal(x: Column) -> Column:
     frac_part = F.when(frac_part == "", F.lit("0")).otherwise(frac_part)
     scientific = F.concat(sign, int_part, F.lit("."), frac_part)
     return F.when(exp.isNull(), s).otherwise(scientific)
+
+
+def where_parsed(df, condition: Column):
+    """Filter rows on columns that a parsing projection just computed, parsing each row once.
+
+    Catalyst would push such a filter below the projection and inline every parse
+    expression into it, evaluating the parse twice per row (and the line split once
+    per field). A task-id column, which is not deterministic, pins the filter above
+    the projection so the parsed values are computed once and only then tested.
+    """
+    pinned = df.withColumn("_task", F.spark_partition_id())
+    return pinned.where(condition & (F.col("_task") >= 0)).drop("_task")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import AIRPORT_LAT, AIRPORT_LON, AIRPORT_RADIUS_KM, flat_km, grid_cell
+from ..functions.text import where_parsed
 from .pricing import fare
 from .revenue import company_key
 
@@ -24,7 +25,7 @@ SECONDS_PER_DAY = 86400
 
 def endpoint_trip_metrics(parsed: DataFrame) -> DataFrame:
     """``km``, signed ``duration_s`` and ``speed_kmps`` (null at zero duration) per valid trip."""
-    valid = parsed.where(F.col("reject_reason").isNull())
+    valid = where_parsed(parsed, F.col("reject_reason").isNull())
     km = flat_km("start_lat", "start_lon", "end_lat", "end_lon")
     duration = F.col("end_epoch") - F.col("start_epoch")
     return valid.select(

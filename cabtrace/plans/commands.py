@@ -21,7 +21,7 @@ from ..sources.endpoint_trips import load_endpoint_trips
 from ..sources.reports import read_report, write_report
 from ..sources.segments import COMPAT_STATUSES, SPEC_STATUSES, parse_segment_lines
 from ..sources.trajectories import parse_trajectory_lines, trajectory_text, write_trajectory_text
-from ..tables import read_table
+from ..tables import read_table, spread
 from .stored import stored_airport_revenue
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ class JobResult:
 
 def _read_lines(spark: SparkSession, path: str, columns=("line_id", "line")) -> DataFrame:
     """Raw lines from a Parquet table with ``line_id`` and ``line`` columns."""
-    return spark.read.parquet(path).select(*columns)
+    return spread(spark.read.parquet(path)).select(*columns)
 
 
 def _ensure_absent(spark: SparkSession, *folders: str) -> None:
@@ -116,7 +116,7 @@ def segments_ingest_batch(spark: SparkSession, segments_path: str, table_folder:
     Both outputs are versioned tables: a rerun publishes a new complete version of
     each, so rows are never duplicated and readers never see a half-written table.
     """
-    lines = spark.read.parquet(segments_path).select("line_id", "line")
+    lines = _read_lines(spark, segments_path)
     parsed = parse_segment_lines(lines, COMPAT_STATUSES, keep=("line_id", "line"))
     good = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason", "line")
     good = good.withColumn("start_date", F.to_date("start_ts"))

@@ -11,7 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import parse_decimal, parse_int32, parse_wall_clock
+from ..functions.text import (
+    DECIMAL_PATTERN,
+    INTEGER_PATTERN,
+    TIMESTAMP_PATTERN,
+    finite,
+    parse_decimal,
+    parse_int32,
+    parse_wall_clock,
+    where_parsed,
+)
 
 # Statuses accepted by the original reconstruction (empty and 'EM' slip through its test).
 COMPAT_STATUSES = ("E", "M", "EM", "")
@@ -33,7 +42,15 @@ SEGMENT_COLUMNS = (
 
 
 def _unquote(c: Column) -> Column:
-    return F.regexp_replace(c, "'", "")
+    return F.translate(c, "'", "")
+
+
+def _fast_shape() -> str:
+    """Regex of a well-formed line: plain fields, optional quotes around times and statuses."""
+    dec = r" *" + DECIMAL_PATTERN + r" *"
+    ts = r"'?" + TIMESTAMP_PATTERN + r"'?"
+    st = r"'?(E|M|EM)?'?"
+    return "^" + ",".join([INTEGER_PATTERN, ts, dec, dec, st, ts, dec, dec, st]) + ",*$"
 
 
 def check_segment_lines(lines: DataFrame, statuses=COMPAT_STATUSES, keep=("line_id",)) -> DataFrame:
@@ -42,23 +59,41 @@ def check_segment_lines(lines: DataFrame, statuses=COMPAT_STATUSES, keep=("line_
     Checks, first failure wins: 'field_count' (exactly nine fields once trailing commas
     are dropped), 'timestamp', 'coordinate', 'status' (must be one of ``statuses``),
     'taxi_id'. ``keep`` names input columns carried through unchanged.
+
+    A line whose whole shape matches one anchored pattern only needs plain casts (a
+    cast can still fail on an impossible date or an overflowing number); the per-field
+    pattern checks run only for the other lines.
     """
-    fields = F.split(F.regexp_replace(F.col("line"), ",+$", ""), ",")
+    fields = F.split(F.rtrim(F.col("line"), F.lit(",")), ",")
     f = F.col("_f")
+    fast = F.col("_fast")
     allowed = list(statuses)
+
+    def pick(quick, careful):
+        return F.when(fast, quick).otherwise(careful)
+
+    def dec(i):
+        quick = F.trim(F.get(f, i)).try_cast("double")
+        quick = F.when(finite(quick), quick)
+        return pick(quick, parse_decimal(F.get(f, i), allow_surrounding_space=True))
+
+    def ts(i):
+        text = _unquote(F.get(f, i))
+        return pick(text.try_cast("timestamp_ntz"), parse_wall_clock(text))
+
     # Each field is parsed once into its own column; the checks below only reference
     # those columns, which keeps the generated code small enough to compile.
-    typed = lines.select(*keep, fields.alias("_f")).select(
+    typed = lines.select(*keep, fields.alias("_f"), F.col("line").rlike(_fast_shape()).alias("_fast")).select(
         *keep,
         F.size(f).alias("_n"),
-        parse_int32(F.get(f, 0)).alias("_taxi_id"),
-        parse_wall_clock(_unquote(F.get(f, 1))).alias("_start_ts"),
-        parse_decimal(F.get(f, 2), allow_surrounding_space=True).alias("_start_lat"),
-        parse_decimal(F.get(f, 3), allow_surrounding_space=True).alias("_start_lon"),
+        pick(F.get(f, 0).try_cast("int"), parse_int32(F.get(f, 0))).alias("_taxi_id"),
+        ts(1).alias("_start_ts"),
+        dec(2).alias("_start_lat"),
+        dec(3).alias("_start_lon"),
         _unquote(F.get(f, 4)).alias("_start_status"),
-        parse_wall_clock(_unquote(F.get(f, 5))).alias("_end_ts"),
-        parse_decimal(F.get(f, 6), allow_surrounding_space=True).alias("_end_lat"),
-        parse_decimal(F.get(f, 7), allow_surrounding_space=True).alias("_end_lon"),
+        ts(5).alias("_end_ts"),
+        dec(6).alias("_end_lat"),
+        dec(7).alias("_end_lon"),
         _unquote(F.get(f, 8)).alias("_end_status"),
     )
     c = {name: F.col("_" + name) for name in SEGMENT_COLUMNS if name != "line_id"}
@@ -83,7 +118,7 @@ def _nulled(checked: DataFrame, keep) -> DataFrame:
 
 def _valid_only(checked: DataFrame, keep) -> DataFrame:
     parsed = [F.col("_" + name).alias(name) for name in SEGMENT_COLUMNS if name != "line_id"]
-    return checked.where(F.col("reject_reason").isNull()).select(*keep, *parsed)
+    return where_parsed(checked, F.col("reject_reason").isNull()).select(*keep, *parsed)
 
 
 def parse_segment_lines(lines: DataFrame, statuses=COMPAT_STATUSES, keep=("line_id",)) -> DataFrame:

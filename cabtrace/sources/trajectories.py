@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import DECIMAL_PATTERN, finite, parse_calendar_date, parse_int32, plain_decimal
+from ..functions.text import DECIMAL_PATTERN, finite, parse_calendar_date, parse_int32, plain_decimal, where_parsed
 
 _POINT = "^" + DECIMAL_PATTERN + "," + DECIMAL_PATTERN + "$"
 
@@ -51,7 +51,7 @@ def parse_trajectory_lines(trajectory_lines: DataFrame) -> DataFrame:
 
 def load_trajectories(trajectory_lines: DataFrame) -> DataFrame:
     """Trips read back from text; lines that do not parse are skipped."""
-    return parse_trajectory_lines(trajectory_lines).where("parsed").drop("parsed")
+    return where_parsed(parse_trajectory_lines(trajectory_lines), F.col("parsed")).drop("parsed")
 
 
 def trajectory_text(trips: DataFrame) -> DataFrame:

@@ -14,8 +14,27 @@ TABLE_COLUMNS = {
 }
 
 
+# Raw text tables whose rows are parsed with CPU-heavy string work.
+TEXT_TABLES = ("segment_lines", "trip_lines", "trajectory_lines")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than there are cores over all cores.
+
+    Parsing text is CPU-bound and runs before the first shuffle, so an input stored
+    as one or two large row groups would otherwise be parsed by one or two tasks. An
+    input with at least as many splits as cores (any large table) is left unchanged
+    and pays no extra exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``{root}/{name}.parquet``."""
     if name not in TABLE_COLUMNS:
         raise ValueError(f"unknown table {name!r}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in TEXT_TABLES else df
