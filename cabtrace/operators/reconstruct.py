@@ -37,7 +37,7 @@ def _numbered_rows(valid: DataFrame, spec: bool, limit_kmps: float, bucket_unit:
         "line_id", "taxi_id", "start_ts", "start_lat", "start_lon", "start_status",
         "end_ts", "end_lat", "end_lon", "end_status",
     )
-    return number_trips(with_speeds(occupied, limit_kmps), open_after_dropoff=spec, bucket_unit=bucket_unit)
+    return with_speeds(number_trips(occupied, open_after_dropoff=spec, bucket_unit=bucket_unit), limit_kmps)
 
 
 def _voiding(spec: bool, overspeed):

@@ -15,6 +15,10 @@ with ``start_ts``:
 
 Only the bucket summaries are grouped per taxi, and they grow with time span, not
 with row count. Adaptive execution broadcasts the summary when it is small.
+
+Rows and summary read the same shuffle: every segment column is an ordering key, so
+both need exactly the same columns from it and Spark reuses the exchange. Columns
+derived from a segment (speeds) are therefore added after numbering, not before.
 """
 
 from __future__ import annotations
@@ -87,7 +91,6 @@ def number_trips(
         "_opens_before",
         F.coalesce(F.sum(F.col("_opens") + F.col("_extra")).over(before), F.lit(0)),
     ).select("taxi_id", "_bucket", "_rows_before", "_extra", "_opens_before")
-    carried = carried.repartition("taxi_id", "_bucket")
 
     joined = staged.join(carried, ["taxi_id", "_bucket"])
     return joined.select(

@@ -36,7 +36,7 @@ def with_next_row(df: DataFrame, columns, bucket_unit: str = "hour") -> DataFram
     for c in cols:
         staged = staged.withColumn(f"_lead_{c}", F.lead(c).over(local))
     firsts = staged.where(F.col("_rn") == 1).select(*KEYS, F.struct(*cols).alias("_first"))
-    carry = firsts.select(*KEYS, F.lead("_first").over(_by_bucket()).alias("_next_first")).repartition(*KEYS)
+    carry = firsts.select(*KEYS, F.lead("_first").over(_by_bucket()).alias("_next_first"))
     joined = staged.join(carry, KEYS)
     out = joined
     for c in cols:
@@ -61,7 +61,7 @@ def shifts(df: DataFrame, break_s: int = 4 * 3600, bucket_unit: str = "hour") ->
 
     staged = _bucketed(df, bucket_unit).withColumn("_prev_end_local", F.max("end_ts").over(before_local))
     bucket_max = staged.groupBy(*KEYS).agg(F.max("end_ts").alias("_bmax"))
-    carry_max = bucket_max.select(*KEYS, F.max("_bmax").over(before_bucket).alias("_end_before")).repartition(*KEYS)
+    carry_max = bucket_max.select(*KEYS, F.max("_bmax").over(before_bucket).alias("_end_before"))
     with_max = staged.join(carry_max, KEYS)
     prev_end = F.greatest(F.col("_end_before"), F.col("_prev_end_local"))
     starts = prev_end.isNull() | (
@@ -72,7 +72,7 @@ def shifts(df: DataFrame, break_s: int = 4 * 3600, bucket_unit: str = "hour") ->
     bucket_starts = flagged.groupBy(*KEYS).agg(F.sum("_start").alias("_bstarts"))
     carry_starts = bucket_starts.select(
         *KEYS, F.coalesce(F.sum("_bstarts").over(before_bucket), F.lit(0)).alias("_starts_before")
-    ).repartition(*KEYS)
+    )
     numbered = flagged.join(carry_starts, KEYS).withColumn(
         "shift_no", (F.col("_starts_before") + F.col("_starts_local")).cast("bigint")
     )

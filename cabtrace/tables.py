@@ -29,7 +29,10 @@ def spread(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming or df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    # Hash partitioning on the unique line id is deterministic on retry without the
+    # local sort that a round-robin repartition needs for the same guarantee.
+    keys = ["line_id"] if "line_id" in df.columns else df.columns
+    return df.repartition(cores, *keys)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
