@@ -125,23 +125,40 @@ def gps_gaps(segments: DataFrame, min_gap_s: int = 300, bucket_unit: str = "hour
     )
 
 
-def cell_speed_map(speeds: DataFrame) -> DataFrame:
+def cell_speed_map(speeds: DataFrame, bin_kmh: float = 0.1) -> DataFrame:
     """Exact lower median driving speed (km/h) per start cell and hour of day.
 
-    Values are first counted per (cell, hour, speed), so the ordered scan that picks the
-    ``ceil(n / 2)``-th value runs over distinct speeds with their multiplicities.
+    The ``ceil(n / 2)``-th value of a group is found in two steps so that no group's
+    values are ever sorted in one task: counts per ``bin_kmh`` speed bin (an
+    aggregation) locate the bin holding that rank and the rank inside it; then only
+    the distinct values of that one bin are ranked.
     """
     moving = speeds.where((F.col("duration_s") > 0) & ~F.col("overspeed"))
-    keys = [grid_cell("start_lat").alias("lat_cell"), grid_cell("start_lon").alias("lon_cell"), F.hour("start_ts").alias("hour")]
-    counted = moving.groupBy(*keys, "speed_kmps").agg(F.count(F.lit(1)).alias("_c"))
-    group = Window.partitionBy("lat_cell", "lon_cell", "hour")
-    ordered = group.orderBy("speed_kmps").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("_n", F.sum("_c").over(group)).withColumn("_upto", F.sum("_c").over(ordered))
+    keys = ["lat_cell", "lon_cell", "hour"]
+    located = moving.select(
+        grid_cell("start_lat").alias("lat_cell"),
+        grid_cell("start_lon").alias("lon_cell"),
+        F.hour("start_ts").alias("hour"),
+        "speed_kmps",
+    )
+    counted = located.groupBy(*keys, "speed_kmps").agg(F.count(F.lit(1)).alias("_c")).withColumn(
+        "_bin", F.floor(F.col("speed_kmps") * F.lit(3600.0 / bin_kmh)).cast("long")
+    )
+    bins = counted.groupBy(*keys, "_bin").agg(F.sum("_c").alias("_bc"))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bins = bins.withColumn("_n", F.sum("_bc").over(group)).withColumn("_upto", F.sum("_bc").over(upto))
     target = F.ceil(F.col("_n") / F.lit(2.0))
-    return (
-        ranked.where((F.col("_upto") >= target) & (F.col("_upto") - F.col("_c") < target))
-        .select("lat_cell", "lon_cell", "hour", F.col("_n").cast("bigint").alias("segments"),
-                (F.col("speed_kmps") * F.lit(3600.0)).alias("median_kmh"))
+    chosen = bins.where((F.col("_upto") >= target) & (F.col("_upto") - F.col("_bc") < target)).select(
+        *keys, "_bin", "_n", (target - (F.col("_upto") - F.col("_bc"))).alias("_rank")
+    )
+    inside = counted.join(chosen, [*keys, "_bin"])
+    within = Window.partitionBy(*keys).orderBy("speed_kmps").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("_cum", F.sum("_c").over(within))
+    return ranked.where((F.col("_cum") >= F.col("_rank")) & (F.col("_cum") - F.col("_c") < F.col("_rank"))).select(
+        *keys,
+        F.col("_n").cast("bigint").alias("segments"),
+        (F.col("speed_kmps") * F.lit(3600.0)).alias("median_kmh"),
     )
 
 

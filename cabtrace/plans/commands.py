@@ -22,7 +22,6 @@ from ..sources.reports import read_report, write_report
 from ..sources.segments import COMPAT_STATUSES, SPEC_STATUSES, parse_segment_lines
 from ..sources.trajectories import parse_trajectory_lines, trajectory_text, write_trajectory_text
 from ..tables import read_table, spread
-from .stored import stored_airport_revenue
 
 log = logging.getLogger(__name__)
 
@@ -96,18 +95,32 @@ def ride_revenue_report(
 
 
 def revenue_from_stored_trajectories(spark: SparkSession, trajectories_path: str, revenue_folder: str) -> JobResult:
-    """The revenue step alone, on stored trajectory text: skipped lines are counted."""
+    """The revenue step alone, on stored trajectory text: skipped lines are counted.
+
+    One aggregation pass over the lines gives, per trip date, the airport revenue and
+    trip count, and the number of unparsable lines. That small result is written once
+    as a table in the shared folder, so the report, the counts and the returned rows
+    read it instead of parsing the input again.
+    """
     _ensure_absent(spark, revenue_folder)
-    parsed = parse_trajectory_lines(_read_lines(spark, trajectories_path))
-    skipped = parsed.where(~F.col("parsed")).count()
-    log.info("stored trajectory lines skipped: %d", skipped)
-    trips = parsed.where("parsed").drop("parsed").withColumn("copies", F.lit(1).cast("bigint"))
-    daily = stored_airport_revenue(trips)
+    parsed = parse_trajectory_lines(_read_lines(spark, trajectories_path)).withColumn("copies", F.lit(1).cast("bigint"))
+    flagged = pricing.priced_with_flags(parsed)
+    airport = F.col("parsed") & F.coalesce(F.col("passes_compat"), F.lit(False))
+    summary = (
+        flagged.where(airport | ~F.col("parsed"))
+        .groupBy(F.when(airport, F.col("trip_date")).alias("trip_date"), "parsed")
+        .agg(F.sum("fare").alias("revenue"), F.count(F.lit(1)).alias("trip_count"))
+    )
+    summary_path = fresh_folder(spark, "stored-revenue-summary")
+    summary.write.parquet(summary_path)
+    summary = spark.read.parquet(summary_path)
+    skipped_lines = summary.where(~F.col("parsed")).agg(F.sum("trip_count")).first()[0] or 0
+    log.info("stored trajectory lines skipped: %d", skipped_lines)
+    daily = summary.where(F.col("parsed")).select("trip_date", "revenue", "trip_count")
     write_report(daily, "trip_date", "revenue", revenue_folder)
     written = read_report(spark, revenue_folder, "date", "double", "trip_date", "revenue")
-    counts = daily.select("trip_date", "trip_count")
-    report = written.join(counts, "trip_date").select("trip_date", "revenue", "trip_count").orderBy("trip_date")
-    return JobResult(report, {"skipped_lines": skipped})
+    report = written.join(daily.select("trip_date", "trip_count"), "trip_date").orderBy("trip_date")
+    return JobResult(report, {"skipped_lines": skipped_lines})
 
 
 def segments_ingest_batch(spark: SparkSession, segments_path: str, table_folder: str, quarantine_folder: str) -> JobResult:
@@ -122,7 +135,7 @@ def segments_ingest_batch(spark: SparkSession, segments_path: str, table_folder:
     good = good.withColumn("start_date", F.to_date("start_ts"))
     bad = parsed.where(F.col("reject_reason").isNotNull()).select("line_id", "line", "reject_reason")
     versioned.write_partitions(spark, good, table_folder, "start_date")
-    versioned.write_partitions(spark, bad.withColumn("_all", F.lit(0)), quarantine_folder, "_all")
+    versioned.write_partitions(spark, bad, quarantine_folder, "reject_reason")
     return JobResult(versioned.read_table(spark, table_folder))
 
 
