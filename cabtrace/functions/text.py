@@ -78,10 +78,12 @@ def plain_decimal(x: Column) -> Column:
 def where_parsed(df, condition: Column):
     """Filter rows on columns that a parsing projection just computed, parsing each row once.
 
-    Catalyst would push such a filter below the projection and inline every parse
+    Catalyst pushes an ordinary filter below the projection and inlines every parse
     expression into it, evaluating the parse twice per row (and the line split once
-    per field). A task-id column, which is not deterministic, pins the filter above
-    the projection so the parsed values are computed once and only then tested.
+    per field). Expressed as a generator instead (a one-element array of the row, null
+    when the condition fails, expanded with ``inline``), the test stays above the
+    projection, and the plan stays deterministic so equal subplans share one shuffle.
     """
-    pinned = df.withColumn("_task", F.spark_partition_id())
-    return pinned.where(condition & (F.col("_task") >= 0)).drop("_task")
+    cols = df.columns
+    row = F.struct(*[F.col(c).alias(c) for c in cols])
+    return df.select(F.inline(F.when(condition, F.array(row))))

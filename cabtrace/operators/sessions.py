@@ -65,6 +65,9 @@ def number_trips(
     base = segments.withColumn("kind", transition_kind()).withColumn(
         "_bucket", F.date_trunc(bucket_unit, F.col("start_ts"))
     )
+    # Stated here so that both consumers of the shuffle carry the same filter (the join
+    # would otherwise add it to one side only, and the two subplans would differ).
+    base = base.where(F.col("taxi_id").isNotNull() & F.col("_bucket").isNotNull())
     local = Window.partitionBy("taxi_id", "_bucket").orderBy(*TRACK_ORDER)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

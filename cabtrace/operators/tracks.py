@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.geo import flat_km
 from .sessions import TRACK_ORDER
 
 KEYS = ["taxi_id", "_bucket"]
 
 
 def _bucketed(df: DataFrame, bucket_unit: str) -> DataFrame:
-    return df.withColumn("_bucket", F.date_trunc(bucket_unit, F.col("start_ts")))
+    # The explicit not-null filter keeps both consumers of the bucket shuffle identical,
+    # so Spark reuses one exchange for the rows and their per-bucket summary.
+    staged = df.withColumn("_bucket", F.date_trunc(bucket_unit, F.col("start_ts")))
+    return staged.where(F.col("taxi_id").isNotNull() & F.col("_bucket").isNotNull())
 
 
 def _local():
@@ -51,7 +55,8 @@ def shifts(df: DataFrame, break_s: int = 4 * 3600, bucket_unit: str = "hour") ->
 
     A row starts a shift when it is the taxi's first or its ``start_ts`` is more than
     ``break_s`` after the largest ``end_ts`` of the taxi's earlier rows. Returns one row
-    per (taxi_id, shift_no) with ``shift_start, shift_end, segments, km``.
+    per (taxi_id, shift_no) with ``shift_start, shift_end, segments, km``; the segment
+    length is computed after the ordering shuffle.
     """
     local = _local()
     before_local = local.rowsBetween(Window.unboundedPreceding, -1)
@@ -80,5 +85,5 @@ def shifts(df: DataFrame, break_s: int = 4 * 3600, bucket_unit: str = "hour") ->
         F.min("start_ts").alias("shift_start"),
         F.max("end_ts").alias("shift_end"),
         F.count(F.lit(1)).alias("segments"),
-        F.sum("km").alias("km"),
+        F.sum(flat_km("start_lat", "start_lon", "end_lat", "end_lon")).alias("km"),
     )

@@ -91,7 +91,7 @@ def gps_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def taxi_shifts(spark: SparkSession, root: str) -> DataFrame:
-    return shifts(inputs.deduplicated_speeds(spark, root))
+    return shifts(inputs.deduplicated(spark, root))
 
 
 def taxi_activity_span(spark: SparkSession, root: str) -> DataFrame:
