@@ -95,10 +95,12 @@ def priced_with_flags(
     ``passes_spec`` is true passage (a leg within the radius, or a single point inside).
     """
     legged = with_legs(trips)
-    return legged.withColumn("fare", fare(F.col("path_km"))).withColumn(
-        "passes_compat", legs_hit_circle("legs", F.lit(center_lat), F.lit(center_lon), F.lit(radius_km), "compat")
-    ).withColumn(
-        "passes_spec", path_touches_circle("path", "legs", F.lit(center_lat), F.lit(center_lon), F.lit(radius_km))
+    return legged.withColumns(
+        {
+            "fare": fare(F.col("path_km")),
+            "passes_compat": legs_hit_circle("legs", F.lit(center_lat), F.lit(center_lon), F.lit(radius_km), "compat"),
+            "passes_spec": path_touches_circle("path", "legs", F.lit(center_lat), F.lit(center_lon), F.lit(radius_km)),
+        }
     ).drop("legs")
 
 

@@ -69,14 +69,16 @@ def _trip_groups(rows: DataFrame, spec: bool, voids: dict) -> DataFrame:
         F.collect_list(F.when(closing, seq)).alias("_closings"),
         *void_aggs,
     )
+    derived = {}
     for name in voids:
         first_void = F.col(f"_fv_{name}")
         if spec:
             copies = F.when((F.size("_closings") > 0) & first_void.isNull(), F.lit(1)).otherwise(F.lit(0))
         else:
             copies = _closings_before(F.coalesce(first_void, F.lit(2**62).cast("bigint")))
-        grouped = grouped.withColumn(f"copies_{name}", copies.cast("bigint"))
-    return grouped.withColumn("path", F.flatten(F.transform("_parts", lambda p: p["pts"])))
+        derived[f"copies_{name}"] = copies.cast("bigint")
+    derived["path"] = F.flatten(F.transform("_parts", lambda p: p["pts"]))
+    return grouped.withColumns(derived)
 
 
 def trips_with_copies(

@@ -62,9 +62,7 @@ def number_trips(
     ``open_after_dropoff``, when the row before it is a drop-off. ``trip_no`` counts the
     openings of the taxi up to and including the row. Time gaps never split a trip.
     """
-    base = segments.withColumn("kind", transition_kind()).withColumn(
-        "_bucket", F.date_trunc(bucket_unit, F.col("start_ts"))
-    )
+    base = segments.withColumns({"kind": transition_kind(), "_bucket": F.date_trunc(bucket_unit, F.col("start_ts"))})
     # Stated here so that both consumers of the shuffle carry the same filter (the join
     # would otherwise add it to one side only, and the two subplans would differ).
     base = base.where(F.col("taxi_id").isNotNull() & F.col("_bucket").isNotNull())
@@ -74,7 +72,7 @@ def number_trips(
     opens_local = F.col("kind") == "pickup"
     if open_after_dropoff:
         opens_local = opens_local | F.coalesce(F.lag("kind").over(local) == "dropoff", F.lit(False))
-    staged = base.withColumn("_rn", F.row_number().over(local)).withColumn("_open", opens_local)
+    staged = base.withColumns({"_rn": F.row_number().over(local), "_open": opens_local})
     staged = staged.withColumn("_cum", F.sum(F.col("_open").cast("long")).over(running))
 
     summary = staged.groupBy("taxi_id", "_bucket").agg(

@@ -30,10 +30,13 @@ def overspeed_flag(km: Column, duration_s: Column, limit_kmps: float | Column) -
 
 def with_speeds(segments: DataFrame, limit_kmps: float = SEGMENT_SPEED_LIMIT_KMPS) -> DataFrame:
     """Add ``km``, ``duration_s``, ``speed_kmps`` (null at zero seconds) and ``overspeed``."""
-    staged = segments.withColumn("km", segment_km()).withColumn("duration_s", abs_duration_s())
-    return staged.withColumn(
-        "speed_kmps", F.when(F.col("duration_s") > 0, F.col("km") / F.col("duration_s").cast("double"))
-    ).withColumn("overspeed", overspeed_flag(F.col("km"), F.col("duration_s"), limit_kmps))
+    staged = segments.withColumns({"km": segment_km(), "duration_s": abs_duration_s()})
+    return staged.withColumns(
+        {
+            "speed_kmps": F.when(F.col("duration_s") > 0, F.col("km") / F.col("duration_s").cast("double")),
+            "overspeed": overspeed_flag(F.col("km"), F.col("duration_s"), limit_kmps),
+        }
+    )
 
 
 def segment_speeds(valid: DataFrame, limit_kmps: float = SEGMENT_SPEED_LIMIT_KMPS) -> DataFrame:

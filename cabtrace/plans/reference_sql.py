@@ -353,6 +353,126 @@ TAXI_TRIP_LENGTH_STATS = f"""WITH {_ENDPOINTS}
 SELECT taxi_id, count(*)::BIGINT AS trip_count, sum(km) AS total_km, avg(km) AS mean_km, max(km) AS max_km
 FROM plausible GROUP BY taxi_id"""
 
+def _hits(a: str, b: str, c: str, r: str) -> tuple[str, str]:
+    """SQL for both geofence tests on leg length ``a`` and centre distances ``b``, ``c``."""
+    q = f"(({a} + {b} + {c}) / 2.0e0 * (({a} + {b} + {c}) / 2.0e0 - {a}) * (({a} + {b} + {c}) / 2.0e0 - {b}) * (({a} + {b} + {c}) / 2.0e0 - {c}))"
+    compat = (
+        f"(({c} + {b} = {a}) OR ({c} * {c} >= {a} * {a} + {b} * {b} AND {b} <= {r}) "
+        f"OR ({b} * {b} >= {a} * {a} + {c} * {c} AND {c} <= {r}) "
+        f"OR ({a} > 0 AND {q} >= 0 AND 2.0e0 * sqrt({q}) / {a} <= {r}))"
+    )
+    spec = (
+        f"(CASE WHEN {c} * {c} >= {a} * {a} + {b} * {b} THEN {b} "
+        f"WHEN {b} * {b} >= {a} * {a} + {c} * {c} THEN {c} "
+        f"ELSE 2.0e0 * sqrt(greatest({q}, 0.0e0)) / {a} END <= {r})"
+    )
+    return compat, spec
+
+
+_SEG_A = _km("start_lat", "start_lon", "end_lat", "end_lon")
+_SEG_B = _km("start_lat", "start_lon", "37.62131e0", "-122.37896e0")
+_SEG_C = _km("end_lat", "end_lon", "37.62131e0", "-122.37896e0")
+_SEG_HITS = _hits("a", "b", "c", "1.0e0")
+
+SEGMENT_GEOFENCE_FLAGS = f"""WITH {COMPAT_BASE},
+g AS (SELECT line_id, taxi_id, {_SEG_A} AS a, {_SEG_B} AS b, {_SEG_C} AS c FROM valid)
+SELECT line_id, taxi_id, {_SEG_HITS[0]} AS hit_compat, {_SEG_HITS[1]} AS hit_spec FROM g"""
+
+GPS_GAPS = f"""WITH {_DEDUP},
+nx AS (
+  SELECT taxi_id, end_ts, end_status, end_lat, end_lon,
+    lead(start_ts) OVER w AS n_ts, lead(start_status) OVER w AS n_status,
+    lead(start_lat) OVER w AS n_lat, lead(start_lon) OVER w AS n_lon
+  FROM dedup
+  WINDOW w AS (PARTITION BY taxi_id ORDER BY start_ts, end_ts, start_status, end_status,
+                                         start_lat, start_lon, end_lat, end_lon, line_id)
+)
+SELECT taxi_id, end_ts AS gap_start, n_ts AS gap_end, date_diff('second', end_ts, n_ts)::BIGINT AS gap_s,
+       end_status AS status_before, n_status AS status_after, {_km('end_lat', 'end_lon', 'n_lat', 'n_lon')} AS jump_km
+FROM nx WHERE n_ts IS NOT NULL AND date_diff('second', end_ts, n_ts) > 300"""
+
+_LEG_ROWS = """,
+leg_rows AS (
+  SELECT l.taxi_id, l.trip_no, (l.pos - 1)::INTEGER AS leg_no, l.plat AS start_lat, l.plon AS start_lon,
+         l.lat AS end_lat, l.lon AS end_lon, g.a AS km, g.b, g.c
+  FROM legs l JOIN leg_geo g USING (taxi_id, trip_no, pos)
+)"""
+
+TRIP_LEGS = f"""WITH {_TRIPS}{_LEG_ROWS}
+SELECT taxi_id, trip_no::BIGINT AS trip_no, leg_no, start_lat, start_lon, end_lat, end_lon, km FROM leg_rows"""
+
+_LEG_HITS = _hits("km", "b", "c", "1.0e0")
+
+GEOFENCE_LEGS = f"""WITH {_TRIPS}{_LEG_ROWS}
+SELECT taxi_id, trip_no::BIGINT AS trip_no, leg_no, {_LEG_HITS[0]} AS hit_compat, {_LEG_HITS[1]} AS hit_spec FROM leg_rows"""
+
+_SPEC_TRIPS = f"""{SPEC_BASE},
+occ AS (
+  SELECT *, CASE WHEN duration_s > 0 THEN km / duration_s > 200.0e0 / 3600.0e0 ELSE km > 0 END AS fast
+  FROM speeds2 WHERE NOT (start_status = 'E' AND end_status = 'E')
+),
+ord AS (
+  SELECT *, row_number() OVER w AS seq,
+    CASE WHEN start_status = 'E' AND end_status = 'M' THEN 'pickup'
+         WHEN start_status = 'M' AND end_status = 'E' THEN 'dropoff'
+         WHEN start_status = end_status THEN 'ride' ELSE 'other' END AS kind
+  FROM occ
+  WINDOW w AS (PARTITION BY taxi_id ORDER BY start_ts, end_ts, start_status, end_status,
+                                         start_lat, start_lon, end_lat, end_lon, line_id)
+),
+prev AS (SELECT *, lag(kind) OVER (PARTITION BY taxi_id ORDER BY seq) AS prev_kind FROM ord),
+num AS (
+  SELECT *, (seq = 1 OR kind = 'pickup' OR coalesce(prev_kind = 'dropoff', false)) AS opens,
+    sum(CASE WHEN seq = 1 OR kind = 'pickup' OR coalesce(prev_kind = 'dropoff', false) THEN 1 ELSE 0 END)
+      OVER (PARTITION BY taxi_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS trip_no
+  FROM prev
+),
+kept AS (
+  SELECT taxi_id, trip_no FROM num GROUP BY taxi_id, trip_no
+  HAVING count(*) FILTER (WHERE kind = 'dropoff' AND NOT opens) > 0 AND count(*) FILTER (WHERE fast) = 0
+),
+opening AS (
+  SELECT taxi_id, trip_no, CASE WHEN kind = 'ride' THEN start_ts::DATE ELSE end_ts::DATE END AS trip_date
+  FROM num WHERE opens
+),
+points AS (
+  SELECT taxi_id, trip_no, seq, 0 AS sub, start_lat AS lat, start_lon AS lon FROM num WHERE opens AND kind = 'ride'
+  UNION ALL
+  SELECT taxi_id, trip_no, seq, 1, end_lat, end_lon FROM num WHERE opens OR kind = 'ride'
+),
+legs AS (
+  SELECT p.taxi_id, p.trip_no, p.lat, p.lon, lag(p.lat) OVER w AS plat, lag(p.lon) OVER w AS plon
+  FROM points p JOIN kept k USING (taxi_id, trip_no)
+  WINDOW w AS (PARTITION BY p.taxi_id, p.trip_no ORDER BY p.seq, p.sub)
+),
+leg_geo AS (
+  SELECT taxi_id, trip_no, {_km('plat', 'plon', 'lat', 'lon')} AS a,
+    {_km('plat', 'plon', '37.62131e0', '-122.37896e0')} AS b, {_km('lat', 'lon', '37.62131e0', '-122.37896e0')} AS c
+  FROM legs WHERE plat IS NOT NULL
+),
+trip_geo AS (
+  SELECT taxi_id, trip_no, sum(a) AS path_km, bool_or({_hits('a', 'b', 'c', '1.0e0')[1]}) AS passes
+  FROM leg_geo GROUP BY taxi_id, trip_no
+),
+single AS (
+  SELECT p.taxi_id, p.trip_no, {_km('p.lat', 'p.lon', '37.62131e0', '-122.37896e0')} <= 1.0e0 AS inside
+  FROM points p JOIN kept k USING (taxi_id, trip_no)
+  WHERE (p.taxi_id, p.trip_no) IN (SELECT taxi_id, trip_no FROM points GROUP BY ALL HAVING count(*) = 1)
+),
+spec_fares AS (
+  SELECT k.taxi_id, k.trip_no, o.trip_date, 3.5e0 + 1.71e0 * coalesce(g.path_km, 0.0) AS fare,
+    coalesce(g.passes, s.inside, false) AS airport
+  FROM kept k JOIN opening o USING (taxi_id, trip_no)
+  LEFT JOIN trip_geo g USING (taxi_id, trip_no) LEFT JOIN single s USING (taxi_id, trip_no)
+)"""
+
+DAILY_AIRPORT_REVENUE_SPEC = f"""WITH {_SPEC_TRIPS}
+SELECT trip_date, sum(fare) AS revenue FROM spec_fares WHERE airport GROUP BY trip_date ORDER BY trip_date"""
+
+TOTAL_AIRPORT_REVENUE_SPEC = f"""WITH {_SPEC_TRIPS}
+SELECT coalesce(sum(fare), 0.0) AS revenue, count(*)::BIGINT AS trip_count FROM spec_fares WHERE airport"""
+
+
 # Query name -> reference SQL.
 QUERIES = {
     "load_segments": LOAD_SEGMENTS,
@@ -385,4 +505,10 @@ QUERIES = {
     "hourly_endpoint_trip_counts": HOURLY_ENDPOINT_TRIP_COUNTS,
     "endpoint_od_matrix": ENDPOINT_OD_MATRIX,
     "taxi_trip_length_stats": TAXI_TRIP_LENGTH_STATS,
+    "segment_geofence_flags": SEGMENT_GEOFENCE_FLAGS,
+    "gps_gaps": GPS_GAPS,
+    "trip_legs": TRIP_LEGS,
+    "geofence_legs": GEOFENCE_LEGS,
+    "daily_airport_revenue_spec": DAILY_AIRPORT_REVENUE_SPEC,
+    "total_airport_revenue_spec": TOTAL_AIRPORT_REVENUE_SPEC,
 }
