@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def company_key(company: Column) -> Column:
     """Company name normalised for grouping: trimmed, inner white space collapsed, lower-cased."""
-    return F.lower(F.regexp_replace(F.trim(company), r"\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(company, r"\s+", " ")))
 
 
 def billed(df: DataFrame) -> Column:

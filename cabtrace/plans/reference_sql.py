@@ -473,6 +473,127 @@ TOTAL_AIRPORT_REVENUE_SPEC = f"""WITH {_SPEC_TRIPS}
 SELECT coalesce(sum(fare), 0.0) AS revenue, count(*)::BIGINT AS trip_count FROM spec_fares WHERE airport"""
 
 
+_COMPANY = "lower(trim(regexp_replace(company, '\\s+', ' ', 'g')))"
+
+REVENUE_MODE_COMPARISON = f"""WITH {_TRIPS},
+compat AS (SELECT trip_date, sum(fare * copies) AS revenue FROM fares WHERE airport GROUP BY trip_date),
+spec AS ({DAILY_AIRPORT_REVENUE_SPEC.replace('WITH ', 'WITH ', 1)})
+SELECT coalesce(c.trip_date, s.trip_date) AS trip_date, coalesce(c.revenue, 0.0) AS compat_revenue,
+       coalesce(s.revenue, 0.0) AS spec_revenue, coalesce(c.revenue, 0.0) - coalesce(s.revenue, 0.0) AS difference
+FROM compat c FULL OUTER JOIN spec s ON c.trip_date = s.trip_date"""
+
+AIRPORT_REVENUE_BY_COMPANY = f"""WITH {_TRIPS}
+SELECT {_COMPANY} AS company_key, date_trunc('month', f.trip_date)::DATE AS month,
+       count(DISTINCT f.taxi_id)::BIGINT AS taxis, sum(f.copies)::BIGINT AS trips, sum(f.fare * f.copies) AS revenue
+FROM fares f LEFT JOIN taxis t ON f.taxi_id = t.taxi_id WHERE f.airport GROUP BY 1, 2"""
+
+UNPERMITTED_AIRPORT_RIDES = f"""WITH {_TRIPS},
+st AS (
+  SELECT f.*, CASE WHEN t.taxi_id IS NULL THEN 'unregistered' WHEN t.airport_permit IS NULL THEN 'unknown'
+    WHEN NOT t.airport_permit THEN 'none' WHEN t.permit_since > f.trip_date THEN 'not_yet' END AS status
+  FROM fares f LEFT JOIN taxis t ON f.taxi_id = t.taxi_id WHERE f.airport
+)
+SELECT taxi_id, status, sum(copies)::BIGINT AS trips, sum(fare * copies) AS revenue,
+       min(trip_date) AS first_date, max(trip_date) AS last_date
+FROM st WHERE status IS NOT NULL GROUP BY taxi_id, status"""
+
+ENDPOINT_TRIPS_TO_AIRPORT = f"""WITH {_ENDPOINTS}
+SELECT (DATE '1970-01-01' + CAST(floor(end_epoch / 86400) AS INTEGER)) AS end_date, count(*)::BIGINT AS trip_count,
+       sum(km) AS total_km, sum(3.5e0 + 1.71e0 * km) AS fare
+FROM plausible WHERE {_km('end_lat', 'end_lon', '37.62131e0', '-122.37896e0')} <= 1.0e0 GROUP BY 1"""
+
+TRIP_LENGTH_HISTOGRAM_BY_COMPANY = f"""WITH {_ENDPOINTS}
+SELECT {_COMPANY} AS company_key, p.distance_km, count(*)::BIGINT AS trip_count
+FROM plausible p LEFT JOIN taxis t ON p.taxi_id = t.taxi_id GROUP BY 1, 2"""
+
+COMPANY_FLEET_SUMMARY = f"""WITH {_DEDUP},
+occ AS (SELECT taxi_id, sum(km) FILTER (WHERE start_status = 'M' AND end_status = 'M') AS km, count(*) AS n
+        FROM dedup_speeds GROUP BY taxi_id)
+SELECT {_COMPANY} AS company_key, count(*)::BIGINT AS taxis,
+       count(*) FILTER (WHERE t.airport_permit)::BIGINT AS permitted,
+       count(o.taxi_id)::BIGINT AS active_taxis, coalesce(sum(coalesce(o.km, 0.0)), 0.0) AS occupied_km
+FROM taxis t LEFT JOIN occ o ON t.taxi_id = o.taxi_id GROUP BY 1"""
+
+TAXI_SHIFTS = f"""WITH {_DEDUP},
+o AS (
+  SELECT *, max(end_ts) OVER (PARTITION BY taxi_id ORDER BY start_ts, end_ts, start_status, end_status,
+      start_lat, start_lon, end_lat, end_lon, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end,
+    row_number() OVER (PARTITION BY taxi_id ORDER BY start_ts, end_ts, start_status, end_status,
+      start_lat, start_lon, end_lat, end_lon, line_id) AS seq
+  FROM dedup_speeds
+),
+s AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR start_ts > prev_end + INTERVAL 4 HOUR THEN 1 ELSE 0 END)
+    OVER (PARTITION BY taxi_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS shift_no
+  FROM o
+)
+SELECT taxi_id, shift_no::BIGINT AS shift_no, min(start_ts) AS shift_start, max(end_ts) AS shift_end,
+       count(*)::BIGINT AS segments, sum(km) AS km
+FROM s GROUP BY taxi_id, shift_no"""
+
+FENCE_DWELL_TIMES = f"""WITH {_DEDUP}
+SELECT f.fence_id, d.start_ts::DATE AS visit_date, count(DISTINCT d.taxi_id)::BIGINT AS taxis,
+  coalesce(sum(d.duration_s) FILTER (WHERE d.start_status = 'E' AND d.end_status = 'E'), 0)::BIGINT AS vacant_s,
+  coalesce(sum(d.duration_s) FILTER (WHERE d.start_status = 'M' AND d.end_status = 'M'), 0)::BIGINT AS occupied_s,
+  coalesce(sum(d.duration_s) FILTER (WHERE NOT ((d.start_status = 'E' AND d.end_status = 'E')
+                                          OR (d.start_status = 'M' AND d.end_status = 'M'))), 0)::BIGINT AS other_s
+FROM dedup_speeds d JOIN fences f
+  ON {_km('d.start_lat', 'd.start_lon', 'f.center_lat', 'f.center_lon')} <= f.radius_km
+ AND {_km('d.end_lat', 'd.end_lon', 'f.center_lat', 'f.center_lon')} <= f.radius_km
+GROUP BY 1, 2"""
+
+
+_POINT_RE = rf"^{_DECIMAL},{_DECIMAL}$"
+
+_STORED = f"""
+tl AS (SELECT line_id, string_split(regexp_replace(line, '^[0-9]+\t', ''), ':') AS p FROM trajectory_lines),
+tp AS (
+  SELECT line_id, {_int('p[1]')} AS taxi_id,
+    CASE WHEN regexp_matches(p[2], '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN try_strptime(p[2], '%Y-%m-%d')::DATE END AS trip_date,
+    string_split(p[3], ' ') AS pts, len(p) AS n, p[3] AS raw
+  FROM tl
+),
+stored AS (
+  SELECT line_id, taxi_id, trip_date, pts FROM tp
+  WHERE n = 3 AND taxi_id IS NOT NULL AND trip_date IS NOT NULL AND raw <> ''
+    AND list_bool_and(list_transform(pts, lambda x: regexp_matches(x, '{_POINT_RE}')))
+    AND list_bool_and(list_transform(pts, lambda x: isfinite(TRY_CAST(split_part(x, ',', 1) AS DOUBLE))
+                                            AND isfinite(TRY_CAST(split_part(x, ',', 2) AS DOUBLE))))
+),
+spoints AS (
+  SELECT line_id, taxi_id, trip_date, i,
+    TRY_CAST(split_part(pts[i], ',', 1) AS DOUBLE) AS lat, TRY_CAST(split_part(pts[i], ',', 2) AS DOUBLE) AS lon
+  FROM stored, range(1, len(pts) + 1) r(i)
+),
+slegs AS (
+  SELECT line_id, lat, lon, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon
+  FROM spoints WINDOW w AS (PARTITION BY line_id ORDER BY i)
+),
+sgeo AS (
+  SELECT line_id, {_km('plat', 'plon', 'lat', 'lon')} AS a,
+    {_km('plat', 'plon', '37.62131e0', '-122.37896e0')} AS b, {_km('lat', 'lon', '37.62131e0', '-122.37896e0')} AS c
+  FROM slegs WHERE plat IS NOT NULL
+),
+strips AS (
+  SELECT s.line_id, s.trip_date, coalesce(sum(g.a), 0.0) AS path_km,
+    coalesce(bool_or({_hits('g.a', 'g.b', 'g.c', '1.0e0')[0]}), false) AS airport
+  FROM stored s LEFT JOIN sgeo g USING (line_id) GROUP BY s.line_id, s.trip_date
+)"""
+
+TRAJECTORY_PATH_LENGTH_HISTOGRAM = f"""WITH {_STORED}
+SELECT round(CAST(CAST(path_km AS VARCHAR) AS DECIMAL(38, 18)), 1)::DOUBLE AS distance_km, count(*)::BIGINT AS trip_count
+FROM strips GROUP BY 1"""
+
+REVENUE_FROM_STORED_TRAJECTORIES = f"""WITH {_STORED}
+SELECT trip_date, sum(3.5e0 + 1.71e0 * path_km) AS revenue, count(*)::BIGINT AS trip_count
+FROM strips WHERE airport GROUP BY trip_date ORDER BY trip_date"""
+
+REPEATED_TRAJECTORIES = f"""WITH {_STORED},
+keyed AS (SELECT line_id, taxi_id, trip_date, len(pts) AS points, array_to_string(pts, ' ') AS k FROM stored)
+SELECT taxi_id, trip_date, points::INTEGER AS points, count(*)::BIGINT AS copies, min(line_id) AS first_line_id
+FROM keyed GROUP BY taxi_id, trip_date, points, k HAVING count(*) > 1"""
+
+
 # Query name -> reference SQL.
 QUERIES = {
     "load_segments": LOAD_SEGMENTS,
@@ -511,4 +632,15 @@ QUERIES = {
     "geofence_legs": GEOFENCE_LEGS,
     "daily_airport_revenue_spec": DAILY_AIRPORT_REVENUE_SPEC,
     "total_airport_revenue_spec": TOTAL_AIRPORT_REVENUE_SPEC,
+    "revenue_mode_comparison": REVENUE_MODE_COMPARISON,
+    "airport_revenue_by_company": AIRPORT_REVENUE_BY_COMPANY,
+    "unpermitted_airport_rides": UNPERMITTED_AIRPORT_RIDES,
+    "endpoint_trips_to_airport": ENDPOINT_TRIPS_TO_AIRPORT,
+    "trip_length_histogram_by_company": TRIP_LENGTH_HISTOGRAM_BY_COMPANY,
+    "company_fleet_summary": COMPANY_FLEET_SUMMARY,
+    "taxi_shifts": TAXI_SHIFTS,
+    "fence_dwell_times": FENCE_DWELL_TIMES,
+    "trajectory_path_length_histogram": TRAJECTORY_PATH_LENGTH_HISTOGRAM,
+    "revenue_from_stored_trajectories": REVENUE_FROM_STORED_TRAJECTORIES,
+    "repeated_trajectories": REPEATED_TRAJECTORIES,
 }
