@@ -594,6 +594,72 @@ SELECT taxi_id, trip_date, points::INTEGER AS points, count(*)::BIGINT AS copies
 FROM keyed GROUP BY taxi_id, trip_date, points, k HAVING count(*) > 1"""
 
 
+def _zone_revenue(trips_cte: str, legs_cte: str, points_cte: str, weight: str) -> str:
+    """Revenue per zone: a trip passes a zone if a leg is within its radius (geometric test)
+    or it is one point inside; ``weight`` is the copies column."""
+    ka = _km("l.plat", "l.plon", "l.lat", "l.lon")
+    kb = _km("l.plat", "l.plon", "z.center_lat", "z.center_lon")
+    kc = _km("l.lat", "l.lon", "z.center_lat", "z.center_lon")
+    return f"""
+zone_legs AS (
+  SELECT l.tid, z.fence_id, {ka} AS a, {kb} AS b, {kc} AS c, z.radius_km AS r
+  FROM {legs_cte} l, fences z WHERE l.plat IS NOT NULL
+),
+zone_hit_legs AS (
+  SELECT DISTINCT tid, fence_id FROM zone_legs WHERE {_hits('a', 'b', 'c', 'r')[1]}
+),
+zone_single AS (
+  SELECT p.tid, z.fence_id FROM {points_cte} p, fences z
+  WHERE p.tid IN (SELECT tid FROM {points_cte} GROUP BY tid HAVING count(*) = 1)
+    AND {_km('p.lat', 'p.lon', 'z.center_lat', 'z.center_lon')} <= z.radius_km
+),
+zone_hits AS (SELECT * FROM zone_hit_legs UNION SELECT * FROM zone_single),
+zone_sum AS (
+  SELECT h.fence_id, sum(t.{weight})::BIGINT AS trips, sum(t.fare * t.{weight}) AS revenue
+  FROM zone_hits h JOIN {trips_cte} t USING (tid) GROUP BY h.fence_id
+)
+SELECT z.fence_id, z.name, coalesce(s.trips, 0)::BIGINT AS trips, coalesce(s.revenue, 0.0) AS revenue
+FROM fences z LEFT JOIN zone_sum s USING (fence_id)"""
+
+
+FENCE_REVENUE = f"""WITH {_TRIPS},
+ztrips AS (SELECT taxi_id || '/' || trip_no AS tid, fare, copies FROM fares),
+zpoints AS (SELECT p.taxi_id || '/' || p.trip_no AS tid, p.lat, p.lon FROM points p JOIN emitted e USING (taxi_id, trip_no)),
+zlegs AS (SELECT taxi_id || '/' || trip_no AS tid, lat, lon, plat, plon FROM legs),
+{_zone_revenue('ztrips', 'zlegs', 'zpoints', 'copies').lstrip()}"""
+
+STORED_TRAJECTORY_FENCE_REVENUE = f"""WITH {_STORED},
+ztrips AS (SELECT line_id AS tid, 3.5e0 + 1.71e0 * path_km AS fare, 1 AS copies FROM strips),
+zpoints AS (SELECT line_id AS tid, lat, lon FROM spoints),
+zlegs AS (SELECT line_id AS tid, lat, lon, plat, plon FROM slegs),
+{_zone_revenue('ztrips', 'zlegs', 'zpoints', 'copies').lstrip()}"""
+
+MODE_TRIP_COUNTS_BY_TAXI = f"""WITH
+compat AS (
+  WITH {_TRIPS}
+  SELECT taxi_id, sum(copies) AS compat_trips, sum(CASE WHEN airport THEN copies ELSE 0 END) AS compat_airport
+  FROM fares GROUP BY taxi_id
+),
+spec AS (
+  WITH {_SPEC_TRIPS}
+  SELECT taxi_id, count(*) AS spec_trips, count(*) FILTER (WHERE airport) AS spec_airport FROM spec_fares GROUP BY taxi_id
+)
+SELECT coalesce(c.taxi_id, s.taxi_id) AS taxi_id, coalesce(c.compat_trips, 0)::BIGINT AS compat_trips,
+       coalesce(s.spec_trips, 0)::BIGINT AS spec_trips, coalesce(c.compat_airport, 0)::BIGINT AS compat_airport,
+       coalesce(s.spec_airport, 0)::BIGINT AS spec_airport
+FROM compat c FULL OUTER JOIN spec s ON c.taxi_id = s.taxi_id"""
+
+# Segment speed limits (km/s) of the sensitivity report, as SQL literals.
+_LIMITS = ("0.028e0", "0.042e0", "0.056e0", "0.070e0", "0.084e0")
+
+SPEED_LIMIT_SENSITIVITY = " UNION ALL ".join(
+    f"""(WITH {_TRIPS.replace("km / duration_s > 0.056e0", f"km / duration_s > {lim}")}
+SELECT {lim} AS limit_kmps, coalesce(sum(fare * copies), 0.0) AS revenue, coalesce(sum(copies), 0)::BIGINT AS trip_count
+FROM fares WHERE airport)"""
+    for lim in _LIMITS
+)
+
+
 # Query name -> reference SQL.
 QUERIES = {
     "load_segments": LOAD_SEGMENTS,
@@ -643,4 +709,8 @@ QUERIES = {
     "trajectory_path_length_histogram": TRAJECTORY_PATH_LENGTH_HISTOGRAM,
     "revenue_from_stored_trajectories": REVENUE_FROM_STORED_TRAJECTORIES,
     "repeated_trajectories": REPEATED_TRAJECTORIES,
+    "fence_revenue": FENCE_REVENUE,
+    "stored_trajectory_fence_revenue": STORED_TRAJECTORY_FENCE_REVENUE,
+    "mode_trip_counts_by_taxi": MODE_TRIP_COUNTS_BY_TAXI,
+    "speed_limit_sensitivity": SPEED_LIMIT_SENSITIVITY,
 }
