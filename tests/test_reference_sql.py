@@ -10,7 +10,7 @@ import pytest
 from cabtrace.plans import commands, endpoints, reference_sql, segments, stored, trips
 from cabtrace.tables import TABLE_COLUMNS
 
-SCALE = "sf0.01"
+SCALES = ["sf0.01", "odd"]
 
 
 def _query(name):
@@ -38,20 +38,23 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-@pytest.fixture(scope="module")
-def duck(data_root):
+@pytest.fixture(scope="module", params=SCALES)
+def scale_root(request, data_root):
+    root = os.path.join(data_root, request.param)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {request.param} tables")
     con = duckdb.connect()
-    root = os.path.join(data_root, SCALE)
     for table in TABLE_COLUMNS:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
-    return con
+    return root, con
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
-def test_query_matches_reference_sql(spark, duck, data_root, name):
-    root = os.path.join(data_root, SCALE)
+def test_query_matches_reference_sql(spark, scale_root, name):
+    root, duck = scale_root
     got = _query(name)(spark, root)
-    expected = duck.execute(reference_sql.QUERIES[name]).fetchall()
-    names = [d[0] for d in duck.description]
+    cursor = duck.execute(reference_sql.QUERIES[name])
+    expected = cursor.fetchall()
+    names = [d[0] for d in cursor.description]
     assert names == got.columns
     assert _rows(got.collect()) == _rows(expected)
