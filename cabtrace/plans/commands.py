@@ -19,7 +19,8 @@ from ..session import fresh_folder
 from ..sources import versioned
 from ..sources.endpoint_trips import load_endpoint_trips
 from ..sources.reports import read_report, write_report
-from ..sources.segments import COMPAT_STATUSES, SPEC_STATUSES, parse_segment_lines
+from ..functions.text import where_parsed
+from ..sources.segments import COMPAT_STATUSES, SPEC_STATUSES, parse_segment_lines, valid_segments
 from ..sources.trajectories import parse_trajectory_lines, trajectory_text, write_trajectory_text
 from ..tables import read_table, spread
 
@@ -80,7 +81,7 @@ def ride_revenue_report(
         .collect()
     }
     log.info("segment validation outcomes: %s", rejects)
-    valid = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    valid = valid_segments(_read_lines(spark, segments_path), strict=strict)
     trips = expand_copies(trips_with_copies(valid, mode))
     trips.select(*TRIP_COLUMNS).write.mode("errorifexists").partitionBy("trip_date").parquet(trips_folder)
 
@@ -131,9 +132,9 @@ def segments_ingest_batch(spark: SparkSession, segments_path: str, table_folder:
     """
     lines = _read_lines(spark, segments_path)
     parsed = parse_segment_lines(lines, COMPAT_STATUSES, keep=("line_id", "line"))
-    good = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason", "line")
+    good = where_parsed(parsed, F.col("reject_reason").isNull()).drop("reject_reason", "line")
     good = good.withColumn("start_date", F.to_date("start_ts"))
-    bad = parsed.where(F.col("reject_reason").isNotNull()).select("line_id", "line", "reject_reason")
+    bad = where_parsed(parsed, F.col("reject_reason").isNotNull()).select("line_id", "line", "reject_reason")
     versioned.write_partitions(spark, good, table_folder, "start_date")
     versioned.write_partitions(spark, bad, quarantine_folder, "reject_reason")
     return JobResult(versioned.read_table(spark, table_folder))
@@ -145,8 +146,7 @@ def trips_table_rebuild(spark: SparkSession, lines: DataFrame, table_folder: str
     The new content is published as one version partitioned by ``trip_date``; a rerun
     or a restart after a failure replaces the content and never duplicates trips.
     """
-    valid = parse_segment_lines(lines.select("line_id", "line"))
-    valid = valid.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    valid = valid_segments(lines.select("line_id", "line"))
     trips = expand_copies(trips_with_copies(valid, "compat")).select(*TRIP_COLUMNS)
     versioned.write_partitions(spark, trips, table_folder, "trip_date")
     return JobResult(versioned.read_table(spark, table_folder))
@@ -154,8 +154,7 @@ def trips_table_rebuild(spark: SparkSession, lines: DataFrame, table_folder: str
 
 def export_trajectory_text(spark: SparkSession, segments_path: str, out_folder: str) -> JobResult:
     """Write reconstructed trips (copies as lines) as plain trajectory text."""
-    valid = parse_segment_lines(_read_lines(spark, segments_path))
-    valid = valid.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    valid = valid_segments(_read_lines(spark, segments_path))
     trips = expand_copies(trips_with_copies(valid, "compat"))
     write_trajectory_text(trips, out_folder)
     return JobResult(spark.read.text(out_folder).withColumnRenamed("value", "line"))
