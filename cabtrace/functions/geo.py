@@ -50,7 +50,7 @@ def _triangle(a: Column, b: Column, c: Column) -> Column:
 
 
 def leg_hits_circle_compat(a: Column, b: Column, c: Column, radius) -> Column:
-    """Original geofence test on precomputed leg length ``a`` and centre distances ``b``, ``c``.
+    """Compat geofence test on precomputed leg length ``a`` and centre distances ``b``, ``c``.
 
     True when the centre lies on the leg, when the nearer end point is inside and
     nearest, or when the *infinite line* through the leg passes within ``radius``.

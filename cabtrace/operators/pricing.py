@@ -91,7 +91,7 @@ def priced_with_flags(
 ) -> DataFrame:
     """Trips with ``path_km``, ``fare`` and both passage flags (``passes_compat``, ``passes_spec``).
 
-    ``passes_compat`` is the original test (some leg hits; one-point trips never do);
+    ``passes_compat`` is the compat test (some leg hits; one-point trips never do);
     ``passes_spec`` is true passage (a leg within the radius, or a single point inside).
     """
     legged = with_legs(trips)
@@ -105,7 +105,7 @@ def priced_with_flags(
 
 
 def airport_trips(trips: DataFrame) -> DataFrame:
-    """Trips that count as airport rides under the original test, priced."""
+    """Trips that count as airport rides under the compat geofence test, priced."""
     return (
         priced_with_flags(trips)
         .where("passes_compat")

@@ -2,7 +2,7 @@
 
 Two behaviours are offered:
 
-* ``compat`` reproduces the original reducer loop exactly. A trip opens at the
+* ``compat`` keeps the long-standing rules of the revenue job exactly. A trip opens at the
   taxi's first row and at each pickup; a drop-off emits the whole trip (which stays
   open, so later rides still extend it and each further valid drop-off emits it
   again); an overspeed row voids the rest of the trip, except the speed of an
@@ -105,7 +105,7 @@ def trips_with_copies(
 
 
 def trips_with_copies_by_limit(valid: DataFrame, limits, bucket_unit: str = "hour") -> DataFrame:
-    """Original reconstruction evaluated for several segment speed limits in one pass.
+    """Compat reconstruction evaluated for several segment speed limits in one pass.
 
     Trip numbering does not depend on the limit, so the track is ordered once and each
     limit only changes which rows void a trip. Columns: ``taxi_id, trip_no, trip_date,

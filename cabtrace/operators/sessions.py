@@ -106,7 +106,7 @@ def number_trips(
 
 
 def trip_sessions(occupied: DataFrame, bucket_unit: str = "hour") -> DataFrame:
-    """``line_id, taxi_id, seq, kind, opens, trip_no`` of the original numbering."""
+    """``line_id, taxi_id, seq, kind, opens, trip_no`` of the compat numbering."""
     return number_trips(occupied, bucket_unit=bucket_unit).select(
         "line_id", "taxi_id", "seq", "kind", "opens", "trip_no"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import flat_km
 
-# Segment speed above which a trip is voided: 0.056 km/s (201.6 km/h), as in the original job.
+# Segment speed above which a trip is voided: 0.056 km/s (201.6 km/h), the compat default.
 SEGMENT_SPEED_LIMIT_KMPS = 0.056
 # The written specification's limit: 200 km/h.
 SPEC_SPEED_LIMIT_KMPS = 200.0 / 3600.0

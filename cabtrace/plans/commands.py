@@ -141,7 +141,7 @@ def segments_ingest_batch(spark: SparkSession, segments_path: str, table_folder:
 
 
 def trips_table_rebuild(spark: SparkSession, lines: DataFrame, table_folder: str) -> JobResult:
-    """Rebuild the stored trips table (original reconstruction, copies as rows) from ``lines``.
+    """Rebuild the stored trips table (compat reconstruction, copies as rows) from ``lines``.
 
     The new content is published as one version partitioned by ``trip_date``; a rerun
     or a restart after a failure replaces the content and never duplicates trips.

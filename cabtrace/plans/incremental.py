@@ -76,7 +76,7 @@ def merge_late_segments(spark: SparkSession, lines: DataFrame, table_folder: str
 
 
 def airport_revenue_of(trips: DataFrame) -> DataFrame:
-    """Daily original airport revenue of stored trip rows (one copy per row)."""
+    """Daily compat airport revenue of stored trip rows (one copy per row)."""
     return revenue.daily_revenue(pricing.airport_trips(trips.withColumn("copies", F.lit(1).cast("bigint"))))
 
 

@@ -33,7 +33,7 @@ def deduplicated_speeds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compat_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Original reconstruction, one row per trip with ``copies``."""
+    """Compat reconstruction, one row per trip with ``copies``."""
     return trips_with_copies(valid(spark, root), "compat")
 
 

@@ -31,7 +31,7 @@ def stored_trajectory_fence_revenue(spark: SparkSession, root: str) -> DataFrame
 
 
 def stored_airport_revenue(trips: DataFrame) -> DataFrame:
-    """Per trip date: fares and count of stored trips passing the airport under the original test."""
+    """Per trip date: fares and count of stored trips passing the airport under the compat geofence test."""
     airport = pricing.priced_with_flags(trips).where("passes_compat")
     return airport.groupBy("trip_date").agg(
         F.sum("fare").alias("revenue"), F.count(F.lit(1)).alias("trip_count")

@@ -15,7 +15,7 @@ from ..sources.segments import drop_vacant
 from ..tables import read_table
 from . import inputs
 
-# Segment speed limits (km/s) compared by the sensitivity report; 0.056 is the original one.
+# Segment speed limits (km/s) compared by the sensitivity report; 0.056 is the compat default.
 SENSITIVITY_LIMITS = (0.028, 0.042, 0.056, 0.070, 0.084)
 
 
@@ -110,7 +110,7 @@ def mode_trip_counts_by_taxi(spark: SparkSession, root: str) -> DataFrame:
 
 
 def speed_limit_sensitivity(spark: SparkSession, root: str, limits=SENSITIVITY_LIMITS) -> DataFrame:
-    """Total original airport revenue and trip count for each segment speed limit, from one pass."""
+    """Total compat airport revenue and trip count for each segment speed limit, from one pass."""
     trips = trips_with_copies_by_limit(inputs.valid(spark, root), limits)
     priced = pricing.priced_with_flags(trips.withColumnRenamed("copies", "_copies").withColumn("copies", F.lit(1)))
     airport = priced.where("passes_compat")

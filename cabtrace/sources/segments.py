@@ -22,7 +22,7 @@ from ..functions.text import (
     where_parsed,
 )
 
-# Statuses accepted by the original reconstruction (empty and 'EM' slip through its test).
+# Statuses accepted by the compat reconstruction (empty and 'EM' slip through its test).
 COMPAT_STATUSES = ("E", "M", "EM", "")
 # Statuses accepted under the written specification: vacant and occupied only.
 SPEC_STATUSES = ("E", "M")

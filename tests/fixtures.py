@@ -1,4 +1,4 @@
-"""Small hand-made inputs whose results were traced by hand from the original job's rules.
+"""Small hand-made inputs whose results were traced by hand from the compat and spec rules.
 
 All rows are invented for the tests.
 """
