@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrace.llm import cross_entropy, decontaminate, exact_dedup, language, simhash, token_counts, token_store, toxicity
+from cabtrace.llm import (
+    cross_entropy,
+    decontaminate,
+    exact_dedup,
+    language,
+    main_text,
+    pieces,
+    simhash,
+    token_counts,
+    token_store,
+    toxicity,
+)
 from cabtrace.session import fresh_folder
 
 # Texts with a toxicity score from here on are called toxic.
@@ -92,3 +103,15 @@ def document_token_store(spark: SparkSession, root: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose fingerprints over three-word shingles differ in three bits at most."""
     return simhash.near_duplicates(read(spark, root, "documents"), shingle=3, distance=3)
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """The three best segmentations of every document into pieces, and the text decoded from the best."""
+    path = vocabulary("piece_bpe_32k.model")
+    encoded = pieces.encode_n_best(read(spark, root, "documents"), path, n=3)
+    return pieces.decode(encoded, path).withColumn("n_pieces", F.size("ids").cast("bigint"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(read(spark, root, "pages"))
