@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush, nlargest
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +19,21 @@ from cabtrace.llm.ragged import WordTable, gather, segment_sums, text_slices
 SPACE = "▁"
 # A character without a piece costs this much more than the worst piece.
 UNKNOWN_COST = 10.0
+PREFIX = 1.0
+# A code point that no text and no vocabulary uses.
+INNER_SPACE = "\U0010ffff"
 # Pieces that score below this, such as runs of spaces, are never part of a good segmentation.
 OUT_OF_REACH = -1e8
+# Text segmented at a time; its pieces take about thirty times as much memory.
+SLICE_BYTES = 2 << 20
 EDITS = "array<struct<score:double,edits:array<struct<at:int,n:int,ids:array<int>>>>>"
 
 
+def marked(word: bytes) -> str:
+    """A word with the sign of the space before it. The same sign inside the word is none, so another takes its place."""
+    return SPACE + word.decode().replace(SPACE, INNER_SPACE)
+
+
 class PieceModel:
     """Pieces and scores of a SentencePiece model, read from the bytes of its file."""
 
@@ -28,11 +41,11 @@ class PieceModel:
         from sentencepiece import SentencePieceProcessor
 
         library = SentencePieceProcessor(model_proto=model)
-        # Every piece and every beginning of one; beginnings that aren't pieces have no id.
-        self.known: dict[str, tuple[float, int | None]] = {}
+        self.piece: dict[str, int] = {}
         self.bytes: list[int] = [0] * 256
         self.raw: list[bytes] = []
-        worst, space = 0.0, None
+        # Score of every piece, and PREFIX for every other beginning of one.
+        self.known: dict[str, float] = {}
         for i in range(library.get_piece_size()):
             piece, score = library.id_to_piece(i), library.get_score(i)
             special = library.is_control(i) or library.is_unknown(i) or library.is_unused(i)
@@ -40,47 +53,53 @@ class PieceModel:
             if library.is_byte(i):
                 self.bytes[int(piece[3:5], 16)] = i
                 self.raw[i] = bytes([int(piece[3:5], 16)])
-            elif not special and score > OUT_OF_REACH and SPACE not in piece[1:]:
-                worst = min(worst, score)
-                self.known[piece] = (score, i)
+            elif not special and (score > OUT_OF_REACH or piece == SPACE) and SPACE not in piece[1:]:
+                self.piece[piece], self.known[piece] = i, score
                 for end in range(1, len(piece)):
-                    self.known.setdefault(piece[:end], (0.0, None))
-            elif piece == SPACE:
-                space = i
-        self.unknown = worst - UNKNOWN_COST
-        if self.known.get(SPACE, (0.0, None))[1] is None and space is not None:
-            self.known[SPACE] = (self.unknown, space)
-        self.table = WordTable(self.segment)
-        self.flat: list[int] | np.ndarray = []
-
-    def edges(self, word: str, start: int) -> list[tuple[int, float, int | None]]:
-        """Pieces of ``word`` from ``start`` on: end, score and id. No id: the character goes by its bytes."""
-        found, get = [], self.known.get
+                    self.known.setdefault(piece[:end], PREFIX)
+        self.unknown = min((s for s in self.known.values() if s > OUT_OF_REACH), default=0.0) - UNKNOWN_COST
+        # Any one character can stand alone: as a piece, or else spelled in bytes.
+        self.known |= {c: self.unknown for c, s in self.known.items() if len(c) == 1 and (s == PREFIX or s < OUT_OF_REACH)}
+        # The closest words of different texts are often the same ones.
+        self.n_best = lru_cache(20_000)(self.n_best)
+        self.table = WordTable(self.segment, 400_000)
+        self.flat = np.zeros(0, np.int32)
+
+    def edges(self, word: str, start: int) -> list[tuple[int, float]]:
+        """Pieces of ``word`` from ``start`` on, as end and score."""
+        found = []
         for end in range(start + 1, len(word) + 1):
-            hit = get(word[start:end])
-            if hit is None:
+            score = self.known.get(word[start:end])
+            if score is None:
                 break
-            if hit[1] is not None:
-                found.append((end, *hit))
-        # A space character of the vocabulary's own inside a word stands for itself, not for a space.
-        if start and word[start] == SPACE:
-            found = []
-        return found if found and found[0][0] == start + 1 else [(start + 1, self.unknown, None), *found]
-
-    def ids(self, word: str, start: int, piece: int | None) -> list[int]:
-        return [piece] if piece is not None else [self.bytes[b] for b in word[start].encode()]
-
-    def viterbi(self, word: str) -> tuple[list[float], list[float], list[tuple[int, int | None]]]:
-        """Best and second-best score up to each position, and the last piece of the best way there."""
-        n = len(word)
-        best, second, last = [0.0, *[-np.inf] * n], [-np.inf] * (n + 1), [(0, None)] * (n + 1)
+            if score != PREFIX:
+                found.append((end, score))
+        return found or [(start + 1, self.unknown)]
+
+    def ids(self, part: str) -> list[int]:
+        """The id of a piece, or those of the bytes of a character without one."""
+        piece = self.piece.get(part)
+        return [piece] if piece is not None else [self.bytes[b] for b in part.replace(INNER_SPACE, SPACE).encode()]
+
+    def viterbi(self, word: str) -> tuple[list[float], list[float], list[int]]:
+        """Best and second-best score up to each position, and where the last piece of the best way there starts."""
+        n, get, unknown = len(word), self.known.get, self.unknown
+        best, second, last = [0.0] + [-inf] * n, [-inf] * (n + 1), [0] * (n + 1)
         for start in range(n):
             first, other = best[start], second[start]
-            for end, score, piece in self.edges(word, start):
+            # The pieces that ``edges`` lists, without a list, as this runs for every distinct word.
+            for end in range(start + 1, n + 1):
+                score = get(word[start:end])
+                if score is None:
+                    if end > start + 1:
+                        break
+                    score = unknown
+                elif score == PREFIX:
+                    continue
                 new = first + score
                 if new > best[end]:
-                    second[end] = max(best[end], other + score)
-                    best[end], last[end] = new, (start, piece)
+                    second[end] = best[end] if best[end] > other + score else other + score
+                    best[end], last[end] = new, start
                 elif new > second[end]:
                     second[end] = new
         return best, second, last
@@ -90,10 +109,9 @@ class PieceModel:
         best, second, last = self.viterbi(word)
         parts, end = [], len(word)
         while end:
-            start, piece = last[end]
-            parts.append(self.ids(word, start, piece))
-            end = start
-        return [i for p in reversed(parts) for i in p], best[-1], best[-1] - second[-1]
+            parts.append(word[last[end] : end])
+            end = last[end]
+        return [i for part in reversed(parts) for i in self.ids(part)], best[-1], best[-1] - second[-1]
 
     def n_best(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations with their scores.
@@ -102,34 +120,35 @@ class PieceModel:
         the way will add, so complete segmentations come out in order of their scores.
         """
         ahead, _, _ = self.viterbi(word)
-        into: list[list[tuple[int, float, int | None]]] = [[] for _ in range(len(word) + 1)]
+        into: list[list[tuple[int, float]]] = [[] for _ in range(len(word) + 1)]
         for start in range(len(word)):
-            for end, score, piece in self.edges(word, start):
-                into[end].append((start, score, piece))
+            for end, score in self.edges(word, start):
+                into[end].append((start, score))
         heap, found, order = [(-ahead[-1], 0, len(word), 0.0, None)], [], 1
         while heap and len(found) < n:
             total, _, at, behind, path = heappop(heap)
             if not at:
                 ids = []
                 while path:
-                    ids += path[0]
-                    path = path[1]
+                    part, path = path
+                    ids += self.ids(part)
                 found.append((-total, ids))
                 continue
-            for start, score, piece in into[at]:
-                heappush(heap, (-(ahead[start] + score + behind), order, start, score + behind, (self.ids(word, start, piece), path)))
+            for start, score in into[at]:
+                heappush(heap, (-(ahead[start] + score + behind), order, start, score + behind, (word[start:at], path)))
                 order += 1
         return found
 
     def segment(self, words: list[bytes]) -> np.ndarray:
         """Start and number of the ids of each new word in ``flat``, its score, and its distance to the next best."""
-        flat = self.flat.tolist() if len(self.flat) and self.table.index else []
-        out = np.empty((len(words), 4))
+        if not self.table.index:
+            self.flat = np.zeros(0, np.int32)
+        out, new, start = np.empty((len(words), 4)), array("i"), len(self.flat)
         for i, word in enumerate(words):
-            ids, score, gap = self.best(SPACE + word.decode())
-            out[i] = len(flat), len(ids), score, gap
-            flat += ids
-        self.flat = np.array(flat, np.int32)
+            ids, score, gap = self.best(marked(word))
+            out[i] = start + len(new), len(ids), score, gap
+            new.extend(ids)
+        self.flat = np.concatenate([self.flat, np.frombuffer(new, np.int32)]) if new else self.flat
         return out
 
 
@@ -143,7 +162,7 @@ def _whole_text(model: PieceModel, words: list[bytes], rows: np.ndarray, n: int)
     starts = np.cumsum(rows[:, 1]) - rows[:, 1]
     for i in np.argsort(rows[:, 3], kind="stable")[: n - 1].tolist():
         best = model.flat[int(rows[i, 0]) : int(rows[i, 0] + rows[i, 1])].tolist()
-        options = [(s - rows[i, 2], ids) for s, ids in model.n_best(SPACE + words[i].decode(), n) if ids != best]
+        options = [(s - rows[i, 2], ids) for s, ids in model.n_best(marked(words[i]), n) if ids != best]
         edits = [(d, ({"at": int(starts[i]), "n": len(best), "ids": ids},)) for d, ids in options]
         ways = nlargest(n, [(a + d, x + y) for a, x in ways for d, y in [(0.0, ()), *edits]], key=lambda w: w[0])
     total = float(rows[:, 2].sum())
@@ -165,7 +184,7 @@ def encode_n_best(docs: DataFrame, model_path: str, n: int = 3) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(shared.value)
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, SLICE_BYTES):
             words = [t.split(b" ") for t in texts]
             lengths = np.array([len(w) for w in words], np.int64)
             rows = model.table([w for ws in words for w in ws])
