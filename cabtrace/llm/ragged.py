@@ -8,7 +8,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def text_slices(
@@ -53,7 +53,7 @@ class WordTable:
     not depend on what it holds.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], np.ndarray], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[bytes]], np.ndarray], limit: int = 250_000):
         self.compute, self.limit = compute, limit
         self.index: dict[bytes, int] = {}
         self.values: np.ndarray | None = None

@@ -107,8 +107,9 @@ class Encoder:
         plain = [i for i, t in enumerate(texts) if SEPARATOR not in t]
         joined = [plain[i : i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)]
         out = np.zeros((len(words), 2), np.int64)
-        parts = self.ids([f" {SEPARATOR} ".join(texts[i] for i in group) for group in joined])
-        for group, ids in zip(joined, parts):
+        # One group at a time: the library's results take far more memory than the ids.
+        for group in joined:
+            (ids,) = self.ids([f" {SEPARATOR} ".join(texts[i] for i in group)])
             cuts = np.r_[-1, np.flatnonzero(ids == self.separator), len(ids)]
             out[group, 0], out[group, 1] = self.size + cuts[:-1] + 1, np.diff(cuts) - 1
             self._add(ids)
