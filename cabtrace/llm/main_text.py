@@ -32,7 +32,7 @@ HINT = re.compile(
 # A run of this many words that other pages of the host have too isn't the page's own text.
 REPEATED_WORDS = 8
 # Pages of one host that a task compares at a time.
-GROUP_PAGES = 4000
+GROUP_PAGES = 1000
 
 
 def blocks(html: str) -> list[tuple[str, bool, bool]]:

@@ -22,8 +22,8 @@ def all_ways(model, word, start=0):
     if start == len(word):
         return [(0.0, [])]
     return [
-        (score + rest, model.ids(word, start, piece) + ids)
-        for end, score, piece in model.edges(word, start)
+        (score + rest, model.ids(word[start:end]) + ids)
+        for end, score in model.edges(word, start)
         for rest, ids in all_ways(model, word, end)
     ]
 
