@@ -109,7 +109,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, landmarks: int = 256, rounds: int
         positive += [v for w in common for v in _disguised(w, rng)]
         basis, root = _landmarks(sorted({*common, *hard[: landmarks - len(common)]}))
         words = positive + negative
-        points = np.concatenate([_kernel(basis, words[i : i + 5000]) for i in range(0, len(words), 5000)]) @ root
+        points = np.concatenate([_kernel(basis, words[i : i + 500]) for i in range(0, len(words), 500)]) @ root
         weight = np.r_[np.ones(len(positive)), [float(clean[w]) for w in negative]]
         machine = _separate(np.c_[points, np.ones(len(words))], len(positive), weight)
         model.weights, model.bias = (basis @ (root @ machine[:-1])).astype(np.float32), float(machine[-1])
