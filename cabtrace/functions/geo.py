@@ -94,8 +94,8 @@ def leg_hits(start_lat, start_lon, end_lat, end_lon, center_lat, center_lon, rad
 
 
 def grid_cell(deg) -> Column:
-    """Integer grid index ``floor(deg * 100)`` of a latitude or longitude."""
-    return F.floor(_col(deg) * F.lit(float(CELLS_PER_DEGREE))).cast("int")
+    """Integer grid index ``floor(deg * 100)`` of a latitude or longitude; null where it exceeds an integer."""
+    return F.floor(_col(deg) * F.lit(float(CELLS_PER_DEGREE))).try_cast("int")
 
 
 def path_legs(path) -> Column:

@@ -29,22 +29,22 @@ def parse_decimal(s: Column, allow_surrounding_space: bool = False) -> Column:
     if allow_surrounding_space:
         pattern = r"\s*" + pattern + r"\s*"
     value = F.regexp_replace(s, r"^\s+|\s+$", "").try_cast("double")
-    return F.when(s.rlike("^" + pattern + "$") & finite(value), value)
+    return F.when(s.rlike("^" + pattern + r"\z") & finite(value), value)
 
 
 def parse_int32(s: Column) -> Column:
     """Integer value of a plain signed integer text within 32-bit range, else null."""
-    return F.when(s.rlike("^" + INTEGER_PATTERN + "$"), s.try_cast("int"))
+    return F.when(s.rlike("^" + INTEGER_PATTERN + r"\z"), s.try_cast("int"))
 
 
 def parse_wall_clock(s: Column) -> Column:
     """``timestamp_ntz`` of an exact ``yyyy-MM-dd HH:mm:ss`` text naming a real calendar time, else null."""
-    return F.when(s.rlike("^" + TIMESTAMP_PATTERN + "$"), s.try_cast("timestamp_ntz"))
+    return F.when(s.rlike("^" + TIMESTAMP_PATTERN + r"\z"), s.try_cast("timestamp_ntz"))
 
 
 def parse_calendar_date(s: Column) -> Column:
     """``date`` of an exact ``yyyy-MM-dd`` text naming a real day, else null."""
-    return F.when(s.rlike("^" + DATE_PATTERN + "$"), s.try_cast("date"))
+    return F.when(s.rlike("^" + DATE_PATTERN + r"\z"), s.try_cast("date"))
 
 
 def plain_decimal(x: Column) -> Column:

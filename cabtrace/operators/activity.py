@@ -39,9 +39,14 @@ def taxi_daily_activity(speeds: DataFrame) -> DataFrame:
     )
 
 
+def _hour_start(ts: str):
+    """A wall-clock time without its minutes and seconds, whatever the session's time zone."""
+    return F.expr(f"{ts} - make_dt_interval(0, 0, minute({ts}), second({ts}))")
+
+
 def fleet_hourly_occupancy(speeds: DataFrame) -> DataFrame:
     """Per clock hour: reporting taxis, tracked and occupied seconds and their ratio."""
-    agg = speeds.groupBy(F.date_trunc("hour", "start_ts").cast("timestamp_ntz").alias("hour")).agg(
+    agg = speeds.groupBy(_hour_start("start_ts").alias("hour")).agg(
         F.countDistinct("taxi_id").alias("taxis"),
         F.sum("duration_s").cast("bigint").alias("tracked_s"),
         _sum_if(_statuses("M", "M"), F.col("duration_s"), F.lit(0)).cast("bigint").alias("occupied_s"),
@@ -180,11 +185,15 @@ def speed_quantiles(speeds: DataFrame, probabilities=SPEED_QUANTILES) -> DataFra
     )
 
 
-def distinct_taxis_per_day(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per start date: HyperLogLog++ estimate of distinct taxis and the exact segment count."""
-    return valid.groupBy(F.to_date("start_ts").alias("start_date")).agg(
-        F.approx_count_distinct("taxi_id", rsd).cast("bigint").alias("taxis_estimate"),
-        F.count(F.lit(1)).alias("segments"),
+def distinct_taxis_per_day(valid: DataFrame) -> DataFrame:
+    """Per start date: distinct taxis and segments.
+
+    Rows are first combined per date and taxi within each task, so only those pairs are
+    shuffled. That is as cheap as a sketch and exact on days with few taxis too.
+    """
+    pairs = valid.groupBy(F.to_date("start_ts").alias("start_date"), "taxi_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("start_date").agg(
+        F.count("taxi_id").alias("taxis_estimate"), F.sum("n").cast("bigint").alias("segments")
     )
 
 

@@ -38,8 +38,12 @@ class JobResult:
 
 
 def _read_lines(spark: SparkSession, path: str, columns=("line_id", "line")) -> DataFrame:
-    """Raw lines from a Parquet table with ``line_id`` and ``line`` columns."""
-    return spread(spark.read.parquet(path)).select(*columns)
+    """Raw lines from plain text files, or from a Parquet table with ``line_id`` and ``line`` columns."""
+    fs = versioned._FS(spark, path)
+    if any(name.endswith(".parquet") for name in (path.rstrip("/"), *fs.list_names(path))):
+        return spread(spark.read.parquet(path)).select(*columns)
+    lines = spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+    return spread(lines).select(*columns)
 
 
 def _ensure_absent(spark: SparkSession, *folders: str) -> None:
@@ -83,9 +87,11 @@ def ride_revenue_report(
     log.info("segment validation outcomes: %s", rejects)
     valid = valid_segments(_read_lines(spark, segments_path), strict=strict)
     trips = expand_copies(trips_with_copies(valid, mode))
-    trips.select(*TRIP_COLUMNS).write.mode("errorifexists").partitionBy("trip_date").parquet(trips_folder)
+    trips = trips.select(*TRIP_COLUMNS)
+    # Rows of one date go to few tasks, so each date gets few files; large dates are split.
+    trips.hint("rebalance", "trip_date").write.mode("errorifexists").partitionBy("trip_date").parquet(trips_folder)
 
-    stored = spark.read.parquet(trips_folder).withColumn("copies", F.lit(1).cast("bigint"))
+    stored = spark.read.schema(trips.schema).parquet(trips_folder).withColumn("copies", F.lit(1).cast("bigint"))
     if strict:
         daily = revenue.daily_revenue(pricing.airport_trips_spec(stored))
     else:

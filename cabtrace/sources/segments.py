@@ -50,7 +50,7 @@ def _fast_shape() -> str:
     dec = r" *" + DECIMAL_PATTERN + r" *"
     ts = r"'?" + TIMESTAMP_PATTERN + r"'?"
     st = r"'?(E|M|EM)?'?"
-    return "^" + ",".join([INTEGER_PATTERN, ts, dec, dec, st, ts, dec, dec, st]) + ",*$"
+    return "^" + ",".join([INTEGER_PATTERN, ts, dec, dec, st, ts, dec, dec, st]) + r",*\z"
 
 
 def check_segment_lines(lines: DataFrame, statuses=COMPAT_STATUSES, keep=("line_id",)) -> DataFrame:

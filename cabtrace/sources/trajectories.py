@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import DECIMAL_PATTERN, finite, parse_calendar_date, parse_int32, plain_decimal, where_parsed
 
-_POINT = "^" + DECIMAL_PATTERN + "," + DECIMAL_PATTERN + "$"
+_POINT = "^" + DECIMAL_PATTERN + "," + DECIMAL_PATTERN + r"\z"
 
 
 def parse_trajectory_lines(trajectory_lines: DataFrame) -> DataFrame:

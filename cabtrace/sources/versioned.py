@@ -140,7 +140,7 @@ def write_partitions(
     target = f"{folder}/{run}"
     keyed = df.withColumn("_part", F.col(partition_col).cast("string"))
     try:
-        keyed.write.mode("errorifexists").partitionBy("_part").parquet(target)
+        keyed.hint("rebalance", "_part").write.mode("errorifexists").partitionBy("_part").parquet(target)
         written = {}
         for name in fs.list_names(target):
             if name.startswith("_part="):
