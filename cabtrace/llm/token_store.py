@@ -16,7 +16,7 @@ from cabtrace.llm.ragged import WordTable, gather, text_slices
 BLOCK_TEXT_BYTES = 4 << 20
 # A character that vocabularies of this kind encode as one token, apart from its neighbours.
 SEPARATOR = "½"
-JOINED_WORDS = 1000
+JOINED_WORDS = 200
 # shard, block: position in the key order; payload: ids as little-endian unsigned integers of
 # ``width`` bytes; keys and ends: each document's key and the end of its ids, in order.
 BLOCK_SCHEMA = (
@@ -92,7 +92,7 @@ class Encoder:
         a, b, both = self.ids(probe)
         self.whole_only = len(separator) != 1 or [*a, *separator, *b] != [*both]
         self.separator = separator[0] if len(separator) else -1
-        self.table = WordTable(self.chunks)
+        self.table = WordTable(self.chunks, 600_000)
         self.flat: list[np.ndarray] = []
         self.size = 0
 
