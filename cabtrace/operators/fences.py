@@ -1,63 +1,103 @@
-"""Named circular zones: ride revenue per zone and time spent inside zones.
-
-Zones come from a small dimension table. Two strategies avoid pairing every trip or
-segment with every zone:
-
-* **Trips passing zones.** The zone list is read once (its row count is checked) and
-  embedded as a constant array; each trip keeps only the zones its path passes,
-  using array lambdas in one projection. Large zone lists are processed in chunks.
-* **Segments inside zones.** A segment is inside a zone only if its start point is,
-  so zones are expanded into the 0.01-degree cells their circle can reach and
-  segments are equi-joined on their start cell, followed by the exact distance test.
+"""Named circular zones: ride revenue per zone, rides entering and leaving, and time spent inside.
+
+Neither trips nor segments are paired with every zone. Both sides are put on one grid of
+several levels, each with cells four times as wide as the one below, and joined on equal
+cells; the exact geometric test follows.
+
+* If a leg of length ``a`` touches a circle of radius ``r``, one of its end points lies within
+  ``a / 2 + r`` of the centre. So a leg needs only the cells of its two end points, on a level
+  whose cells are at least that wide, and a zone the nine cells around its centre.
+* The wider of leg and circle fixes the level, so long legs (GPS jumps) and large zones cost
+  no more cells than short ones.
+* Cells get wider in longitude towards the poles; close to them a cell spans all longitudes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geo import CELLS_PER_DEGREE, EARTH_RADIUS_KM, flat_km, grid_cell, path_touches_circle
+from ..functions.geo import EARTH_RADIUS_KM, flat_km, leg_hits_circle_spec, path_touches_circle
 from .pricing import fare, with_legs
 
-# Zones embedded per constant array; more zones are handled in several passes.
-FENCE_CHUNK = 256
-# Upper bound on the zone table read into the plan as constants.
-MAX_FENCES = 100_000
-
-
-def _fence_rows(fences: DataFrame):
-    n = fences.count()
-    if n > MAX_FENCES:
-        raise ValueError(f"zone table has {n} rows, more than {MAX_FENCES} that are embedded as constants")
-    return fences.select("fence_id", "name", "center_lat", "center_lon", "radius_km").orderBy("fence_id").collect()
-
-
-def _fence_array(rows):
-    return F.array(
-        *[
-            F.struct(
-                F.lit(int(r.fence_id)).cast("bigint").alias("fence_id"),
-                F.lit(float(r.center_lat)).alias("lat"),
-                F.lit(float(r.center_lon)).alias("lon"),
-                F.lit(float(r.radius_km)).alias("r"),
-            )
-            for r in rows
-        ]
-    )
+# Height in degrees of the cells of level 0, and how much larger those of each next level are.
+FINEST_CELL = 0.02
+CELL_GROWTH = 4
+# On the last level, one cell holds everything.
+LAST_LEVEL = 7
+# Nearer to a pole than this latitude, cells span all longitudes.
+POLAR_LATITUDE = 89.0
+
+
+def _level(km: Column) -> Column:
+    """The lowest level whose cells are at least ``km`` high (with a small margin)."""
+    cells = F.degrees(km * F.lit(1.001) / F.lit(EARTH_RADIUS_KM)) / F.lit(FINEST_CELL)
+    needed = F.ceil(F.log(cells) / F.log(F.lit(float(CELL_GROWTH))))
+    return F.least(F.greatest(needed, F.lit(0)), F.lit(LAST_LEVEL)).cast("int")
+
+
+def _height(level: Column) -> Column:
+    return F.lit(FINEST_CELL) * F.pow(F.lit(float(CELL_GROWTH)), level)
+
+
+def _cell(level: Column, band: Column, lon: Column, step: int = 0) -> Column:
+    """Key of the cell ``step`` cells east of the one that holds ``lon`` in a latitude band.
+
+    A cell is wide enough for every pair of latitudes in its band and the two beside it.
+    Keys are hashes: two cells that share one only give more pairs to test.
+    """
+    height = _height(level)
+    farthest = F.greatest(F.abs((band - 1) * height), F.abs((band + 2) * height))
+    column = F.when(farthest < F.lit(POLAR_LATITUDE), F.floor(lon * F.cos(F.radians(farthest)) / height) + F.lit(step))
+    last = level == F.lit(LAST_LEVEL)
+    return F.xxhash64(level, F.when(~last, band), F.when(~last, column))
+
+
+def _point_cell(level: Column, lat: Column, lon: Column) -> Column:
+    return _cell(level, F.floor(lat / _height(level)), lon)
+
 
+def _zone_cells(level: Column) -> Column:
+    """The distinct cells of a level that hold a zone's centre or lie beside it."""
+    band = F.floor(F.col("center_lat") / _height(level))
+    around = [_cell(level, band + F.lit(up), F.col("center_lon"), east) for up in (-1, 0, 1) for east in (-1, 0, 1)]
+    return F.array_distinct(F.array(*around))
 
-def passing_fences(trips: DataFrame, rows) -> DataFrame:
-    """One row per (trip, zone passed): trip columns plus ``fence_id``; ``trips`` needs ``path``."""
+
+def _zones(fences: DataFrame) -> tuple[DataFrame, Column]:
+    """Zones with their ``level``, and the levels that occur (eight at most) as an array constant."""
+    zones = fences.select("fence_id", "center_lat", "center_lon", "radius_km", _level(F.col("radius_km") * 2).alias("level"))
+    levels = sorted(row.level for row in zones.select("level").distinct().collect())
+    return zones, F.array(*[F.lit(level) for level in levels]).cast("array<int>")
+
+
+def trips_near_fences(trips: DataFrame, fences: DataFrame) -> DataFrame:
+    """Each trip with each zone that it may pass, once: the trip's columns, ``legs``, ``path_km`` and the zone's.
+
+    ``trips`` needs ``path``. A path of one point counts as a leg without length.
+    """
+    zones, zone_levels = _zones(fences)
     legged = with_legs(trips)
-    parts = []
-    for i in range(0, len(rows), FENCE_CHUNK):
-        zones = _fence_array(rows[i : i + FENCE_CHUNK])
-        hit = F.filter(zones, lambda z: path_touches_circle("path", "legs", z["lat"], z["lon"], z["r"]))
-        parts.append(legged.select("*", F.explode(F.transform(hit, lambda z: z["fence_id"])).alias("fence_id")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.drop("legs")
+    point = F.struct(
+        F.col("path")[0]["lat"].alias("start_lat"), F.col("path")[0]["lon"].alias("start_lon"),
+        F.col("path")[0]["lat"].alias("end_lat"), F.col("path")[0]["lon"].alias("end_lon"), F.lit(0.0).alias("km"),
+    )
+
+    def leg_cells(leg):
+        own = _level(leg["km"])
+        levels = F.concat(F.array(own), F.filter(zone_levels, lambda level: level > own))
+        return F.flatten(F.transform(levels, lambda level: F.array(
+            _point_cell(level, leg["start_lat"], leg["start_lon"]), _point_cell(level, leg["end_lat"], leg["end_lon"]))))
+
+    legs = F.when(F.size("path") == 1, F.array(point)).otherwise(F.col("legs"))
+    located = legged.withColumn("_trip_cells", F.array_distinct(F.flatten(F.transform(legs, leg_cells))))
+    located = located.select("*", F.explode("_trip_cells").alias("_cell"))
+    higher = F.sequence(F.col("level"), F.lit(LAST_LEVEL))
+    reached = zones.withColumn("_zone_cells", F.array_distinct(F.flatten(F.transform(higher, _zone_cells))))
+    reached = reached.select("*", F.explode("_zone_cells").alias("_cell"))
+    # A pair that shares several cells is kept in the smallest of them only.
+    first = F.array_min(F.array_intersect("_trip_cells", "_zone_cells"))
+    return located.join(reached, "_cell").where(F.col("_cell") == first).drop("_cell", "_trip_cells", "_zone_cells", "level")
 
 
 def fence_revenue(trips: DataFrame, fences: DataFrame) -> DataFrame:
@@ -65,16 +105,12 @@ def fence_revenue(trips: DataFrame, fences: DataFrame) -> DataFrame:
 
     ``trips`` has ``path`` and ``copies`` (stored trajectories count one copy each).
     """
-    rows = _fence_rows(fences)
-    zone_names = fences.select("fence_id", "name")
-    if not rows:
-        return zone_names.select("fence_id", "name", F.lit(0).cast("bigint").alias("trips"), F.lit(0.0).alias("revenue"))
-    hits = passing_fences(trips, rows)
-    per_zone = hits.groupBy("fence_id").agg(
+    passing = trips_near_fences(trips, fences).where(path_touches_circle("path", "legs", "center_lat", "center_lon", "radius_km"))
+    per_zone = passing.groupBy("fence_id").agg(
         F.sum("copies").cast("bigint").alias("_trips"),
         F.sum(fare(F.col("path_km")) * F.col("copies")).alias("_revenue"),
     )
-    return zone_names.join(per_zone, "fence_id", "left").select(
+    return fences.select("fence_id", "name").join(per_zone, "fence_id", "left").select(
         "fence_id",
         "name",
         F.coalesce(F.col("_trips"), F.lit(0)).cast("bigint").alias("trips"),
@@ -82,38 +118,40 @@ def fence_revenue(trips: DataFrame, fences: DataFrame) -> DataFrame:
     )
 
 
-def fence_cells(fences: DataFrame) -> DataFrame:
-    """Every 0.01-degree cell a zone's circle can reach: ``fence_id, lat_cell, lon_cell`` plus the zone.
+def fence_crossings(trips: DataFrame, fences: DataFrame) -> DataFrame:
+    """Per zone and trip date: rides with a leg that enters the zone and rides with a leg that leaves it.
 
-    Latitude reach is exactly ``r / R`` radians; longitude reach uses the smallest
-    cosine over the reachable latitudes, plus one cell of margin on each side.
+    An entering leg touches the circle and starts outside, a leaving one ends outside. A ride
+    counts once in each column, whatever its copies; days without either are absent.
     """
-    lat_reach = F.degrees(F.col("radius_km") / F.lit(EARTH_RADIUS_KM))
-    far_lat = F.least(F.abs(F.col("center_lat")) + lat_reach + F.lit(1.0 / CELLS_PER_DEGREE), F.lit(89.9))
-    lon_reach = lat_reach / F.cos(F.radians(far_lat))
-    lo_lat = grid_cell(F.col("center_lat") - lat_reach) - 1
-    hi_lat = grid_cell(F.col("center_lat") + lat_reach) + 1
-    lo_lon = grid_cell(F.col("center_lon") - lon_reach) - 1
-    hi_lon = grid_cell(F.col("center_lon") + lon_reach) + 1
-    return fences.select(
-        "fence_id",
-        "center_lat",
-        "center_lon",
-        "radius_km",
-        F.explode(F.sequence(lo_lat, hi_lat)).alias("lat_cell"),
-        lo_lon.alias("_lo_lon"),
-        hi_lon.alias("_hi_lon"),
-    ).select(
-        "fence_id", "center_lat", "center_lon", "radius_km", "lat_cell",
-        F.explode(F.sequence("_lo_lon", "_hi_lon")).alias("lon_cell"),
+    center = (F.col("center_lat"), F.col("center_lon"))
+
+    def crosses(outside_end):
+        def test(leg):
+            start = flat_km(leg["start_lat"], leg["start_lon"], *center)
+            end = flat_km(leg["end_lat"], leg["end_lon"], *center)
+            outside = (end if outside_end else start) > F.col("radius_km")
+            return outside & leg_hits_circle_spec(leg["km"], start, end, F.col("radius_km"))
+
+        return F.exists("legs", test)
+
+    rides = trips_near_fences(trips, fences).select(
+        "fence_id", "trip_date", crosses(False).alias("_enters"), crosses(True).alias("_leaves")
+    )
+    counts = rides.where(F.col("_enters") | F.col("_leaves")).groupBy("fence_id", "trip_date").agg(
+        F.count_if("_enters").alias("entering"), F.count_if("_leaves").alias("leaving")
+    )
+    return counts.join(fences.select("fence_id", "name"), "fence_id").select(
+        "fence_id", "trip_date", "name", "entering", "leaving"
     )
 
 
 def fence_dwell_times(speeds: DataFrame, fences: DataFrame) -> DataFrame:
     """Per zone and start date: distinct taxis and seconds inside, vacant, occupied and other."""
-    cells = fence_cells(fences)
-    located = speeds.withColumn("lat_cell", grid_cell("start_lat")).withColumn("lon_cell", grid_cell("start_lon"))
-    joined = located.join(cells, ["lat_cell", "lon_cell"])
+    zones, zone_levels = _zones(fences)
+    start_cells = F.transform(zone_levels, lambda level: _point_cell(level, F.col("start_lat"), F.col("start_lon")))
+    reached = zones.select("*", F.explode(_zone_cells(F.col("level"))).alias("_cell"))
+    joined = speeds.select("*", F.explode(start_cells).alias("_cell")).join(reached, "_cell")
     inside = (flat_km("start_lat", "start_lon", "center_lat", "center_lon") <= F.col("radius_km")) & (
         flat_km("end_lat", "end_lon", "center_lat", "center_lon") <= F.col("radius_km")
     )

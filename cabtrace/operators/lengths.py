@@ -6,7 +6,7 @@ scan with a map-side partial aggregate and a small final shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import AIRPORT_LAT, AIRPORT_LON, AIRPORT_RADIUS_KM, flat_km, grid_cell
@@ -21,6 +21,8 @@ MIN_SPEED_KMPS = 0.0028
 MAX_SPEED_KMPS = 0.056
 
 SECONDS_PER_DAY = 86400
+# First and last day of the years 1 to 9999, counted from 1970-01-01.
+CALENDAR_DAYS = (-719162, 2932896)
 
 
 def endpoint_trip_metrics(parsed: DataFrame) -> DataFrame:
@@ -68,6 +70,18 @@ def length_histogram(plausible: DataFrame) -> DataFrame:
     return plausible.groupBy("distance_km").agg(F.count(F.lit(1)).alias("trip_count")).orderBy("distance_km")
 
 
+def monthly_length_histogram(plausible: DataFrame) -> DataFrame:
+    """``month, distance_km, trip_count`` and the bin's ``share`` of the month's trips.
+
+    ``month`` is the first day of the month in which a trip starts, null outside the years 1 to 9999.
+    """
+    day = epoch_day(F.col("start_epoch"))
+    start = F.when(day.between(*CALENDAR_DAYS), day).cast("int")
+    month = F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), start), "month")
+    bins = plausible.groupBy(month.alias("month"), "distance_km").agg(F.count(F.lit(1)).alias("trip_count"))
+    return bins.withColumn("share", F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("month")))
+
+
 def reject_summary(parsed: DataFrame) -> DataFrame:
     """Lines per outcome: the parse reason, the first failed rule, or 'kept'."""
     km = flat_km("start_lat", "start_lon", "end_lat", "end_lon")

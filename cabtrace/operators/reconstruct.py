@@ -59,17 +59,17 @@ def _trip_groups(rows: DataFrame, spec: bool, voids: dict) -> DataFrame:
     start_pt, end_pt = _point("start_lat", "start_lon"), _point("end_lat", "end_lon")
     points = F.when(opens & ride, F.array(start_pt, end_pt)).when(opens | ride, F.array(end_pt))
     closing = (kind == "dropoff") & ~opens
-    opening_date = F.when(ride, F.to_date("start_ts")).otherwise(F.to_date("end_ts"))
+    opening_time = F.when(ride, F.col("start_ts")).otherwise(F.col("end_ts"))
     void_aggs = [F.min(F.when(v, seq)).alias(f"_fv_{name}") for name, v in voids.items()]
     grouped = rows.groupBy("taxi_id", "trip_no").agg(
-        F.min_by(opening_date, seq).alias("trip_date"),
+        F.min_by(opening_time, seq).alias("trip_start"),
         F.array_sort(F.collect_list(F.when(points.isNotNull(), F.struct(seq.alias("seq"), points.alias("pts"))))).alias(
             "_parts"
         ),
         F.collect_list(F.when(closing, seq)).alias("_closings"),
         *void_aggs,
     )
-    derived = {}
+    derived = {"trip_date": F.to_date("trip_start")}
     for name in voids:
         first_void = F.col(f"_fv_{name}")
         if spec:
@@ -86,11 +86,13 @@ def trips_with_copies(
     mode: str = "compat",
     limit_kmps: float | None = None,
     bucket_unit: str = "hour",
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Reconstructed trips, one row per (taxi_id, trip_no) that is emitted at least once.
 
     ``valid`` holds validated segments (already strict for ``spec``). Columns:
-    ``taxi_id, trip_no, trip_date, path, copies``.
+    ``taxi_id, trip_no, trip_date, path, copies`` and those named in ``extra``, which may
+    be ``trip_start``, the time of the first path point.
     """
     if mode not in ("compat", "spec"):
         raise ValueError(f"unknown reconstruction mode {mode!r}")
@@ -100,7 +102,7 @@ def trips_with_copies(
     rows = _numbered_rows(valid, spec, limit_kmps, bucket_unit)
     grouped = _trip_groups(rows, spec, {"all": _voiding(spec, F.col("overspeed"))})
     return grouped.where(F.col("copies_all") > 0).select(
-        "taxi_id", "trip_no", "trip_date", "path", F.col("copies_all").alias("copies")
+        "taxi_id", "trip_no", "trip_date", "path", F.col("copies_all").alias("copies"), *extra
     )
 
 

@@ -21,6 +21,13 @@ def daily_revenue(priced: DataFrame) -> DataFrame:
     return priced.groupBy("trip_date").agg(F.sum(billed(priced)).alias("revenue")).orderBy("trip_date")
 
 
+def hourly_revenue(priced: DataFrame) -> DataFrame:
+    """``hour`` of day of ``trip_start``, with the trips and revenue of all dates; hours without trips are absent."""
+    return priced.groupBy(F.hour("trip_start").alias("hour")).agg(
+        F.sum("copies").cast("bigint").alias("trips"), F.sum(billed(priced)).alias("revenue")
+    )
+
+
 def total_revenue(priced: DataFrame) -> DataFrame:
     """Exactly one row ``revenue, trip_count`` (0.0 and 0 for no trips)."""
     return priced.agg(
@@ -29,6 +36,23 @@ def total_revenue(priced: DataFrame) -> DataFrame:
     )
 
 
+def repair_gain(raw: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Per date with priced trips on either side: trips and revenue of both (0 and 0.0 where absent)."""
+    both = raw.select("trip_date", "copies", "fare", F.lit("raw").alias("side")).unionByName(
+        repaired.select("trip_date", "copies", "fare", F.lit("repaired").alias("side"))
+    )
+    totals = []
+    for side in ("raw", "repaired"):
+        counted = F.when(F.col("side") == side, F.col("copies")).otherwise(F.lit(0))
+        totals += [
+            F.sum(counted).cast("bigint").alias(f"{side}_trips"),
+            F.sum(F.col("fare") * counted).alias(f"{side}_revenue"),
+        ]
+    return both.groupBy("trip_date").agg(*totals).select(
+        "trip_date", "raw_trips", "raw_revenue", "repaired_trips", "repaired_revenue"
+    )
+
+
 def taxi_daily_revenue(priced: DataFrame) -> DataFrame:
     """Per taxi and day: trips, billed revenue and billed km."""
     return priced.groupBy("taxi_id", "trip_date").agg(

@@ -7,10 +7,10 @@ bucket boundary through a per-bucket summary scanned in bucket order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.geo import flat_km
+from ..functions.geo import AIRPORT_LAT, AIRPORT_LON, AIRPORT_RADIUS_KM, flat_km
 from .sessions import TRACK_ORDER
 
 KEYS = ["taxi_id", "_bucket"]
@@ -50,6 +50,45 @@ def with_next_row(df: DataFrame, columns, bucket_unit: str = "hour") -> DataFram
     return out.drop("_bucket", "_rn", "_last", "_next_first", *[f"_lead_{c}" for c in cols])
 
 
+def with_running_count(df: DataFrame, flag: Column, name: str, bucket_unit: str = "hour") -> DataFrame:
+    """Add ``name``: how many of the taxi's rows up to and including this one have ``flag``."""
+    running = _local().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staged = _bucketed(df, bucket_unit).withColumn("_flag", flag.cast("long"))
+    staged = staged.withColumn("_flags_local", F.sum("_flag").over(running))
+    before = _by_bucket().rowsBetween(Window.unboundedPreceding, -1)
+    carry = staged.groupBy(*KEYS).agg(F.sum("_flag").alias("_flags")).select(
+        *KEYS, F.coalesce(F.sum("_flags").over(before), F.lit(0)).alias("_flags_before")
+    )
+    return staged.join(carry, KEYS).select(
+        *df.columns, (F.col("_flags_before") + F.col("_flags_local")).cast("bigint").alias(name)
+    )
+
+
+def vacant_runs(speeds: DataFrame) -> DataFrame:
+    """Empty drives from a drop-off to the taxi's next pickup, with only vacant segments between them.
+
+    ``vacant_km`` leaves out segments that are too fast. Time gaps do not end a run.
+    """
+    s, e = F.col("start_status"), F.col("end_status")
+    turn = ~((s == "E") & (e == "E"))
+    rows = with_running_count(speeds.withColumn("_turn", turn), F.col("_turn"), "_run")
+    # A row other than a vacant one begins its own run and ends the one before.
+    runs = F.when(F.col("_turn"), F.array(F.col("_run"), F.col("_run") - 1)).otherwise(F.array("_run"))
+    placed = rows.select("*", F.posexplode(runs).alias("_ends", "_of"))
+    begins, between = F.col("_turn") & (F.col("_ends") == 0), ~F.col("_turn")
+    near = flat_km("start_lat", "start_lon", F.lit(AIRPORT_LAT), F.lit(AIRPORT_LON)) <= F.lit(AIRPORT_RADIUS_KM)
+    dropoff = F.struct("line_id", F.col("end_ts").alias("dropoff_ts"), near.alias("from_airport"))
+    found = placed.groupBy("taxi_id", "_of").agg(
+        F.max(F.when(begins & (s == "M") & (e == "E"), dropoff)).alias("_dropoff"),
+        F.max(F.when((F.col("_ends") == 1) & (s == "E") & (e == "M"), F.col("start_ts"))).alias("pickup_ts"),
+        F.count_if(between).alias("segments"),
+        F.sum(F.when(between & ~F.col("overspeed"), F.col("km")).otherwise(F.lit(0.0))).alias("vacant_km"),
+    )
+    return found.where(F.col("_dropoff").isNotNull() & F.col("pickup_ts").isNotNull()).select(
+        "_dropoff.line_id", "taxi_id", "_dropoff.dropoff_ts", "pickup_ts", "segments", "vacant_km", "_dropoff.from_airport"
+    )
+
+
 def shifts(df: DataFrame, break_s: int = 4 * 3600, bucket_unit: str = "hour") -> DataFrame:
     """Split each track into shifts at breaks longer than ``break_s``.
 

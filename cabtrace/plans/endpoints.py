@@ -39,6 +39,11 @@ def hourly_endpoint_trip_counts(spark: SparkSession, root: str) -> DataFrame:
     return lengths.hourly_counts(inputs.plausible(spark, root))
 
 
+def trip_length_report_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The 0.1 km length histogram of each calendar month, for comparing months."""
+    return lengths.monthly_length_histogram(inputs.plausible(spark, root))
+
+
 def endpoint_od_matrix(spark: SparkSession, root: str) -> DataFrame:
     return lengths.od_matrix(inputs.plausible(spark, root))
 

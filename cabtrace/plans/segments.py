@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from ..functions.geo import AIRPORT_LAT, AIRPORT_LON, AIRPORT_RADIUS_KM, leg_hits
 from ..operators import activity, quality, speeds
 from ..operators.fences import fence_dwell_times as dwell
+from ..operators.repair import repair_spikes
 from ..operators.sessions import trip_sessions as sessions
-from ..operators.tracks import shifts
+from ..operators.tracks import shifts, vacant_runs
 from ..sources.segments import drop_vacant
 from ..tables import read_table
 from . import inputs
@@ -94,6 +95,16 @@ def taxi_shifts(spark: SparkSession, root: str) -> DataFrame:
     return shifts(inputs.deduplicated(spark, root))
 
 
+def vacant_runs_between_rides(spark: SparkSession, root: str) -> DataFrame:
+    """How far taxis drive empty between a drop-off and the next pickup."""
+    return vacant_runs(inputs.deduplicated_speeds(spark, root))
+
+
+def repair_gps_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Clean segments in which a single bad fix no longer breaks the track."""
+    return repair_spikes(inputs.deduplicated(spark, root))
+
+
 def taxi_activity_span(spark: SparkSession, root: str) -> DataFrame:
     return activity.taxi_activity_span(inputs.valid(spark, root), read_table(spark, root, "taxis"))
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import pricing, revenue
+from ..operators.fences import fence_crossings
 from ..operators.fences import fence_revenue as zone_revenue
-from ..operators.reconstruct import expand_copies, trips_with_copies_by_limit
+from ..operators.reconstruct import expand_copies, trips_with_copies, trips_with_copies_by_limit
+from ..operators.repair import repair_spikes
 from ..sources.segments import drop_vacant
 from ..tables import read_table
 from . import inputs
@@ -92,6 +94,28 @@ def fence_revenue(spark: SparkSession, root: str) -> DataFrame:
     return zone_revenue(inputs.compat_trips(spark, root), read_table(spark, root, "fences"))
 
 
+def zone_entry_exit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rides entering and leaving each named zone per day."""
+    return fence_crossings(inputs.compat_trips(spark, root), read_table(spark, root, "fences"))
+
+
+def airport_revenue_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Airport revenue by the hour of day in which the ride began, to price the licence by shift."""
+    trips = trips_with_copies(inputs.valid(spark, root), "compat", extra=("trip_start",))
+    return revenue.hourly_revenue(pricing.priced_with_flags(trips).where("passes_compat"))
+
+
+def airport_revenue_after_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Daily airport revenue before and after mending single faulty GPS fixes, which void whole rides."""
+    repaired = repair_spikes(inputs.deduplicated(spark, root)).where(
+        F.col("start_status").isin("E", "M") & F.col("end_status").isin("E", "M")
+    )
+    return revenue.repair_gain(
+        pricing.airport_trips_spec(inputs.spec_trips(spark, root)),
+        pricing.airport_trips_spec(trips_with_copies(repaired, "spec")),
+    )
+
+
 def mode_trip_counts_by_taxi(spark: SparkSession, root: str) -> DataFrame:
     """Per taxi: trips and airport trips under both reconstructions (0 where absent)."""
     compat = pricing.priced_with_flags(inputs.compat_trips(spark, root)).groupBy("taxi_id").agg(
