@@ -9,11 +9,14 @@ The revenue upsert recomputes only the changed dates from the trips table.
 
 from __future__ import annotations
 
+from math import isclose
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import pricing, revenue
 from ..operators.reconstruct import expand_copies, trips_with_copies
+from ..session import fresh_folder
 from ..sources import versioned
 from ..sources.segments import drop_vacant, valid_segments
 from .commands import TRIP_COLUMNS, JobResult
@@ -26,6 +29,13 @@ def _dates(df: DataFrame) -> list[str]:
     return sorted(str(r[0]) for r in df.select("trip_date").distinct().collect())
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new folder in the shared folder, and read from there."""
+    folder = fresh_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def replace_taxi_trips(
     spark: SparkSession,
     table_folder: str,
@@ -38,7 +48,9 @@ def replace_taxi_trips(
     Only date partitions holding an old or new trip of those taxis are rewritten; in
     them, other taxis' rows are carried over unchanged.
     """
-    taxis = affected.select("taxi_id").distinct()
+    # Both are read several times below; written once, they are not computed again each time.
+    taxis = _written(affected.select("taxi_id").distinct(), "affected-taxis")
+    new_trips = _written(new_trips.select(*TRIP_COLUMNS), "new-trips")
     old = versioned.read_table(spark, table_folder)
     old_affected = old.join(taxis, "taxi_id", "left_semi")
     changed = sorted(set(_dates(old_affected)) | set(_dates(new_trips)))
@@ -47,7 +59,7 @@ def replace_taxi_trips(
         manifest = versioned.publish_metadata(spark, table_folder, metadata)
         return JobResult(versioned.read_table(spark, table_folder), {"changed_dates": [], "version": manifest["version"]})
     kept = versioned.read_partitions(spark, table_folder, changed).join(taxis, "taxi_id", "left_anti")
-    content = kept.select(*TRIP_COLUMNS).unionByName(new_trips.select(*TRIP_COLUMNS))
+    content = kept.select(*TRIP_COLUMNS).unionByName(new_trips)
     manifest = versioned.write_partitions(
         spark, content, table_folder, "trip_date", replace="touched", touched=changed, metadata=metadata
     )
@@ -100,7 +112,8 @@ def upsert_daily_revenue(spark: SparkSession, trips_folder: str, revenue_folder:
     stored = versioned.read_partitions(spark, revenue_folder, dates).collect()
     new = {str(r.trip_date): r.revenue for r in fresh}
     old = {str(r.trip_date): r.revenue for r in stored}
-    rewritten = sorted(d for d in new if old.get(d) != new[d])
+    # Sums of the same fares may differ in the last digits from run to run.
+    rewritten = sorted(d for d in new if d not in old or not isclose(old[d], new[d], rel_tol=1e-9))
     removed = sorted(d for d in old if d not in new)
     if rewritten or removed:
         rows = airport_revenue_of(versioned.read_partitions(spark, trips_folder, rewritten)) if rewritten else None
