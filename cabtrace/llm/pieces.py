@@ -26,6 +26,9 @@ INNER_SPACE = "\U0010ffff"
 OUT_OF_REACH = -1e8
 # Text segmented at a time; its pieces take about thirty times as much memory.
 SLICE_BYTES = 2 << 20
+# Words up to this length are segmented side by side, this many characters at a time.
+SHORT_WORD = 64
+JOINED_CHARACTERS = 200_000
 EDITS = "array<struct<score:double,edits:array<struct<at:int,n:int,ids:array<int>>>>>"
 
 
@@ -64,6 +67,15 @@ class PieceModel:
         self.n_best = lru_cache(20_000)(self.n_best)
         self.table = WordTable(self.segment, 400_000)
         self.flat = np.zeros(0, np.int32)
+        # Beginnings of pieces as a tree: a node and the next character lead to the next node.
+        self.longest = max(map(len, self.known))
+        nodes = sorted(self.known, key=len)
+        number = {text: i for i, text in enumerate(nodes, 1)}
+        steps = np.array([(number.get(text[:-1], 0) << 21) | ord(text[-1]) for text in nodes], np.int64)
+        order = np.argsort(steps)
+        self.steps, self.targets = steps[order], order + 1
+        self.node_id = np.array([-1, *(self.piece.get(text, -1) for text in nodes)], np.int32)
+        self.node_score = np.array([-inf, *(self.known[text] if text in self.piece else -inf for text in nodes)])
 
     def edges(self, word: str, start: int) -> list[tuple[int, float]]:
         """Pieces of ``word`` from ``start`` on, as end and score."""
@@ -139,16 +151,81 @@ class PieceModel:
                 order += 1
         return found
 
+    def best_of_many(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What ``best`` returns, for many words at once: all ids in a row, their number, the score and the gap of each word."""
+        sizes = np.array([len(w) for w in words])
+        text = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        ends = np.cumsum(sizes)
+        left = np.repeat(ends, sizes) - np.arange(len(text))
+        # Row k: the piece of longest - k characters that ends at each character.
+        ids = np.full((self.longest, len(text)), -1, np.int32)
+        scores = np.full(ids.shape, -inf)
+        at, node = np.arange(len(text)), np.zeros(len(text), np.int64)
+        for size in range(1, self.longest + 1):
+            step = (node << 21) | text[at + size - 1]
+            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            found = self.steps[place] == step
+            at, node = at[found], self.targets[place[found]]
+            ids[-size, at + size - 1], scores[-size, at + size - 1] = self.node_id[node], self.node_score[node]
+            more = left[at] > size
+            at, node = at[more], node[more]
+        scores[-1, ids[-1] < 0] = self.unknown
+
+        # Scores up to each character; each word has one more place, for its beginning.
+        shift = np.arange(len(words))
+        best, second = np.full(len(text) + len(words), -inf), np.full(len(text) + len(words), -inf)
+        last = np.zeros(len(text), np.int64)
+        begin = ends - sizes
+        best[begin + shift] = 0.0
+        for position in range(1, int(sizes.max()) + 1):
+            now = np.flatnonzero(sizes >= position)
+            reach = min(position, self.longest)
+            end, to = begin[now] + position - 1, begin[now] + shift[now] + position
+            back = np.arange(reach, 0, -1)[:, None]
+            own = scores[-reach:, end]
+            ways = best[to - back] + own
+            first, column = ways.argmax(axis=0), np.arange(len(now))
+            best[to], last[end] = ways[first, column], reach - first
+            other = second[to - last[end]] + own[first, column]
+            ways[first, column] = -inf
+            second[to] = np.maximum(ways.max(axis=0), other)
+
+        chosen, end, start = np.zeros(len(text), bool), ends - 1, begin
+        while len(end):
+            chosen[end] = True
+            end = end - last[end]
+            end, start = end[end >= start], start[end >= start]
+        path = np.flatnonzero(chosen)
+        found = ids[-last[path], path]
+        spelled = [self.ids(chr(c)) for c in text[path[found < 0]].tolist()]
+        counts = np.ones(len(path), np.int64)
+        counts[found < 0] = [len(x) for x in spelled]
+        out = np.repeat(found, counts)
+        out[out < 0] = [i for x in spelled for i in x]
+        numbers = np.zeros(len(text), np.int64)
+        numbers[path] = counts
+        totals = ends + shift
+        return out, np.add.reduceat(numbers, begin), best[totals], best[totals] - second[totals]
+
     def segment(self, words: list[bytes]) -> np.ndarray:
         """Start and number of the ids of each new word in ``flat``, its score, and its distance to the next best."""
         if not self.table.index:
             self.flat = np.zeros(0, np.int32)
-        out, new, start = np.empty((len(words), 4)), array("i"), len(self.flat)
-        for i, word in enumerate(words):
-            ids, score, gap = self.best(marked(word))
-            out[i] = start + len(new), len(ids), score, gap
-            new.extend(ids)
-        self.flat = np.concatenate([self.flat, np.frombuffer(new, np.int32)]) if new else self.flat
+        out, parts, start = np.zeros((len(words), 4)), [self.flat], len(self.flat)
+        texts = [marked(w) for w in words]
+        short = np.array([i for i, t in enumerate(texts) if len(t) <= SHORT_WORD], np.int64)
+        group = np.cumsum([len(texts[i]) for i in short.tolist()]) // JOINED_CHARACTERS
+        for some in np.split(short, np.flatnonzero(np.diff(group)) + 1) if len(short) else []:
+            ids, numbers, score, gap = self.best_of_many([texts[i] for i in some.tolist()])
+            out[some] = np.stack([start + np.cumsum(numbers) - numbers, numbers, score, gap], axis=1)
+            parts.append(ids)
+            start += len(ids)
+        rest = array("i")
+        for i in [i for i, t in enumerate(texts) if len(t) > SHORT_WORD]:
+            ids, score, gap = self.best(texts[i])
+            out[i] = start + len(rest), len(ids), score, gap
+            rest.extend(ids)
+        self.flat = np.concatenate([*parts, np.array(rest, np.int32)])
         return out
 
 

@@ -42,6 +42,16 @@ def test_n_best_matches_enumeration(path):
         assert score == pytest.approx(ways[0]) and gap == pytest.approx(ways[0] - ways[1] if len(ways) > 1 else float("inf"))
 
 
+def test_words_side_by_side_match_single_words(path):
+    with open(path, "rb") as file:
+        model = pieces.PieceModel(file.read())
+    rng = random.Random(5)
+    words = ["".join(rng.choice("theanrzo.,é\n🙂▁日") for _ in range(rng.choice([0, 1, 3, 9, 20, 63, 64, 200]))) for _ in range(400)]
+    words = list(dict.fromkeys(w.encode() for w in words))
+    for word, (start, number, score, gap) in zip(words, model.segment(words).tolist()):
+        assert (model.flat[int(start) : int(start + number)].tolist(), score, gap) == model.best(pieces.marked(word))
+
+
 def test_whole_texts(documents, path):
     rows = pieces.decode(pieces.encode_n_best(documents(list(enumerate(TEXTS))), path, n=4), path).collect()
     assert {r.doc_id: r.text for r in rows} == {i: t or "" for i, t in enumerate(TEXTS)}
