@@ -209,9 +209,8 @@ class PieceModel:
 
     def segment(self, words: list[bytes]) -> np.ndarray:
         """Start and number of the ids of each new word in ``flat``, its score, and its distance to the next best."""
-        if not self.table.index:
-            self.flat = np.zeros(0, np.int32)
-        out, parts, start = np.zeros((len(words), 4)), [self.flat], len(self.flat)
+        start = self.table.end()
+        out, parts = np.zeros((len(words), 4)), [self.flat[:start]]
         texts = [marked(w) for w in words]
         short = np.array([i for i, t in enumerate(texts) if len(t) <= SHORT_WORD], np.int64)
         group = np.cumsum([len(texts[i]) for i in short.tolist()]) // JOINED_CHARACTERS

@@ -46,11 +46,12 @@ def segment_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class WordTable:
-    """Values of distinct words, computed once and kept while the table stays under ``limit`` words.
+    """Values of distinct words, computed once and kept for up to ``limit`` words.
 
     ``compute`` takes a list of distinct words and returns one row of values for each.
-    The table only saves repeated work: when it is full it starts anew, and results do
-    not depend on what it holds.
+    The table only saves repeated work, and results do not depend on what it holds. A full
+    table keeps its words, as the first ones met are mostly the frequent ones, and starts
+    anew when it lacks over a quarter of the words asked for.
     """
 
     def __init__(self, compute: Callable[[list[bytes]], np.ndarray], limit: int = 250_000):
@@ -61,17 +62,26 @@ class WordTable:
     def clear(self) -> None:
         self.index, self.values = {}, None
 
+    def end(self) -> int:
+        """Where the last run ends, for values that begin with the start and the length of a run."""
+        return int((self.values[:, 0] + self.values[:, 1]).max()) if self.index else 0
+
     def __call__(self, words: list[bytes]) -> np.ndarray:
         """One row of values for each word, in order."""
         rows = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(rows < 0)
         if len(missing) or self.values is None:
             new = list(dict.fromkeys(map(words.__getitem__, missing.tolist())))
-            if self.index and len(self.index) + len(new) > self.limit:
+            full = bool(self.index) and len(self.index) + len(new) > self.limit
+            if full and 4 * len(missing) > len(words):
                 self.clear()
                 return self(words)
             values = self.compute(new)
             first = len(self.index)
+            if full:
+                place = dict(zip(new, range(first, first + len(new))))
+                rows[missing] = [place[words[i]] for i in missing.tolist()]
+                return np.concatenate([self.values, values])[rows]
             self.index.update(zip(new, range(first, first + len(new))))
             self.values = values if self.values is None else np.concatenate([self.values, values])
             rows[missing] = np.fromiter(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -17,6 +18,8 @@ BLOCK_TEXT_BYTES = 4 << 20
 # A character that vocabularies of this kind encode as one token, apart from its neighbours.
 SEPARATOR = "½"
 JOINED_WORDS = 200
+# A full stop or comma after a word is encoded apart from it, so that the word is known with and without.
+STOP = re.compile(rb"[.,](?<=[A-Za-z].)(?=\s)")
 # shard, block: position in the key order; payload: ids as little-endian unsigned integers of
 # ``width`` bytes; keys and ends: each document's key and the end of its ids, in order.
 BLOCK_SCHEMA = (
@@ -86,11 +89,11 @@ class Encoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         separator = self.ids([SEPARATOR])[0]
-        probe = ["ab", "cd!", f"ab {SEPARATOR} \n cd!"]
-        a, b, both = self.ids(probe)
-        self.whole_only = len(separator) != 1 or [*a, *separator, *b] != [*both]
+        a, stop, b, both = self.ids(["ab", ".", "cd!", f"ab. {SEPARATOR} \n cd!"])
+        self.whole_only = len(separator) != 1 or [*a, *stop, *separator, *b] != [*both]
         self.separator = separator[0] if len(separator) else -1
         self.table = WordTable(self.chunks, 600_000)
         self.flat: list[np.ndarray] = []
@@ -101,8 +104,8 @@ class Encoder:
 
     def chunks(self, words: list[bytes]) -> np.ndarray:
         """Encode new chunks; returns where their ids start in ``flat``, and how many there are."""
-        if not self.table.index:
-            self.flat, self.size = [], 0
+        self.size = self.table.end()
+        self.flat = [self.flat[0][: self.size]] if self.flat else []
         texts = [w.decode() for w in words]
         plain = [i for i, t in enumerate(texts) if SEPARATOR not in t]
         joined = [plain[i : i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)]
@@ -124,12 +127,15 @@ class Encoder:
         self.flat.append(ids)
         self.size += len(ids)
 
+    def __reduce__(self):
+        return Encoder, (self.definition,)
+
     def __call__(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, each text followed by ``end_id``, and the end of each text."""
         if self.whole_only:
             ids = [np.append(x, np.uint32(end_id)) for x in self.ids([t.decode() for t in texts])]
             return np.concatenate(ids), np.cumsum([len(x) for x in ids])
-        words = [t.split() for t in texts]
+        words = [STOP.sub(rb" \g<0>", t).split() for t in texts]
         counts = np.array([len(w) for w in words])
         starts, lengths = self.table([w for ws in words for w in ws]).T
         bounds = np.r_[0, np.cumsum(lengths)]
@@ -148,12 +154,13 @@ def write_store(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int)
     as ``end_id`` alone. The index finds the first copy of a repeated key in each block.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        # Workers keep a broadcast object between tasks, and with it the words that it has met.
+        shared = docs.sparkSession.sparkContext.broadcast(Encoder(file.read()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, shard = Encoder(definition.value), TaskContext.get().partitionId()
+        encoder, shard = shared.value, TaskContext.get().partitionId()
         width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4
         for number, (batch, texts) in enumerate(text_slices(batches, BLOCK_TEXT_BYTES)):
             keys = batch.column("doc_id").to_numpy()
