@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,11 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabtrace.llm.ragged import WordTable, gather, text_slices
+from cabtrace.llm.token_counts import byte_letters
 
 BLOCK_TEXT_BYTES = 4 << 20
 # A character that vocabularies of this kind encode as one token, apart from its neighbours.
 SEPARATOR = "½"
 JOINED_WORDS = 200
+# Western letters only. Such a word is one pre-token, which normalising merely turns into lower case.
+LETTERS = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+LETTERS_PROBE = "ABCdefthe\u00c0\u00c9\u00df\u00fftion"
 # A full stop or comma after a word is encoded apart from it, so that the word is known with and without.
 STOP = re.compile(rb"[.,](?<=[A-Za-z].)(?=\s)")
 # shard, block: position in the key order; payload: ids as little-endian unsigned integers of
@@ -94,6 +99,9 @@ class Encoder:
         separator = self.ids([SEPARATOR])[0]
         a, stop, b, both = self.ids(["ab", ".", "cd!", f"ab. {SEPARATOR} \n cd!"])
         self.whole_only = len(separator) != 1 or [*a, *stop, *separator, *b] != [*both]
+        self.letters = {b: c for c, b in byte_letters().items()}
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.merges_letters = self.merge(LETTERS_PROBE) == [*self.ids([LETTERS_PROBE])[0]] and not any(map(str.isalpha, added))
         self.separator = separator[0] if len(separator) else -1
         self.table = WordTable(self.chunks, 600_000)
         self.flat: list[np.ndarray] = []
@@ -102,14 +110,24 @@ class Encoder:
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def merge(self, word: str) -> list[int]:
+        """Ids of a word of western letters, from the library's merging step alone."""
+        return [t.id for t in self.tokenizer.model.tokenize(word.lower().encode().decode("latin-1").translate(self.letters))]
+
     def chunks(self, words: list[bytes]) -> np.ndarray:
         """Encode new chunks; returns where their ids start in ``flat``, and how many there are."""
         self.size = self.table.end()
         self.flat = [self.flat[0][: self.size]] if self.flat else []
         texts = [w.decode() for w in words]
-        plain = [i for i, t in enumerate(texts) if SEPARATOR not in t]
+        out, merged = np.zeros((len(words), 2), np.int64), array("I")
+        letters = [self.merges_letters and LETTERS.fullmatch(w) is not None for w in words]
+        for i in np.flatnonzero(letters).tolist():
+            ids = self.merge(texts[i])
+            out[i] = self.size + len(merged), len(ids)
+            merged.extend(ids)
+        self._add(np.array(merged, np.uint32))
+        plain = [i for i, t in enumerate(texts) if not letters[i] and SEPARATOR not in t]
         joined = [plain[i : i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)]
-        out = np.zeros((len(words), 2), np.int64)
         # One group at a time: the library's results take far more memory than the ids.
         for group in joined:
             (ids,) = self.ids([f" {SEPARATOR} ".join(texts[i] for i in group)])

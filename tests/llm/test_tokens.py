@@ -42,6 +42,17 @@ def test_counts_match_library(documents, vocabulary):
     assert count_tokens(documents([]), path).collect() == []
 
 
+def test_western_words_match_library(vocabulary):
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_store.Encoder(file.read())
+    assert encoder.merges_letters and not encoder.whole_only
+    letters = [chr(c) for c in [*range(65, 91), *range(97, 123), *range(0xC0, 0x100)] if chr(c).isalpha()]
+    rng = random.Random(6)
+    words = [*letters, *("".join(rng.choices(letters, k=rng.randint(2, 12))) for _ in range(3000))]
+    assert all(token_store.LETTERS.fullmatch(w.encode()) for w in words)
+    assert all(encoder.merge(w) == ids.tolist() for w, ids in zip(words, encoder.ids(words)))
+
+
 def test_store_round_trip(spark, documents, vocabulary, scratch):
     path, folder = vocabulary("word_bpe_49k.json"), scratch + "/store"
     library = Tokenizer.from_file(path)
