@@ -1,7 +1,11 @@
-"""N-best SentencePiece segmentation: forward Viterbi scores guide a backward A* search over the piece lattice."""
+"""SentencePiece encoding in the tokenizer's own merge order, and the n best segmentations by score.
+
+Forward Viterbi scores guide a backward A* search over the piece lattice for the latter.
+"""
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,6 +33,8 @@ SLICE_BYTES = 2 << 20
 # Words up to this length are segmented side by side, this many characters at a time.
 SHORT_WORD = 64
 JOINED_CHARACTERS = 200_000
+# Words with all spaces before them, as these can form pieces of their own.
+SPACED_WORD = re.compile(rb" +[^ ]*")
 EDITS = "array<struct<score:double,edits:array<struct<at:int,n:int,ids:array<int>>>>>"
 
 
@@ -37,13 +43,20 @@ def marked(word: bytes) -> str:
     return SPACE + word.decode().replace(SPACE, INNER_SPACE)
 
 
+def spaced_words(text: bytes) -> list[bytes]:
+    """The parts of a text that no piece reaches over: words with the spaces before them, but for one that each part has."""
+    if text and b"  " not in text and text[0] != 32 and text[-1] != 32:
+        return text.split(b" ")
+    return [w[1:] for w in SPACED_WORD.findall(b" " + text)] if text else []
+
+
 class PieceModel:
     """Pieces and scores of a SentencePiece model, read from the bytes of its file."""
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        library = SentencePieceProcessor(model_proto=model)
+        self.library = library = SentencePieceProcessor(model_proto=model)
         self.piece: dict[str, int] = {}
         self.bytes: list[int] = [0] * 256
         self.raw: list[bytes] = []
@@ -67,6 +80,8 @@ class PieceModel:
         self.n_best = lru_cache(20_000)(self.n_best)
         self.table = WordTable(self.segment, 400_000)
         self.flat = np.zeros(0, np.int32)
+        self.merges = WordTable(self.merge, 400_000)
+        self.merged = np.zeros(0, np.int32)
         # Beginnings of pieces as a tree: a node and the next character lead to the next node.
         self.longest = max(map(len, self.known))
         nodes = sorted(self.known, key=len)
@@ -77,6 +92,28 @@ class PieceModel:
         self.node_id = np.array([-1, *(self.piece.get(text, -1) for text in nodes)], np.int32)
         self.node_score = np.array([-inf, *(self.known[text] if text in self.piece else -inf for text in nodes)])
 
+    def merge(self, words: list[bytes]) -> np.ndarray:
+        """Start and number in ``merged`` of the ids that the tokenizer gives each new part of a text."""
+        start = self.merges.end()
+        texts = [w.decode() for w in words]
+        found = self.library.encode(texts, num_threads=1) if texts else []
+        for i, text in enumerate(texts):
+            if not text or SPACE in text:
+                found[i] = self.merge_signs(text)
+        numbers = np.array([len(ids) for ids in found], np.int64)
+        self.merged = np.concatenate([self.merged[:start], np.array([x for ids in found for x in ids], np.int32)])
+        return np.stack([start + np.cumsum(numbers) - numbers, numbers], axis=1)
+
+    def merge_signs(self, text: str) -> list[int]:
+        """The ids of a part that is only a space, or that holds the sign of a space, which is spelled in bytes to differ from one."""
+        first, *rest = text.split(SPACE)
+        ids = self.library.encode(first) or [self.piece[SPACE]]
+        # With a character before it that is in no piece, a part doesn't begin with a space.
+        before = len(self.library.encode(INNER_SPACE))
+        for part in rest:
+            ids += [self.bytes[b] for b in SPACE.encode()] + self.library.encode(INNER_SPACE + part)[before:]
+        return ids
+
     def edges(self, word: str, start: int) -> list[tuple[int, float]]:
         """Pieces of ``word`` from ``start`` on, as end and score."""
         found = []
@@ -245,15 +282,25 @@ def _whole_text(model: PieceModel, words: list[bytes], rows: np.ndarray, n: int)
     return [{"score": total + float(d), "edits": sorted(e, key=lambda x: x["at"])} for d, e in ways if e][: n - 1]
 
 
+def id_lists(flat: np.ndarray, rows: np.ndarray, words: np.ndarray) -> pa.ListArray:
+    """The ids of each text, whose number of ``words`` have their start and number in ``flat`` in the next ``rows``."""
+    ids = gather(flat, rows[:, 0].astype(np.int64), rows[:, 1].astype(np.int64))
+    bounds = np.r_[0, np.cumsum(segment_sums(rows[:, 1], words))].astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids))
+
+
 def encode_n_best(docs: DataFrame, model_path: str, n: int = 3) -> DataFrame:
-    """Segment every whole text of ``docs`` (``doc_id``, ``text``) in its ``n`` best ways.
-
-    The score of a segmentation is the sum of its pieces' scores in the model. Returns
-    ``doc_id``, ``ids`` (the best one), ``score``, and ``alternatives`` in descending order of
-    score, each given by its changes: ``n`` ids from position ``at`` of ``ids`` make way for
-    others. There are fewer where a text has no other segmentation. Characters without a piece
-    are spelled in byte pieces, so nothing is lost. Null counts as the empty text, whose
-    only id is that of the space before the text. Other columns are ignored.
+    """Encode every whole text of ``docs`` (``doc_id``, ``text``), and segment it in its ``n`` best ways.
+
+    ``ids`` are those of the tokenizer, which merges pieces in the order of the model. The
+    score of a segmentation is the sum of its pieces' scores, by which another one is mostly
+    better. Returns ``doc_id``, ``ids``, ``best_ids`` (the segmentation with the best score),
+    its ``score``, and ``alternatives`` in descending order of score, each given by its changes:
+    ``n`` ids from position ``at`` of ``best_ids`` make way for others. There are fewer where a
+    text has no other segmentation. Characters without a piece are spelled in byte pieces, and
+    so is the sign that stands for a space in pieces, so nothing is lost. Null counts as the
+    empty text, which has no ``ids``; its best segmentation is the space before the text. Other
+    columns are ignored.
     """
     with open(model_path, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -264,21 +311,23 @@ def encode_n_best(docs: DataFrame, model_path: str, n: int = 3) -> DataFrame:
             words = [t.split(b" ") for t in texts]
             lengths = np.array([len(w) for w in words], np.int64)
             rows = model.table([w for ws in words for w in ws])
-            ids = gather(model.flat, rows[:, 0].astype(np.int64), rows[:, 1].astype(np.int64))
-            bounds = np.r_[0, np.cumsum(segment_sums(rows[:, 1], lengths))].astype(np.int32)
+            best = id_lists(model.flat, rows, lengths)
             ends = np.cumsum(lengths)
             others = [_whole_text(model, ws, rows[e - len(ws) : e], n) for ws, e in zip(words, ends.tolist())]
+            parts = [spaced_words(t) for t in texts]
+            merged = model.merges([w for ws in parts for w in ws])
             columns = [
                 batch.column("doc_id"),
-                pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids)),
+                id_lists(model.merged, merged, np.array([len(ws) for ws in parts], np.int64)),
+                best,
                 pa.array(segment_sums(rows[:, 2], lengths)),
                 pa.array(others, ALTERNATIVES),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "score", "alternatives"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "best_ids", "score", "alternatives"])
 
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(scan, f"doc_id {kind}, ids array<int>, score double, alternatives {EDITS}")
+    return rows.mapInArrow(scan, f"doc_id {kind}, ids array<int>, best_ids array<int>, score double, alternatives {EDITS}")
 
 
 ALTERNATIVES = pa.list_(

@@ -4,8 +4,9 @@ import os
 import random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
-from cabtrace.llm import pieces
+from cabtrace.llm import pieces, queries
 
 TEXTS = [None, "", " ", "  a  b ", "The cat.\nsat\ton it", "▁a▁ b▁", "日本 🙂 é\x00", "word " * 20_000, "unbroken" * 4000, "same", "same"]
 
@@ -60,6 +61,16 @@ def test_whole_texts(documents, path):
         assert scores == sorted(scores, reverse=True)
 
 
+def test_ids_are_those_of_the_tokenizer(spark, data_root, documents, path):
+    library = SentencePieceProcessor(model_file=path)
+    odd = [t for t in TEXTS if pieces.SPACE not in (t or "")] + ["Elle  1  2   ", "   1", "a\n\n  b \U0010ffff", "<s> </s>"]
+    real = [r.text for r in queries.read(spark, os.path.join(data_root, "sf0.01"), "documents").select("text").collect()]
+    texts = dict(enumerate(odd + real))
+    found = pieces.encode_n_best(documents(list(texts.items())), path).select("doc_id", "ids").collect()
+    assert len(found) == len(texts)
+    assert [r.doc_id for r in found if list(r.ids) != library.encode(texts[r.doc_id] or "")] == []
+
+
 def test_alternatives_of_a_short_text(documents, path):
     with open(path, "rb") as file:
         model = pieces.PieceModel(file.read())
@@ -68,9 +79,9 @@ def test_alternatives_of_a_short_text(documents, path):
     for word in ("then", "an", "at"):
         ways = [(a + b, x + y) for a, x in ways for b, y in all_ways(model, pieces.SPACE + word)]
     ways.sort(key=lambda w: -w[0])
-    got = [(row.score, list(row.ids))]
+    got = [(row.score, list(row.best_ids))]
     for other in row.alternatives:
-        ids = list(row.ids)
+        ids = list(row.best_ids)
         for edit in reversed(other.edits):
             ids[edit["at"] : edit["at"] + edit["n"]] = edit["ids"]
         got.append((other.score, ids))
