@@ -2,8 +2,10 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cabtrace.llm import cross_entropy, language, queries, toxicity
@@ -85,37 +87,31 @@ def test_toxicity_of_unseen_texts(spark, documents):
     assert toxicity.score_toxicity(documents([]), toxicity.train(learned.limit(0))).collect() == []
 
 
-def test_losses_match_plain_counts(documents):
-    """With few symbols no two n-grams share a place, so plain dictionaries give the same losses."""
-    docs = [(1, "abab"), (2, "abba"), (3, "aabb"), (4, None), (5, "")]
+@pytest.mark.parametrize("frequent", [0, 10, 1000])
+def test_losses_match_plain_counts(documents, frequent):
+    """Plain dictionaries of words and word pairs give the same losses, however many pairs are joined."""
+    rng = random.Random(3)
+    many = " ".join(f"é{rng.randrange(3000)}" for _ in range(5000))
+    docs = [(1, "a b a b"), (2, "A b, b a"), (3, "a a b b 日本"), (4, None), (5, " "), (6, many), (6, "a b")]
     table = documents(docs).withColumn("target", F.col("doc_id") == 1)
-    got = {r.doc_id: r for r in cross_entropy.score_documents(table).collect()}
-    assert got[4].difference is None and got[5].n_symbols == 0
-
-    def loss(text, corpus):
-        counts = {}
-        for t in corpus:
-            t = "   " + t
-            for i in range(3, len(t)):
-                for n in (1, 2, 3, 4):
-                    counts[t[i - n + 1 : i + 1]] = counts.get(t[i - n + 1 : i + 1], 0) + 1
-        count = lambda s: counts.get(s, 0)
-        context = lambda s, n: sum(v for k, v in counts.items() if len(k) == n and k[:-1] == s)
-        total, text = 0.0, "   " + text
-        for i in range(3, len(text)):
-            p = (count(text[i]) + 1) / (sum(v for k, v in counts.items() if len(k) == 1) + 128)
-            for n in (2, 3):
-                before = text[i - n + 1 : i]
-                p = (count(before + text[i]) + 4 * p) / (context(before, n) + 4 * 1)
-            before = text[i - 3 : i]
-            p = (min(count(before + text[i]), count(before)) + 4 * p) / (count(before) + 4)
-            total -= np.log(p)
-        return total / (len(text) - 3)
-
-    everything = [t for _, t in docs if t]
-    for i in (1, 2, 3):
-        assert np.isclose(got[i].target_loss, loss(docs[i - 1][1], ["abab"]), rtol=1e-5)
-        assert np.isclose(got[i].background_loss, loss(docs[i - 1][1], everything), rtol=1e-5)
+    rows = cross_entropy.score_documents(table, frequent).collect()
+    got = {(r.doc_id, r.n_words): r for r in rows}
+    assert len(rows) == len(docs) and got[4, 0].difference is None and got[5, 0].target_loss is None
+    words = [["a", "b", "a", "b"], ["a", "b", ",", "b", "a"], ["a", "a", "b", "b", "日", "本"], [], [], many.split(), ["a", "b"]]
+    vocabulary = {w for ws in words for w in ws}
+
+    def losses(corpus):
+        pairs = Counter(p for ws in corpus for p in zip(["", *ws], ws))
+        before, single = Counter(), Counter()
+        for (a, b), n in pairs.items():
+            before[a] += n
+            single[b] += n
+        chance = lambda a, b: (pairs[a, b] + 4 * (single[b] + 1) / (single.total() + len(vocabulary))) / (before[a] + 4)
+        return [-sum(np.log(chance(a, b)) for a, b in zip(["", *ws], ws)) / max(1, len(ws)) for ws in words]
+
+    for (i, _), ws, target, background in zip(docs, words, losses(words[:1]), losses(words)):
+        if ws:
+            assert np.isclose(got[i, len(ws)].target_loss, target) and np.isclose(got[i, len(ws)].background_loss, background)
 
 
 def test_target_like_documents_score_lower(spark, data_root):
