@@ -1,4 +1,4 @@
-"""Main text of web pages: page structure, and text that repeats on other pages of the host found by suffix arrays."""
+"""Main text of web pages: page structure, and runs of words that repeat on other pages of the host."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrace.llm.decontaminate import suffix_array
+from cabtrace.llm.cross_entropy import word_hashes
+from cabtrace.llm.ragged import WordTable
+from cabtrace.session import fresh_folder
 
 # Comments and elements without readable text are one token each, as is every other tag.
 TOKENS = re.compile(
@@ -31,8 +33,7 @@ HINT = re.compile(
 )
 # A run of this many words that other pages of the host have too isn't the page's own text.
 REPEATED_WORDS = 8
-# Pages of one host that a task compares at a time.
-GROUP_PAGES = 1000
+BLOCKS = "texts array<string>, main array<boolean>, apart array<boolean>"
 
 
 def blocks(html: str) -> list[tuple[str, bool, bool]]:
@@ -77,89 +78,102 @@ def blocks(html: str) -> list[tuple[str, bool, bool]]:
     return out
 
 
-def repeated(pages: list[list[str]], words: int = REPEATED_WORDS) -> list[np.ndarray]:
-    """For each page's words, which lie in a run of at least ``words`` that another page has too."""
-    numbers: dict[str, int] = {}
-    tokens = np.array([n for p in pages for n in (*(numbers.setdefault(w, len(numbers) + 1) for w in p), 0)], np.int64)
-    lengths = np.array([len(p) + 1 for p in pages], np.int64)
-    page = np.repeat(np.arange(len(pages)), lengths)
-    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(tokens)) - 1
-    starts = np.flatnonzero(left >= words)
-    cover = np.zeros(len(tokens) + 1, np.int64)
-    if len(starts):
-        order = suffix_array(tokens, starts, words)
-        same = np.ones(len(order) - 1, bool)
-        for i in range(words):
-            same &= tokens[order[1:] + i] == tokens[order[:-1] + i]
-        first = np.flatnonzero(np.r_[True, ~same])
-        several = np.minimum.reduceat(page[order], first) < np.maximum.reduceat(page[order], first)
-        found = order[np.repeat(several, np.diff(np.r_[first, len(order)]))]
-        np.add.at(cover, found, 1)
-        np.add.at(cover, found + words, -1)
-    covered = np.cumsum(cover[:-1]) > 0
-    return [covered[e - n : e - 1] for n, e in zip(lengths.tolist(), np.cumsum(lengths).tolist())]
-
-
-def main_texts(htmls: list[str]) -> list[str]:
-    """Main text of pages of one host.
+def runs(batch: pa.RecordBatch, table: WordTable, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every run of ``words`` words around the main parts of pages.
 
-    Blocks in an article or main element are kept. Around them, words that repeat on
-    another page go and the page's own runs stay. What its element sets apart goes anywhere.
+    Returns a number for its words and host, the row of its page, the place of its first word
+    there, and whether it holds a word that isn't set apart.
     """
-    pages = [blocks(h) for h in htmls]
-    marks = repeated([[w for text, main, _ in page if not main for w in text.split(" ")] for page in pages])
-    out = []
-    for page, mark in zip(pages, marks):
-        kept, at = [], 0
-        for text, main, apart in page:
-            if not main:
-                words = text.split(" ")
-                own = mark[at : at + len(words)]
-                at += len(words)
-                text = " ".join(w for w, m in zip(words, own.tolist()) if not m)
-            if text and not apart:
-                kept.append(text)
-        out.append(" ".join(kept))
-    return out
+    texts, apart, lengths = [], [], []
+    for page in batch.select(["texts", "main", "apart"]).to_pylist():
+        around = [(t.split(" "), a) for t, m, a in zip(page["texts"], page["main"], page["apart"]) if not m]
+        texts += [w for ws, _ in around for w in ws]
+        apart += [a for ws, a in around for _ in ws]
+        lengths.append(sum(len(ws) for ws, _ in around))
+    lengths = np.array(lengths, np.int64)
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    place = np.arange(len(texts)) - (np.cumsum(lengths) - lengths)[owner]
+    first = np.flatnonzero(place + words <= lengths[owner])
+    word = table(texts).astype(np.uint64)
+    key = batch.column("host").to_numpy().astype(np.uint64)[owner[first]]
+    for i in range(words):
+        key = key * np.uint64(0x9E3779B97F4A7C15) + word[first + i]
+    own = np.r_[0, np.cumsum(~np.array(apart, bool))]
+    return key.astype(np.int64), batch.column("row").to_numpy()[owner[first]], place[first], own[first + words] > own[first]
+
+
+def repeated_runs(pages: DataFrame, words: int) -> DataFrame:
+    """``row`` of the pages with a run of words that another page of the host has too, and where these runs start (``found``)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordTable(word_hashes)
+        for batch in batches:
+            key, row, _, _ = runs(batch, table, words)
+            order = np.lexsort((row, key))
+            key, row = key[order], row[order]
+            new = np.r_[True, key[1:] != key[:-1]][: len(key)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key[new], row[new], row[np.r_[new[1:], True][: len(key)]])], ["run", "low", "high"])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordTable(word_hashes)
+        for batch in batches:
+            *columns, own = runs(batch, table, words)
+            yield pa.RecordBatch.from_arrays([pa.array(x[own]) for x in columns], ["run", "row", "at"])
+
+    several = pages.mapInArrow(count, "run bigint, low bigint, high bigint").groupBy("run").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    places = pages.mapInArrow(look_up, "run bigint, row bigint, at bigint")
+    found = places.join(several.where("low < high").select("run"), "run", "left_semi")
+    return found.groupBy("row").agg(F.collect_list("at").alias("found"))
+
 
+def main_text(texts: list[str], main: list[bool], apart: list[bool], found: list[int], words: int) -> str:
+    """Main text of a page from its blocks, without the repeated runs that start at ``found``.
 
-def extract_main_text(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataFrame:
+    Blocks in an article or main element are kept. Around them, words that repeat on
+    another page go and the page's own runs stay. What its element sets apart goes anywhere.
+    """
+    repeated = {i for at in found for i in range(at, at + words)}
+    kept, at = [], 0
+    for text, inside, aside in zip(texts, main, apart):
+        if not inside:
+            own = text.split(" ")
+            if repeated:
+                text = " ".join(w for i, w in enumerate(own, at) if i not in repeated)
+            at += len(own)
+        if text and not aside:
+            kept.append(text)
+    return " ".join(kept)
+
+
+def extract_main_text(pages: DataFrame, words: int = REPEATED_WORDS) -> DataFrame:
     """Extract the main text of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
-    Pages are compared with others of their host. A host with more than ``group_pages``
-    pages is spread over groups of about that size, each of which shows what repeats on the
-    host. Returns ``page_id``, ``url``, ``text`` (blocks joined by one space, empty if there is
-    none) and ``n_chars``. Null html counts as empty, pages without a host in their url are
+    Each page is compared with all others of its host, whatever their number: around its
+    main part, a run of ``words`` words that another page has too isn't its own. The blocks of
+    text are written under the shared folder. Returns ``page_id``, ``url``, ``text`` (blocks
+    joined by one space, empty if there is none) and ``n_chars``. Null html counts as empty, pages without a host in their url are
     compared with each other, repeated rows are pages of their own, other columns are ignored.
     """
+    spark = pages.sparkSession
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    # At most one row for each ``group_pages`` pages, so it's small enough to broadcast.
-    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / group_pages).cast("int").alias("groups")).where("groups > 1")
-    spread = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
-    rows = rows.join(F.broadcast(sizes), "host", "left").select("page_id", "url", "html", F.xxhash64("host", spread).alias("part"))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.xxhash64(host).alias("host"), F.monotonically_increasing_id().alias("row"))
+    kind = pages.schema["page_id"].dataType.simpleString()
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            part = batch.column("part").to_numpy()
-            cuts = np.flatnonzero(np.diff(part)) + 1
-            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(part)]):
-                if held and b > a and held[0].column("part")[0].as_py() != part[a]:
-                    yield extracted(held)
-                    held = []
-                if b > a:
-                    held.append(batch.slice(a, b - a))
-        if held:
-            yield extracted(held)
-
-    def extracted(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(held).combine_chunks()
-        texts = main_texts(table.column("html").to_pylist())
-        columns = [table.column(c).combine_chunks() for c in ("page_id", "url")]
-        columns = [c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in columns]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], ["page_id", "url", "text"])
+            found = [blocks(h) for h in batch.column("html").to_pylist()]
+            columns = [pa.array([[b[i] for b in page] for page in found], pa.list_(t)) for i, t in enumerate((pa.string(), pa.bool_(), pa.bool_()))]
+            kept = ["page_id", "url", "host", "row"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *columns], [*kept, "texts", "main", "apart"])
 
-    kind = pages.schema["page_id"].dataType.simpleString()
-    found = rows.repartition("part").sortWithinPartitions("part").mapInArrow(scan, f"page_id {kind}, url string, text string")
-    return found.withColumn("n_chars", F.length("text").cast("bigint"))
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = (batch.column(c).to_pylist() for c in ("texts", "main", "apart", "found"))
+            texts = [main_text(t, m, a, f or [], words) for t, m, a, f in zip(*parts)]
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+    folder = fresh_folder(spark, "page-blocks")
+    rows.mapInArrow(parse, f"page_id {kind}, url string, host bigint, row bigint, {BLOCKS}").write.parquet(folder)
+    parsed = spark.read.parquet(folder)
+    joined = parsed.join(repeated_runs(parsed, words), "row", "left").select("page_id", "url", "texts", "main", "apart", "found")
+    return joined.mapInArrow(extract, f"page_id {kind}, url string, text string").withColumn("n_chars", F.length("text").cast("bigint"))

@@ -2,7 +2,7 @@
 
 import random
 
-from cabtrace.llm.main_text import blocks, extract_main_text, repeated
+from cabtrace.llm.main_text import blocks, extract_main_text
 
 SCHEMA = "page_id bigint, url string, html string, text int, part string"
 
@@ -27,24 +27,31 @@ def test_text_repeated_on_the_host_goes(spark):
     common = "all rights reserved by the owners of this fine site"
     pages = [(i, f"http://u@Host.example:80/{i}", f"<div>{common}</div><div>{t}</div><p>{common}") for i, t in enumerate(own)]
     assert extract(spark, pages) == {i: (t, len(t)) for i, t in enumerate(own)}
-    assert extract(spark, pages, group_pages=10) == {i: (t, len(t)) for i, t in enumerate(own)}
     lone = [(99, "http://other.example/", f"<p>{common}</p><p>{common}</p>")]
     assert extract(spark, lone)[99][0] == f"{common} {common}"
 
 
+def test_text_on_two_pages_of_a_large_host_goes(spark):
+    pages = [(i, "http://large.example/", f"<p>{' '.join(f'w{i}x{k}' for k in range(12))}</p>") for i in range(6000)]
+    shared = {i: f"shared by two pages only in run number {i % 20}" for i in range(40)}
+    marked = [(i, url, html + f"<p>{shared[i]}</p>" if i in shared else html) for i, url, html in pages]
+    assert extract(spark, marked) == extract(spark, pages)
+
+
 def test_copied_articles_stay(spark):
     html = "<article>" + "the same long article on several pages of one host " * 3 + "</article>"
     assert len(set(extract(spark, [(i, "http://a.example/", html) for i in range(5)]).values())) == 1
     assert extract(spark, [(1, "http://a.example/", html)] * 2)[1][1] > 100
 
 
-def test_repeats_match_plain_search():
+def test_repeats_match_plain_search(spark):
     rng = random.Random(6)
-    pages = [[rng.choice("abc") for _ in range(rng.choice([0, 2, 20, 60]))] for _ in range(8)]
-    for got, (i, page) in zip(repeated(pages, 4), enumerate(pages)):
+    pages = [[rng.choice("abcdef") for _ in range(rng.choice([0, 2, 20, 60]))] for _ in range(12)]
+    got = extract(spark, [(i, "http://a.example/", " ".join(p)) for i, p in enumerate(pages)], words=4)
+    for i, page in enumerate(pages):
         others = {tuple(p[a : a + 4]) for j, p in enumerate(pages) if j != i for a in range(len(p) - 3)}
-        want = [any(tuple(page[a : a + 4]) in others for a in range(max(0, k - 3), min(k, len(page) - 4) + 1)) for k in range(len(page))]
-        assert got.tolist() == want
+        covered = [any(tuple(page[a : a + 4]) in others for a in range(max(0, k - 3), min(k, len(page) - 4) + 1)) for k in range(len(page))]
+        assert got[i][0] == " ".join(w for w, c in zip(page, covered) if not c)
 
 
 def test_long_page_and_no_pages(spark):
