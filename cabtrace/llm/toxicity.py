@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -16,6 +17,13 @@ from cabtrace.llm.ragged import WordTable, segment_sums, text_slices
 # Letters in lower case; white space and the sentence marks that end words separate them. Other
 # characters stay, as insults are often written with some inserted.
 SPACES = bytes(c + 32 if 65 <= c <= 90 else 32 if chr(c) in "\t\n\v\f\r .,;:!?\"()[]{}|&%$#*" else c for c in range(256))
+# Sentence marks can disguise a word, too: inside it, as a dollar sign for its first letter, or
+# between all letters, as spaces can.
+MARKS = rb".,;:!?\"()\[\]{}|&%$#*"
+PLAIN = rb"[^\s" + MARKS + rb"]"
+MARKED_WORD = re.compile(rb"(?<!%b)(?:(?<!\$)\$++%b++|%b++(?=[%b]++%b))(?:[%b]++%b++)*+" % (PLAIN, PLAIN, PLAIN, MARKS, PLAIN, MARKS, PLAIN))
+LETTER = rb"(?:[a-z]|[\xc3-\xd4][\x80-\xbf])"
+SPACED_LETTERS = re.compile(rb"(?<![^ ])%b(?: +%b(?![^ ])){2,}" % (LETTER, LETTER))
 FEATURES = 1 << 17
 # Steps between the three characters of a subsequence, and how much a skipped character discounts it.
 STEPS = [(a, b) for a in (1, 2, 3) for b in (1, 2, 3) if a + b <= 4]
@@ -29,6 +37,12 @@ TELLING = 2.0
 SURE = 0.7
 
 
+def candidates(text: bytes) -> list[bytes]:
+    """The words of a text, then those with sentence marks inside as a whole, and runs of single letters as one word."""
+    plain = text.translate(SPACES)
+    return plain.split() + MARKED_WORD.findall(text.lower()) + [w.replace(b" ", b"") for w in SPACED_LETTERS.findall(plain)]
+
+
 def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed three-character subsequences of each word between end marks, with weights, and how many each has.
 
@@ -67,7 +81,7 @@ class ToxicityModel:
 
         That is the highest score, the number of words that score above ``SURE`` (as a logarithm) and a constant.
         """
-        words = [t.translate(SPACES).split() for t in texts]
+        words = [candidates(t) for t in texts]
         lengths = np.array([len(w) for w in words], np.int64)
         scores = table([w for ws in words for w in ws])
         ends = np.cumsum(lengths)
@@ -90,7 +104,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, landmarks: int = 256, rounds: int
     product of subsequence weights, the trained machine collapses into one weight for each.
     """
     model = ToxicityModel()
-    bags = [sorted(set(t.translate(SPACES).split())) for t in texts]
+    bags = [sorted(set(candidates(t))) for t in texts]
     clean = Counter(w for ws, y in zip(bags, toxic) if not y for w in ws)
     rude = Counter(w for ws, y in zip(bags, toxic) if y for w in ws)
     if not clean or not rude:
@@ -129,10 +143,11 @@ def _landmarks(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _disguised(word: bytes, rng: np.random.Generator) -> list[bytes]:
-    """The word with a character put in somewhere, and with one between all letters."""
+    """The word with a character put in somewhere, with one between all letters, and with a mark for one of its letters."""
     letters, mark = list(word.decode()), "-_'x1+~="[rng.integers(8)]
     at = int(rng.integers(1, len(letters) + 1))
-    return ["".join([*letters[:at], mark, *letters[at:]]).encode(), "-_'+"[rng.integers(4)].join(letters).encode()]
+    hidden = "".join([*letters[: at - 1], "*$.#!"[rng.integers(5)], *letters[at:]])
+    return ["".join([*letters[:at], mark, *letters[at:]]).encode(), "-_'+.*"[rng.integers(6)].join(letters).encode(), hidden.encode()]
 
 
 def _excess(words: list[bytes], rude: Counter, clean: Counter) -> np.ndarray:

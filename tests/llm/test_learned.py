@@ -87,6 +87,18 @@ def test_toxicity_of_unseen_texts(spark, documents):
     assert toxicity.score_toxicity(documents([]), toxicity.train(learned.limit(0))).collect() == []
 
 
+def test_disguised_insults(spark, documents):
+    """Made-up sentences with one insult, written in ways that hide it."""
+    model = toxicity.train(spark.createDataFrame(made_up_labels(1), "doc_id bigint, text string, toxic int"))
+    clean = next(text for _, text, toxic in made_up_labels(2) if not toxic)
+    ways = ["bl*ckhead", "b.l.o.c.k.h.e.a.d", "b l o c k h e a d", "$lockhead", "block:head", "B*L*O*C*K*H*E*A*D", "kalo.Blockhead"]
+    rows = toxicity.score_toxicity(documents([(0, clean), *((i, f"{clean}, {w}! {clean}") for i, w in enumerate(ways, 1))]), model).collect()
+    got = {r.doc_id: r for r in rows}
+    words = ["bl*ckhead", "blockhead", "blockhead", "lockhead", "block:head", "blockhead", "blockhead"]
+    assert [got[i].worst_word for i in range(1, len(ways) + 1)] == words
+    assert got[0].score < 0.5 < min(got[i].score for i in range(1, len(ways) + 1))
+
+
 @pytest.mark.parametrize("frequent", [0, 10, 1000])
 def test_losses_match_plain_counts(documents, frequent):
     """Plain dictionaries of words and word pairs give the same losses, however many pairs are joined."""
