@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from cabtrace.llm import decontaminate, exact_dedup, language, pieces, queries, simhash
 from cabtrace.session import fresh_folder
 
-# Texts below this mean probability have no main language.
-LEAST_LANGUAGE_SCORE = 0.5
 # Ids that may be sent to every executor, about 16 MB. More are matched by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -25,9 +23,9 @@ def without(docs: DataFrame, found: DataFrame, rejected: Column) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents with a main language; texts without letters and even mixtures go."""
+    """Keep the documents with a language, mixtures of several too; texts without letters go."""
     found = language.identify(docs, language.train(docs.where(~queries.held_out())))
-    return without(docs, found, (F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE))
+    return without(docs, found, F.col("lang_pred") == language.UNDETERMINED)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

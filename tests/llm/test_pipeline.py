@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cabtrace.llm import queries
 
@@ -14,6 +16,9 @@ def test_stages_keep_clean_documents(spark, data_root, scratch):
     # Made-up rows: a text without letters, a copy, a near copy, a benchmark passage, and odd ones.
     words = first.text.split(" ")
     added = [(10**9, "123 456 !"), (10**9 + 1, first.text), (10**9 + 2, " ".join([*words[:200], "another", *words[201:]])), (10**9 + 3, f"see {item}"), (10**9 + 4, None), (10**9 + 5, "")]
+    # A made-up mixture of all languages, in equal parts.
+    longest = source.groupBy("lang").agg(F.max_by("text", "n_chars").alias("text")).orderBy("lang").collect()
+    added.append((10**9 + 6, " ".join(" ".join(r.text.split()[:60]) for r in longest)))
     rows = [(i, t, "en", "made up", len(t or "")) for i, t in added]
     docs = source.union(spark.createDataFrame(rows, source.schema))
     kept = [{r.doc_id for r in docs.select("doc_id").collect()}]
@@ -25,7 +30,7 @@ def test_stages_keep_clean_documents(spark, data_root, scratch):
         if name != "pieces":
             assert docs.schema == source.schema
     language, copies, near, benchmark, pieces = (a - b for a, b in zip(kept, kept[1:]))
-    assert {10**9, 10**9 + 4, 10**9 + 5} <= language and len(language) < 20
+    assert language == {10**9, 10**9 + 4, 10**9 + 5}
     assert first.doc_id in copies and 10**9 + 1 not in copies
     assert 10**9 + 3 in benchmark and not pieces
     texts = source.select("doc_id", source.text.alias("original"))
