@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrace.llm import (
+    byte_pairs,
     cross_entropy,
     decontaminate,
     exact_dedup,
@@ -115,3 +116,12 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_main_text(read(spark, root, "pages"))
+
+
+def document_byte_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of the token ids of every document, and of the text decoded from them."""
+    path = vocabulary("byte_bpe_50k.json")
+    decoded = byte_pairs.decode(byte_pairs.encode(read(spark, root, "documents"), path), path)
+    return decoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
+    )
