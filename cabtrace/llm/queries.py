@@ -19,6 +19,7 @@ from cabtrace.llm import (
     language,
     main_text,
     pieces,
+    ranked_search,
     simhash,
     token_counts,
     token_store,
@@ -125,3 +126,11 @@ def document_byte_pairs(spark: SparkSession, root: str) -> DataFrame:
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
     )
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match the terms of each benchmark item best."""
+    docs, folder = read(spark, root, "documents"), fresh_folder(spark, "search-index")
+    size = ranked_search.corpus_size(docs)
+    ranked_search.build_index(docs, size).write.parquet(folder)
+    return ranked_search.search(spark.read.parquet(folder), read(spark, root, "benchmark"), size, k=50)
