@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from sentencepiece import SentencePieceProcessor
 
-from cabtrace.llm.ragged import WordTable, gather, segment_sums, text_slices
+from cabtrace.llm.ragged import WordTable, gather, segment_sums, text_slices, weakly
 
 SPACE = "▁"
 # A character without a piece costs this much more than the worst piece.
@@ -33,6 +34,8 @@ SLICE_BYTES = 2 << 20
 # Words up to this length are segmented side by side, this many characters at a time.
 SHORT_WORD = 64
 JOINED_CHARACTERS = 200_000
+# Different words of which a task keeps the pieces.
+KNOWN_WORDS = 300_000
 # Words with all spaces before them, as these can form pieces of their own.
 SPACED_WORD = re.compile(rb" +[^ ]*")
 EDITS = "array<struct<score:double,edits:array<struct<at:int,n:int,ids:array<int>>>>>"
@@ -50,25 +53,33 @@ def spaced_words(text: bytes) -> list[bytes]:
     return [w[1:] for w in SPACED_WORD.findall(b" " + text)] if text else []
 
 
+def piece_bytes(library: SentencePieceProcessor) -> list[bytes]:
+    """What each piece stands for in a text, by id."""
+    raw = []
+    for i in range(library.get_piece_size()):
+        piece = library.id_to_piece(i)
+        if library.is_byte(i):
+            raw.append(bytes([int(piece[3:5], 16)]))
+        else:
+            special = library.is_control(i) or library.is_unknown(i) or library.is_unused(i)
+            raw.append(b"" if special else piece.replace(SPACE, " ").encode())
+    return raw
+
+
 class PieceModel:
     """Pieces and scores of a SentencePiece model, read from the bytes of its file."""
 
     def __init__(self, model: bytes):
-        from sentencepiece import SentencePieceProcessor
-
         self.library = library = SentencePieceProcessor(model_proto=model)
         self.piece: dict[str, int] = {}
         self.bytes: list[int] = [0] * 256
-        self.raw: list[bytes] = []
         # Score of every piece, and PREFIX for every other beginning of one.
         self.known: dict[str, float] = {}
         for i in range(library.get_piece_size()):
             piece, score = library.id_to_piece(i), library.get_score(i)
             special = library.is_control(i) or library.is_unknown(i) or library.is_unused(i)
-            self.raw.append(b"" if special else piece.replace(SPACE, " ").encode())
             if library.is_byte(i):
                 self.bytes[int(piece[3:5], 16)] = i
-                self.raw[i] = bytes([int(piece[3:5], 16)])
             elif not special and (score > OUT_OF_REACH or piece == SPACE) and SPACE not in piece[1:]:
                 self.piece[piece], self.known[piece] = i, score
                 for end in range(1, len(piece)):
@@ -77,10 +88,10 @@ class PieceModel:
         # Any one character can stand alone: as a piece, or else spelled in bytes.
         self.known |= {c: self.unknown for c, s in self.known.items() if len(c) == 1 and (s == PREFIX or s < OUT_OF_REACH)}
         # The closest words of different texts are often the same ones.
-        self.n_best = lru_cache(20_000)(self.n_best)
-        self.table = WordTable(self.segment, 400_000)
+        self.n_best = lru_cache(20_000)(weakly(self.n_best))
+        self.table = WordTable(weakly(self.segment), KNOWN_WORDS)
         self.flat = np.zeros(0, np.int32)
-        self.merges = WordTable(self.merge, 400_000)
+        self.merges = WordTable(weakly(self.merge), KNOWN_WORDS)
         self.merged = np.zeros(0, np.int32)
         # Beginnings of pieces as a tree: a node and the next character lead to the next node.
         self.longest = max(map(len, self.known))
@@ -342,7 +353,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     encoded = encoded.drop("text")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw = PieceModel(shared.value).raw
+        raw = piece_bytes(SentencePieceProcessor(model_proto=shared.value))
         for batch in batches:
             column = batch.column("ids")
             texts = []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import repeat
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,12 @@ def segment_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - lengths]
 
 
+def weakly(method: Callable) -> Callable:
+    """Call a method without keeping its object alive, so that the object can hold the result and still go with its last reference."""
+    ref = WeakMethod(method)
+    return lambda *args: ref()(*args)
+
+
 class WordTable:
     """Values of distinct words, computed once and kept for up to ``limit`` words.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabtrace.llm.ragged import WordTable, gather, text_slices
+from cabtrace.llm.ragged import WordTable, gather, text_slices, weakly
 from cabtrace.llm.token_counts import byte_letters
 
 BLOCK_TEXT_BYTES = 4 << 20
@@ -103,7 +103,7 @@ class Encoder:
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.merges_letters = self.merge(LETTERS_PROBE) == [*self.ids([LETTERS_PROBE])[0]] and not any(map(str.isalpha, added))
         self.separator = separator[0] if len(separator) else -1
-        self.table = WordTable(self.chunks, 600_000)
+        self.table = WordTable(weakly(self.chunks), 600_000)
         self.flat: list[np.ndarray] = []
         self.size = 0
 

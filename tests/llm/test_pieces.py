@@ -1,7 +1,9 @@
 """Segmentations compared with enumeration, and texts with what their pieces decode to."""
 
+import gc
 import os
 import random
+import weakref
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -91,3 +93,17 @@ def test_alternatives_of_a_short_text(documents, path):
 
 def test_empty_table(documents, path):
     assert pieces.decode(pieces.encode_n_best(documents([]), path), path).collect() == []
+
+
+def test_model_goes_with_its_last_reference(path):
+    """Workers run many tasks, so a model must not wait for the garbage collector with all its words."""
+    with open(path, "rb") as file:
+        model = pieces.PieceModel(file.read())
+    model.table([b"some", b"words"]), model.merges([b"some"]), model.n_best("some", 2)
+    gone = weakref.ref(model)
+    gc.disable()
+    try:
+        del model
+        assert gone() is None
+    finally:
+        gc.enable()
