@@ -89,7 +89,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score of every document, learned from labels of documents that aren't held out."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     labels = read(spark, root, "labels").where(~held_out()).select("doc_id", "toxic")
-    found = toxicity.score_toxicity(docs, toxicity.train(docs.join(labels, "doc_id")))
+    found = toxicity.score_toxicity(docs, toxicity.train(docs, labels))
     return found.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "worst_word"
     )

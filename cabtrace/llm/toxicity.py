@@ -191,16 +191,19 @@ def _calibrate(model: ToxicityModel, texts: list[bytes], toxic: np.ndarray, step
         model.curve += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(x.shape[1]), slope)
 
 
-def train(labelled: DataFrame, texts_per_label: int = 800, seed: int = 1) -> ToxicityModel:
-    """Fit a model to ``labelled`` (``doc_id``, ``text``, ``toxic``: 0 or 1), from about ``texts_per_label`` texts each.
+def train(docs: DataFrame, labels: DataFrame, texts_per_label: int = 800, seed: int = 1) -> ToxicityModel:
+    """Fit a model to ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``toxic``: 0 or 1).
 
-    The texts are chosen by a hash of ``doc_id``. Rows without text or label don't count.
+    About ``texts_per_label`` labels of each kind are chosen by a hash of ``doc_id``, and only
+    their texts are fetched. Rows without text or label don't count.
     """
-    labelled = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "text", "toxic")
-    sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.where("toxic IN (0, 1)").select("doc_id", "toxic")
+    sizes = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.when(F.col("toxic") == 1, texts_per_label / sizes.get(1, 1)).otherwise(texts_per_label / sizes.get(0, 1))
-    rows = sorted(labelled.where(chance < share).collect())
+    # The hash keeps the chosen labels close to their number, whatever that of all labels.
+    chosen = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(labels.where(chance < share)), "doc_id")
+    rows = sorted(chosen.collect())
     return fit([r.text.encode() for r in rows], np.array([r.toxic == 1 for r in rows], bool))
 
 

@@ -76,7 +76,7 @@ def made_up_labels(seed):
 
 def test_toxicity_of_unseen_texts(spark, documents):
     learned = spark.createDataFrame(made_up_labels(1), "doc_id bigint, text string, toxic int")
-    model = toxicity.train(learned)
+    model = toxicity.train(learned, learned)
     unseen = spark.createDataFrame(made_up_labels(2), "doc_id bigint, text string, toxic int")
     rows = toxicity.score_toxicity(unseen, model).join(unseen, "doc_id").collect()
     assert area([r.score for r in rows if r.toxic], [r.score for r in rows if not r.toxic]) > 0.97
@@ -84,12 +84,35 @@ def test_toxicity_of_unseen_texts(spark, documents):
     assert plain > gapped > clean
     odd = toxicity.score_toxicity(documents(ODD), model).collect()
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
-    assert toxicity.score_toxicity(documents([]), toxicity.train(learned.limit(0))).collect() == []
+    assert toxicity.score_toxicity(documents([]), toxicity.train(learned, learned.limit(0))).collect() == []
+
+
+def test_kernel_counts_gapped_subsequences():
+    """The kernel of two words is the product of the weights of their common triples of letters, found by plain loops."""
+
+    def triples(word):
+        word, found = f"\x02{word}\x03", {}
+        for i in range(len(word)):
+            for j in range(i + 1, len(word)):
+                for k in range(j + 1, min(i + 5, len(word))):
+                    key = word[i] + word[j] + word[k]
+                    found.setdefault(key, []).append(toxicity.DECAY ** (k - i - 2))
+        norm = sum(w * w for ws in found.values() for w in ws) ** 0.5
+        return {key: sum(ws) / norm for key, ws in found.items()}
+
+    words = ["idiot", "id-iot", "i.d.i.o.t", "banana", "x", "toidi"]
+    basis = np.zeros((toxicity.FEATURES, len(words)))
+    codes, weights, counts = toxicity.subsequences([w.encode() for w in words])
+    np.add.at(basis, (codes, np.repeat(np.arange(len(words)), counts)), weights)
+    plain = [triples(w) for w in words]
+    want = [[sum(v * b.get(key, 0) for key, v in a.items()) for b in plain] for a in plain]
+    assert np.allclose(basis.T @ basis, want)
 
 
 def test_disguised_insults(spark, documents):
     """Made-up sentences with one insult, written in ways that hide it."""
-    model = toxicity.train(spark.createDataFrame(made_up_labels(1), "doc_id bigint, text string, toxic int"))
+    learned = spark.createDataFrame(made_up_labels(1), "doc_id bigint, text string, toxic int")
+    model = toxicity.train(learned, learned)
     clean = next(text for _, text, toxic in made_up_labels(2) if not toxic)
     ways = ["bl*ckhead", "b.l.o.c.k.h.e.a.d", "b l o c k h e a d", "$lockhead", "block:head", "B*L*O*C*K*H*E*A*D", "kalo.Blockhead"]
     rows = toxicity.score_toxicity(documents([(0, clean), *((i, f"{clean}, {w}! {clean}") for i, w in enumerate(ways, 1))]), model).collect()
