@@ -57,3 +57,23 @@ def test_repeats_match_plain_search(spark):
 def test_long_page_and_no_pages(spark):
     assert len(blocks("<p>word " * 50_000)) == 50_000
     assert extract(spark, []) == {}
+
+
+def test_names_that_only_resemble_those_of_menus_and_notices(spark):
+    inside = """<article class="navy"><p id="related-work">Work</p><div class="notice-period">Notice</div>
+    <p>See <a class="share" href="/">this</a> page</p><div class="ad-slot">Buy</div><div id="disqus_thread">Me too</div></article>"""
+    around = '<div class="main-content banner-free"><p>All of it</p><ul class="site-menu left"><li>Home</ul></div>'
+    got = extract(spark, [(1, "http://a.example/", inside), (2, "http://b.example/", around)])
+    assert [got[i][0] for i in (1, 2)] == ["Work Notice See this page", "All of it"]
+
+
+def test_copies_of_a_whole_page_keep_its_text(spark):
+    text = "a page without any article element that stands on this host twice"
+    pages = [(i, f"http://a.example/{i}", f"<p>{text}</p>") for i in (1, 2)]
+    other = (3, "http://a.example/3", "<p>another page of the same host with other words in it</p>")
+    assert {i: t for i, (t, _) in extract(spark, [*pages, other]).items()} == {1: text, 2: text, 3: other[2][3:-4]}
+
+
+def test_long_page_through_the_whole_job(spark):
+    words = " ".join(f"w{i}" for i in range(200_000))
+    assert extract(spark, [(1, "http://a.example/", f"<p>{words}</p>")])[1] == (words, len(words))
