@@ -30,12 +30,12 @@ INNER_SPACE = "\U0010ffff"
 # Pieces that score below this, such as runs of spaces, are never part of a good segmentation.
 OUT_OF_REACH = -1e8
 # Text segmented at a time; its pieces take about thirty times as much memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # Words up to this length are segmented side by side, this many characters at a time.
 SHORT_WORD = 64
-JOINED_CHARACTERS = 200_000
+JOINED_CHARACTERS = 50_000
 # Different words of which a task keeps the pieces.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
 # Words with all spaces before them, as these can form pieces of their own.
 SPACED_WORD = re.compile(rb" +[^ ]*")
 EDITS = "array<struct<score:double,edits:array<struct<at:int,n:int,ids:array<int>>>>>"
@@ -46,10 +46,10 @@ def marked(word: bytes) -> str:
     return SPACE + word.decode().replace(SPACE, INNER_SPACE)
 
 
-def spaced_words(text: bytes) -> list[bytes]:
-    """The parts of a text that no piece reaches over: words with the spaces before them, but for one that each part has."""
+def spaced_words(text: bytes, words: list[bytes]) -> list[bytes]:
+    """The parts of a text that no piece reaches over: its ``words`` with the spaces before them, but for one that each part has."""
     if text and b"  " not in text and text[0] != 32 and text[-1] != 32:
-        return text.split(b" ")
+        return words
     return [w[1:] for w in SPACED_WORD.findall(b" " + text)] if text else []
 
 
@@ -325,7 +325,7 @@ def encode_n_best(docs: DataFrame, model_path: str, n: int = 3) -> DataFrame:
             best = id_lists(model.flat, rows, lengths)
             ends = np.cumsum(lengths)
             others = [_whole_text(model, ws, rows[e - len(ws) : e], n) for ws, e in zip(words, ends.tolist())]
-            parts = [spaced_words(t) for t in texts]
+            parts = list(map(spaced_words, texts, words))
             merged = model.merges([w for ws in parts for w in ws])
             columns = [
                 batch.column("doc_id"),

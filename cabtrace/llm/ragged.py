@@ -8,6 +8,7 @@ from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 8 << 20
 
@@ -20,15 +21,14 @@ def text_slices(
     A longer text forms a run of its own. Null texts come out empty.
     """
     for batch in batches:
-        texts = [t or b"" for t in batch.column("text").to_pylist()]
+        column = batch.column("text")
         start, size = 0, 0
-        for i, text in enumerate(texts):
-            if size and size + len(text) > limit:
-                yield batch.slice(start, i - start), texts[start:i]
+        for i, length in enumerate([*pc.binary_length(column).fill_null(0).to_pylist(), limit + 1]):
+            if i == len(column) or size and size + length > limit:
+                if i > start:
+                    yield batch.slice(start, i - start), [t or b"" for t in column.slice(start, i - start).to_pylist()]
                 start, size = i, 0
-            size += len(text)
-        if start < len(texts):
-            yield batch.slice(start), texts[start:]
+            size += length
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
