@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import lengths, pricing, revenue
 from ..operators.reconstruct import expand_copies, trips_with_copies
 from ..session import fresh_folder
-from ..sources import versioned
+from ..sources import dated
 from ..sources.endpoint_trips import load_endpoint_trips
 from ..sources.reports import read_report, write_report
 from ..functions.text import where_parsed
@@ -37,20 +37,23 @@ class JobResult:
     counts: dict = field(default_factory=dict)
 
 
+def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is, or has in any folder below it, a Parquet file."""
+    return path.rstrip("/").endswith(".parquet") or bool(spark.read.option("pathGlobFilter", "*.parquet").text(path).inputFiles())
+
+
 def _read_lines(spark: SparkSession, path: str, columns=("line_id", "line")) -> DataFrame:
     """Raw lines from plain text files, or from a Parquet table with ``line_id`` and ``line`` columns."""
-    fs = versioned._FS(spark, path)
-    if any(name.endswith(".parquet") for name in (path.rstrip("/"), *fs.list_names(path))):
+    if _holds_parquet(spark, path):
         return spread(spark.read.parquet(path)).select(*columns)
     lines = spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
     return spread(lines).select(*columns)
 
 
 def _ensure_absent(spark: SparkSession, *folders: str) -> None:
-    fs = versioned._FS(spark, folders[0])
-    for f in folders:
-        if fs.exists(f):
-            raise FileExistsError(f"output folder {f} already exists")
+    for folder in folders:
+        if dated.exists(spark, folder):
+            raise FileExistsError(f"output folder {folder} already exists")
 
 
 def trip_length_report(spark: SparkSession, trips_path: str, out_folder: str) -> JobResult:
@@ -133,29 +136,29 @@ def revenue_from_stored_trajectories(spark: SparkSession, trajectories_path: str
 def segments_ingest_batch(spark: SparkSession, segments_path: str, table_folder: str, quarantine_folder: str) -> JobResult:
     """Typed segment table partitioned by start date, plus a quarantine of rejected lines.
 
-    Both outputs are versioned tables: a rerun publishes a new complete version of
-    each, so rows are never duplicated and readers never see a half-written table.
+    A rerun replaces the content of both as a whole, so rows are never duplicated and
+    readers never see a half-written table.
     """
     lines = _read_lines(spark, segments_path)
     parsed = parse_segment_lines(lines, COMPAT_STATUSES, keep=("line_id", "line"))
     good = where_parsed(parsed, F.col("reject_reason").isNull()).drop("reject_reason", "line")
     good = good.withColumn("start_date", F.to_date("start_ts"))
     bad = where_parsed(parsed, F.col("reject_reason").isNotNull()).select("line_id", "line", "reject_reason")
-    versioned.write_partitions(spark, good, table_folder, "start_date")
-    versioned.write_partitions(spark, bad, quarantine_folder, "reject_reason")
-    return JobResult(versioned.read_table(spark, table_folder))
+    dated.replace(good, table_folder, "start_date")
+    dated.replace(bad, quarantine_folder, "reject_reason")
+    return JobResult(dated.read(spark, table_folder))
 
 
 def trips_table_rebuild(spark: SparkSession, lines: DataFrame, table_folder: str) -> JobResult:
     """Rebuild the stored trips table (compat reconstruction, copies as rows) from ``lines``.
 
-    The new content is published as one version partitioned by ``trip_date``; a rerun
-    or a restart after a failure replaces the content and never duplicates trips.
+    The content is replaced as a whole, so a rerun or a restart after a failure never
+    duplicates trips.
     """
     valid = valid_segments(lines.select("line_id", "line"))
     trips = expand_copies(trips_with_copies(valid, "compat")).select(*TRIP_COLUMNS)
-    versioned.write_partitions(spark, trips, table_folder, "trip_date")
-    return JobResult(versioned.read_table(spark, table_folder))
+    dated.replace(trips, table_folder, "trip_date")
+    return JobResult(dated.read(spark, table_folder))
 
 
 def export_trajectory_text(spark: SparkSession, segments_path: str, out_folder: str) -> JobResult:

@@ -2,8 +2,8 @@
 
 A late segment can reorder a taxi's track, so any trip of that taxi may change. The
 merge therefore rebuilds the complete trips of exactly the taxis that received new
-valid lines (reading only their segments), and republishes only the ``trip_date``
-partitions that held or now hold their trips. Other partitions are kept by reference.
+valid lines (reading only their segments), and rewrites only the
+dates that held or now hold their trips.
 The revenue upsert recomputes only the changed dates from the trips table.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import pricing, revenue
 from ..operators.reconstruct import expand_copies, trips_with_copies
 from ..session import fresh_folder
-from ..sources import versioned
+from ..sources import dated
 from ..sources.segments import drop_vacant, valid_segments
 from .commands import TRIP_COLUMNS, JobResult
 
@@ -36,36 +36,21 @@ def _written(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def replace_taxi_trips(
-    spark: SparkSession,
-    table_folder: str,
-    affected: DataFrame,
-    new_trips: DataFrame,
-    metadata: dict,
-) -> JobResult:
+def replace_taxi_trips(table: str, affected: DataFrame, new_trips: DataFrame, **noted) -> JobResult:
     """Replace every stored trip of the ``affected`` taxis (one ``taxi_id`` column) with ``new_trips``.
 
-    Only date partitions holding an old or new trip of those taxis are rewritten; in
-    them, other taxis' rows are carried over unchanged.
+    Only dates that hold an old or new trip of those taxis are rewritten; on them, other
+    taxis' rows are carried over unchanged. The changed dates are noted with the change.
     """
+    spark = affected.sparkSession
     # Both are read several times below; written once, they are not computed again each time.
     taxis = _written(affected.select("taxi_id").distinct(), "affected-taxis")
     new_trips = _written(new_trips.select(*TRIP_COLUMNS), "new-trips")
-    old = versioned.read_table(spark, table_folder)
-    old_affected = old.join(taxis, "taxi_id", "left_semi")
-    changed = sorted(set(_dates(old_affected)) | set(_dates(new_trips)))
-    metadata = {**metadata, "changed_dates": ",".join(changed)}
-    if not changed:
-        manifest = versioned.publish_metadata(spark, table_folder, metadata)
-        return JobResult(versioned.read_table(spark, table_folder), {"changed_dates": [], "version": manifest["version"]})
-    kept = versioned.read_partitions(spark, table_folder, changed).join(taxis, "taxi_id", "left_anti")
-    content = kept.select(*TRIP_COLUMNS).unionByName(new_trips)
-    manifest = versioned.write_partitions(
-        spark, content, table_folder, "trip_date", replace="touched", touched=changed, metadata=metadata
-    )
-    return JobResult(
-        versioned.read_table(spark, table_folder), {"changed_dates": changed, "version": manifest["version"]}
-    )
+    old_affected = dated.read(spark, table).join(taxis, "taxi_id", "left_semi")
+    changed = sorted({*_dates(old_affected), *_dates(new_trips)})
+    kept = dated.read(spark, table, changed).join(taxis, "taxi_id", "left_anti")
+    dated.replace(kept.select(*TRIP_COLUMNS).unionByName(new_trips), table, "trip_date", changed, changed_dates=",".join(changed), **noted)
+    return JobResult(dated.read(spark, table), {"changed_dates": changed})
 
 
 def merge_late_segments(spark: SparkSession, lines: DataFrame, table_folder: str, t0, t1) -> JobResult:
@@ -74,17 +59,14 @@ def merge_late_segments(spark: SparkSession, lines: DataFrame, table_folder: str
     ``lines`` has ``line_id, received_at, line``. A rerun with the same ``t1`` finds the
     table already at that cutoff and changes nothing.
     """
-    manifest = versioned.current_manifest(spark, table_folder)
-    if manifest is None:
-        raise FileNotFoundError(f"no trips table in {table_folder}")
-    if manifest.get("metadata", {}).get(CUTOFF_KEY) == str(t1):
-        return JobResult(versioned.read_table(spark, table_folder), {"changed_dates": [], "version": manifest["version"]})
+    if (dated.notes(spark, table_folder) or {}).get(CUTOFF_KEY) == str(t1):
+        return JobResult(dated.read(spark, table_folder), {"changed_dates": []})
     received = F.col("received_at")
     fresh = lines.where((received > F.lit(t0)) & (received <= F.lit(t1)))
     affected = drop_vacant(valid_segments(fresh)).select("taxi_id").distinct()
     upto = valid_segments(lines.where(received <= F.lit(t1))).join(affected, "taxi_id", "left_semi")
     new_trips = expand_copies(trips_with_copies(upto, "compat")).select(*TRIP_COLUMNS)
-    return replace_taxi_trips(spark, table_folder, affected, new_trips, {CUTOFF_KEY: str(t1)})
+    return replace_taxi_trips(table_folder, affected, new_trips, **{CUTOFF_KEY: t1})
 
 
 def airport_revenue_of(trips: DataFrame) -> DataFrame:
@@ -93,33 +75,24 @@ def airport_revenue_of(trips: DataFrame) -> DataFrame:
 
 
 def build_daily_revenue(spark: SparkSession, trips_folder: str, revenue_folder: str) -> JobResult:
-    """Publish the full daily airport revenue of a trips table as a date-partitioned table."""
-    daily = airport_revenue_of(versioned.read_table(spark, trips_folder))
-    versioned.write_partitions(spark, daily, revenue_folder, "trip_date")
-    return JobResult(versioned.read_table(spark, revenue_folder))
+    """Write the daily airport revenue of a whole trips table."""
+    dated.replace(airport_revenue_of(dated.read(spark, trips_folder)), revenue_folder, "trip_date")
+    return JobResult(dated.read(spark, revenue_folder))
 
 
-def upsert_daily_revenue(spark: SparkSession, trips_folder: str, revenue_folder: str, changed_dates) -> JobResult:
+def upsert_daily_revenue(spark: SparkSession, trips_folder: str, revenue_folder: str, changed_dates, **noted) -> JobResult:
     """Recompute revenue for ``changed_dates`` from the trips table and rewrite only dates that differ.
 
-    Dates without airport trips any more are removed; if nothing differs no version is
-    published, so a rerun changes nothing.
+    Dates without airport trips any more are removed. If nothing differs, a rerun changes nothing.
     """
     dates = sorted(str(d) for d in changed_dates)
-    if not dates:
-        return JobResult(versioned.read_table(spark, revenue_folder), {"rewritten": [], "removed": []})
-    fresh = airport_revenue_of(versioned.read_partitions(spark, trips_folder, dates)).collect()
-    stored = versioned.read_partitions(spark, revenue_folder, dates).collect()
-    new = {str(r.trip_date): r.revenue for r in fresh}
-    old = {str(r.trip_date): r.revenue for r in stored}
+    fresh = _written(airport_revenue_of(dated.read(spark, trips_folder, dates)), "new-revenue")
+    new = {str(r.trip_date): r.revenue for r in fresh.collect()}
+    old = {str(r.trip_date): r.revenue for r in dated.read(spark, revenue_folder, dates).collect()}
     # Sums of the same fares may differ in the last digits from run to run.
     rewritten = sorted(d for d in new if d not in old or not isclose(old[d], new[d], rel_tol=1e-9))
     removed = sorted(d for d in old if d not in new)
-    if rewritten or removed:
-        rows = airport_revenue_of(versioned.read_partitions(spark, trips_folder, rewritten)) if rewritten else None
-        if rows is None:
-            rows = spark.createDataFrame([], "trip_date date, revenue double")
-        versioned.write_partitions(
-            spark, rows, revenue_folder, "trip_date", replace="touched", touched=rewritten + removed
-        )
-    return JobResult(versioned.read_table(spark, revenue_folder), {"rewritten": rewritten, "removed": removed})
+    if rewritten or removed or noted:
+        rows = fresh.where(F.col("trip_date").cast("string").isin(rewritten))
+        dated.replace(rows, revenue_folder, "trip_date", rewritten + removed, **noted)
+    return JobResult(dated.read(spark, revenue_folder), {"rewritten": rewritten, "removed": removed})

@@ -9,7 +9,7 @@ from cabtrace.operators.reconstruct import trips_with_copies
 from cabtrace.operators.sessions import trip_sessions
 from cabtrace.plans import endpoints, inputs, segments, stored, trips
 from cabtrace.sources.segments import drop_vacant
-from cabtrace.sources import versioned
+from cabtrace.sources import dated
 
 SCALE = "sf0.01"
 
@@ -96,7 +96,7 @@ def test_stored_trips_round_trip_through_text(spark, root, scratch):
     assert norm(back) == norm(orig)
 
 
-def test_versioned_rebuild_is_idempotent(spark, root, scratch):
+def test_rebuild_is_idempotent(spark, root, scratch):
     from cabtrace.plans.commands import trips_table_rebuild
 
     folder = os.path.join(scratch, "trips")
@@ -104,7 +104,7 @@ def test_versioned_rebuild_is_idempotent(spark, root, scratch):
     first = _multiset(trips_table_rebuild(spark, lines, folder).report.select("taxi_id", "trip_no", "trip_date"))
     second = _multiset(trips_table_rebuild(spark, lines, folder).report.select("taxi_id", "trip_no", "trip_date"))
     assert first == second
-    assert versioned.current_manifest(spark, folder)["version"] == 1
+    assert dated.parts(spark, folder) == sorted({str(date) for _, _, date in first})
     expected = _multiset(trips.reconstruct_trips(spark, root).select("taxi_id", "trip_no", "trip_date"))
     assert first == expected
 
