@@ -197,6 +197,30 @@ def distinct_taxis_per_day(valid: DataFrame) -> DataFrame:
     )
 
 
+# Size of the sketches of distinct taxis, as a power of two: 16 KB and an error of about 1%.
+SKETCH_SIZE = 14
+
+
+def taxi_sketches(valid: DataFrame) -> DataFrame:
+    """One sketch per start date of the taxis that reported then."""
+    return valid.groupBy(F.to_date("start_ts").alias("day")).agg(F.hll_sketch_agg("taxi_id", F.lit(SKETCH_SIZE)).alias("taxis"))
+
+
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per day for all taxis in any of its ``sketches``."""
+    return sketches.groupBy("day").agg(F.hll_union_agg("taxis").alias("taxis"))
+
+
+def rolling_taxis(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct taxis in the 7 and 28 days up to each day that has a sketch."""
+    reach = sketches.select(F.explode(F.sequence(F.lit(0), F.lit(27))).alias("ago"), F.expr("date_add(day, ago)").alias("end_date"), "taxis")
+    reach = reach.join(sketches.select(F.col("day").alias("end_date")), "end_date")
+    return reach.groupBy("end_date").agg(
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("ago") < 7, F.col("taxis")))).alias("taxis_7d"),
+        F.hll_sketch_estimate(F.hll_union_agg("taxis")).alias("taxis_28d"),
+    )
+
+
 def taxi_activity_span(valid: DataFrame, taxis: DataFrame) -> DataFrame:
     """Registry joined with per-taxi volume; tracks are aggregated before the join."""
     per_taxi = valid.groupBy(F.col("taxi_id").cast("bigint").alias("taxi_id")).agg(

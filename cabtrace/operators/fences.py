@@ -64,6 +64,18 @@ def _zone_cells(level: Column) -> Column:
     return F.array_distinct(F.array(*around))
 
 
+def cell_of(km: float, lat: Column, lon: Column) -> Column:
+    """The cell of a point on a grid for finding others within ``km``."""
+    return _point_cell(_level(F.lit(km)), lat, lon)
+
+
+def cells_around(km: float, lat: Column, lon: Column) -> Column:
+    """The distinct cells in which all points within ``km`` of a point lie, by :func:`cell_of`."""
+    level = _level(F.lit(km))
+    band = F.floor(lat / _height(level))
+    return F.array_distinct(F.array(*(_cell(level, band + F.lit(up), lon, east) for up in (-1, 0, 1) for east in (-1, 0, 1))))
+
+
 def _zones(fences: DataFrame) -> tuple[DataFrame, Column]:
     """Zones with their ``level``, and the levels that occur (eight at most) as an array constant."""
     zones = fences.select("fence_id", "center_lat", "center_lon", "radius_km", _level(F.col("radius_km") * 2).alias("level"))

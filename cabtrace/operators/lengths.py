@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.geo import AIRPORT_LAT, AIRPORT_LON, AIRPORT_RADIUS_KM, flat_km, grid_cell
+from ..functions.geo import AIRPORT_LAT, AIRPORT_LON, AIRPORT_RADIUS_KM, flat_km, grid_cell, legs_length_km, path_legs
 from ..functions.text import where_parsed
 from .pricing import fare
 from .revenue import company_key
@@ -70,14 +70,32 @@ def length_histogram(plausible: DataFrame) -> DataFrame:
     return plausible.groupBy("distance_km").agg(F.count(F.lit(1)).alias("trip_count")).orderBy("distance_km")
 
 
+def trip_ends(trips: DataFrame) -> DataFrame:
+    """Reduce reconstructed trips to their ends: one row per trip with the columns of an endpoint trip and ``path_km``.
+
+    ``trips`` have ``trip_start`` and ``trip_end``. Epochs are whole seconds of the local wall clock.
+    """
+    seconds = "timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {})"
+    last = F.element_at("path", -1)
+    return trips.select(
+        "taxi_id",
+        "trip_no",
+        F.expr(seconds.format("trip_start")).cast("bigint").alias("start_epoch"),
+        F.col("path")[0]["lat"].alias("start_lat"),
+        F.col("path")[0]["lon"].alias("start_lon"),
+        F.expr(seconds.format("trip_end")).cast("bigint").alias("end_epoch"),
+        last["lat"].alias("end_lat"),
+        last["lon"].alias("end_lon"),
+        legs_length_km(path_legs("path")).alias("path_km"),
+    )
+
+
 def monthly_length_histogram(plausible: DataFrame) -> DataFrame:
     """``month, distance_km, trip_count`` and the bin's ``share`` of the month's trips.
 
     ``month`` is the first day of the month in which a trip starts, null outside the years 1 to 9999.
     """
-    day = epoch_day(F.col("start_epoch"))
-    start = F.when(day.between(*CALENDAR_DAYS), day).cast("int")
-    month = F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), start), "month")
+    month = F.trunc(epoch_date(F.col("start_epoch")), "month")
     bins = plausible.groupBy(month.alias("month"), "distance_km").agg(F.count(F.lit(1)).alias("trip_count"))
     return bins.withColumn("share", F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("month")))
 
@@ -106,8 +124,9 @@ def epoch_day(epoch: Column) -> Column:
 
 
 def epoch_date(epoch: Column) -> Column:
-    """Calendar date of an epoch read as wall-clock seconds (no zone shift)."""
-    return F.date_add(F.lit("1970-01-01").cast("date"), epoch_day(epoch).cast("int"))
+    """Calendar date of an epoch read as wall-clock seconds (no zone shift), null outside the years 1 to 9999."""
+    day = epoch_day(epoch)
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.when(day.between(*CALENDAR_DAYS), day).cast("int"))
 
 
 def epoch_hour(epoch: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import where_parsed
 from .activity import with_grand_total
 
 PARSED_FIELDS = (
@@ -74,3 +75,14 @@ def repeated_trajectories(trips: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .select("taxi_id", "trip_date", F.size("path").alias("points"), "copies", "first_line_id")
     )
+
+
+def by_month(checked: DataFrame) -> DataFrame:
+    """Each raw line once for the month in which its segment starts, and once for that in which it ends if that is another.
+
+    ``checked`` are lines with the parse of :func:`check_segment_lines`. Lines with other faults
+    stay in, those without readable times are in no month.
+    """
+    months = F.array_distinct(F.array(*(F.trunc(F.to_date(f"_{end}_ts"), "month") for end in ("start", "end"))))
+    readable = ~F.coalesce(F.col("reject_reason").isin("field_count", "timestamp"), F.lit(False))
+    return where_parsed(checked, readable).select(F.explode(months).alias("month"), "line_id", "line")

@@ -63,6 +63,7 @@ def _trip_groups(rows: DataFrame, spec: bool, voids: dict) -> DataFrame:
     void_aggs = [F.min(F.when(v, seq)).alias(f"_fv_{name}") for name, v in voids.items()]
     grouped = rows.groupBy("taxi_id", "trip_no").agg(
         F.min_by(opening_time, seq).alias("trip_start"),
+        F.max_by("end_ts", F.when(points.isNotNull(), seq)).alias("trip_end"),
         F.array_sort(F.collect_list(F.when(points.isNotNull(), F.struct(seq.alias("seq"), points.alias("pts"))))).alias(
             "_parts"
         ),
@@ -92,7 +93,7 @@ def trips_with_copies(
 
     ``valid`` holds validated segments (already strict for ``spec``). Columns:
     ``taxi_id, trip_no, trip_date, path, copies`` and those named in ``extra``, which may
-    be ``trip_start``, the time of the first path point.
+    be ``trip_start`` and ``trip_end``, the times of the first and last path point.
     """
     if mode not in ("compat", "spec"):
         raise ValueError(f"unknown reconstruction mode {mode!r}")

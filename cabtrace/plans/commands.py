@@ -13,16 +13,18 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import lengths, pricing, revenue
+from ..operators import activity, lengths, pricing, revenue
+from ..operators.quality import by_month
 from ..operators.reconstruct import expand_copies, trips_with_copies
 from ..session import fresh_folder
 from ..sources import dated
-from ..sources.endpoint_trips import load_endpoint_trips
+from ..sources.endpoint_trips import endpoint_trip_text, load_endpoint_trips
 from ..sources.reports import read_report, write_report
 from ..functions.text import where_parsed
-from ..sources.segments import COMPAT_STATUSES, SPEC_STATUSES, parse_segment_lines, valid_segments
+from ..sources.segments import COMPAT_STATUSES, SPEC_STATUSES, check_segment_lines, parse_segment_lines, valid_segments
 from ..sources.trajectories import parse_trajectory_lines, trajectory_text, write_trajectory_text
 from ..tables import read_table, spread
+from . import inputs
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +68,15 @@ def trip_length_report(spark: SparkSession, trips_path: str, out_folder: str) ->
     return JobResult(report)
 
 
+def _count_rejects(spark: SparkSession, segments_path: str, statuses=COMPAT_STATUSES) -> dict[str, int]:
+    """Lines per reason for which they are rejected, and those that are ``ok``."""
+    parsed = parse_segment_lines(_read_lines(spark, segments_path), statuses)
+    reasons = parsed.groupBy(F.coalesce("reject_reason", F.lit("ok")).alias("reason")).agg(F.count(F.lit(1)).alias("n"))
+    rejects = {r["reason"]: r["n"] for r in reasons.collect()}
+    log.info("segment validation outcomes: %s", rejects)
+    return rejects
+
+
 def ride_revenue_report(
     spark: SparkSession,
     segments_path: str,
@@ -80,14 +91,7 @@ def ride_revenue_report(
     """
     _ensure_absent(spark, trips_folder, revenue_folder)
     strict = mode == "spec"
-    parsed = parse_segment_lines(_read_lines(spark, segments_path), SPEC_STATUSES if strict else COMPAT_STATUSES)
-    rejects = {
-        r["reason"]: r["n"]
-        for r in parsed.groupBy(F.coalesce("reject_reason", F.lit("ok")).alias("reason"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    }
-    log.info("segment validation outcomes: %s", rejects)
+    rejects = _count_rejects(spark, segments_path, SPEC_STATUSES if strict else COMPAT_STATUSES)
     valid = valid_segments(_read_lines(spark, segments_path), strict=strict)
     trips = expand_copies(trips_with_copies(valid, mode))
     trips = trips.select(*TRIP_COLUMNS)
@@ -104,16 +108,27 @@ def ride_revenue_report(
     return JobResult(report, {"rejects": rejects})
 
 
-def revenue_from_stored_trajectories(spark: SparkSession, trajectories_path: str, revenue_folder: str) -> JobResult:
-    """The revenue step alone, on stored trajectory text: skipped lines are counted.
+def _read_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Stored trips in any form that the jobs here write, with a flag ``parsed``: trajectory text, a table of its lines, or a trips table."""
+    if _holds_parquet(spark, path):
+        table = spark.read.parquet(path)
+        if {"trip_date", "path"} <= set(table.columns):
+            return table.select("trip_date", "path", F.lit(True).alias("parsed"))
+        if "line" not in table.columns:
+            raise ValueError(f"{path} holds neither trips nor lines, but {table.columns}")
+    return parse_trajectory_lines(_read_lines(spark, path)).select("trip_date", "path", "parsed")
+
+
+def revenue_from_stored_trajectories(spark: SparkSession, trips_path: str, revenue_folder: str) -> JobResult:
+    """The revenue step alone, from trips that an earlier run stored as text or as a table; skipped lines are counted.
 
-    One aggregation pass over the lines gives, per trip date, the airport revenue and
+    One aggregation pass over the trips gives, per trip date, the airport revenue and
     trip count, and the number of unparsable lines. That small result is written once
     as a table in the shared folder, so the report, the counts and the returned rows
     read it instead of parsing the input again.
     """
     _ensure_absent(spark, revenue_folder)
-    parsed = parse_trajectory_lines(_read_lines(spark, trajectories_path)).withColumn("copies", F.lit(1).cast("bigint"))
+    parsed = _read_trips(spark, trips_path).withColumn("copies", F.lit(1).cast("bigint"))
     flagged = pricing.priced_with_flags(parsed)
     airport = F.col("parsed") & F.coalesce(F.col("passes_compat"), F.lit(False))
     summary = (
@@ -169,6 +184,47 @@ def export_trajectory_text(spark: SparkSession, segments_path: str, out_folder:
     return JobResult(spark.read.text(out_folder).withColumnRenamed("value", "line"))
 
 
+def ride_revenue_text(spark: SparkSession, segments_path: str, trips_folder: str, revenue_folder: str) -> JobResult:
+    """The ride-revenue job with plain text between its steps: trips are stored as text, and revenue comes from that text alone.
+
+    If the second step fails, :func:`revenue_from_stored_trajectories` takes up the stored trips.
+    """
+    _ensure_absent(spark, trips_folder, revenue_folder)
+    rejects = _count_rejects(spark, segments_path)
+    export_trajectory_text(spark, segments_path, trips_folder)
+    result = revenue_from_stored_trajectories(spark, trips_folder, revenue_folder)
+    return JobResult(result.report, {"rejects": rejects, **result.counts})
+
+
+def endpoint_trip_dataset(spark: SparkSession, root: str, out_folder: str) -> DataFrame:
+    """Write the ends of each complete ride as a text line that the trip-length job reads, and return them as rows."""
+    trips = inputs.spec_trip_ends(spark, root).drop("path_km")
+    endpoint_trip_text(trips).write.text(out_folder)
+    return trips
+
+
+def monthly_segment_datasets(spark: SparkSession, lines: DataFrame, out_folder: str) -> DataFrame:
+    """Write the raw lines of each month, unchanged, as text into a folder of its own, and return them as rows."""
+    months = by_month(check_segment_lines(lines, keep=("line_id", "line")))
+    months.select("month", "line").hint("rebalance", "month").write.partitionBy("month").text(out_folder)
+    return months
+
+
+def update_taxi_sketches(spark: SparkSession, lines: DataFrame, table_folder: str) -> DataFrame:
+    """Add ``lines`` to a table with one small sketch of the active taxis per date, and return that table.
+
+    Only the sketches of the dates in ``lines`` change, and older lines are never read again.
+    """
+    new = activity.taxi_sketches(valid_segments(lines))
+    if dated.notes(spark, table_folder) is not None:
+        days = [str(r.day) for r in new.select("day").collect()]
+        new = activity.merge_sketches(new.union(dated.read(spark, table_folder, days)))
+        dated.replace(new, table_folder, "day", days)
+    else:
+        dated.replace(new, table_folder, "day")
+    return dated.read(spark, table_folder)
+
+
 # Queries over a folder of tables: run the job into fresh folders and return what it wrote.
 
 
@@ -219,6 +275,20 @@ def export_trajectory_text_query(spark: SparkSession, root: str) -> DataFrame:
     return export_trajectory_text(spark, _table_path(root, "segment_lines"), fresh_folder(spark, "trajectory-text")).report
 
 
+def endpoint_trip_dataset_query(spark: SparkSession, root: str) -> DataFrame:
+    return endpoint_trip_dataset(spark, root, fresh_folder(spark, "endpoint-trips"))
+
+
+def monthly_segment_datasets_query(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_segment_datasets(spark, read_table(spark, root, "segment_lines"), fresh_folder(spark, "monthly-segments"))
+
+
+def rolling_active_taxis_query(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct taxis in the 7 and 28 days up to each date, from stored sketches of single dates."""
+    sketches = update_taxi_sketches(spark, read_table(spark, root, "segment_lines"), fresh_folder(spark, "taxi-sketches"))
+    return activity.rolling_taxis(sketches)
+
+
 __all__ = [
     "JobResult",
     "trip_length_report",
@@ -227,5 +297,9 @@ __all__ = [
     "segments_ingest_batch",
     "trips_table_rebuild",
     "export_trajectory_text",
+    "ride_revenue_text",
+    "endpoint_trip_dataset",
+    "monthly_segment_datasets",
+    "update_taxi_sketches",
     "trajectory_text",
 ]

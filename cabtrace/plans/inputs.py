@@ -11,7 +11,7 @@ from ..operators.speeds import with_speeds
 from ..sources.endpoint_trips import load_endpoint_trips
 from ..sources.segments import parse_segment_lines, valid_segments, COMPAT_STATUSES, SPEC_STATUSES
 from ..sources.trajectories import load_trajectories
-from ..operators.lengths import endpoint_trip_metrics, plausible_trips
+from ..operators.lengths import endpoint_trip_metrics, plausible_trips, trip_ends
 from ..tables import read_table
 
 
@@ -42,6 +42,12 @@ def spec_trips(spark: SparkSession, root: str) -> DataFrame:
     return trips_with_copies(valid(spark, root, strict=True), "spec")
 
 
+def spec_trip_ends(spark: SparkSession, root: str) -> DataFrame:
+    """First and last point and time of each ride of the specified reconstruction, and its ``path_km``."""
+    trips = trips_with_copies(valid(spark, root, strict=True), "spec", extra=("trip_start", "trip_end"))
+    return trip_ends(trips)
+
+
 def endpoint_parsed(spark: SparkSession, root: str) -> DataFrame:
     return load_endpoint_trips(read_table(spark, root, "trip_lines"))
 

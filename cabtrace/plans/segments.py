@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import AIRPORT_LAT, AIRPORT_LON, AIRPORT_RADIUS_KM, leg_hits
-from ..operators import activity, quality, speeds
+from ..operators import activity, continuity, quality, speeds
+from ..operators.areas import busy_areas
 from ..operators.fences import fence_dwell_times as dwell
 from ..operators.repair import repair_spikes
 from ..operators.sessions import trip_sessions as sessions
@@ -132,3 +133,19 @@ def distinct_taxis_per_day_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def fence_dwell_times(spark: SparkSession, root: str) -> DataFrame:
     return dwell(inputs.deduplicated_speeds(spark, root), read_table(spark, root, "fences"))
+
+
+def continuous_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The unbroken track that each distinct segment belongs to, which tells vehicles with the same id apart."""
+    return continuity.continuous_tracks(inputs.deduplicated(spark, root))
+
+
+def fleet_positions_by_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Where every taxi was at each full minute, for animated maps."""
+    return continuity.positions_by_minute(inputs.deduplicated_speeds(spark, root))
+
+
+def busy_pickup_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Areas of touching 0.001-degree cells with many pickups."""
+    events = activity.pickup_dropoff_events(inputs.deduplicated(spark, root))
+    return busy_areas(events.where("event = 'pickup'"))

@@ -13,6 +13,7 @@ from ..operators.fences import fence_crossings
 from ..operators.fences import fence_revenue as zone_revenue
 from ..operators.reconstruct import expand_copies, trips_with_copies, trips_with_copies_by_limit
 from ..operators.repair import repair_spikes
+from ..operators import sharing
 from ..sources.segments import drop_vacant
 from ..tables import read_table
 from . import inputs
@@ -150,3 +151,9 @@ def speed_limit_sensitivity(spark: SparkSession, root: str, limits=SENSITIVITY_L
         F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
         F.coalesce("trip_count", F.lit(0).cast("bigint")).alias("trip_count"),
     )
+
+
+def shareable_rides(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of rides that one taxi could have served together."""
+    trips = inputs.spec_trip_ends(spark, root)
+    return sharing.shareable_rides(trips)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import parse_decimal, parse_int32
+from ..functions.text import parse_decimal, parse_int32, plain_decimal
 
 NUMERIC_COLUMNS = ("start_epoch", "start_lat", "start_lon", "end_epoch", "end_lat", "end_lon")
 
@@ -37,3 +37,10 @@ def load_endpoint_trips(trip_lines: DataFrame) -> DataFrame:
         *[F.when(ok, F.col(c)).alias(c) for c in NUMERIC_COLUMNS],
         "reject_reason",
     )
+
+
+def endpoint_trip_text(trips: DataFrame) -> DataFrame:
+    """One ``line`` per trip, from which :func:`load_endpoint_trips` reads the same numbers."""
+    fields = ["taxi_id", *NUMERIC_COLUMNS]
+    text = [plain_decimal(F.col(c)) if c.endswith(("lat", "lon")) else F.col(c).cast("string") for c in fields]
+    return trips.select(F.concat_ws(" ", *text).alias("line"))

@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 def report_lines(report: DataFrame, key: str, value: str) -> DataFrame:
     """``key<TAB>value`` lines in ascending key order; dates print as ``yyyy-MM-dd``."""
     key_text = F.col(key).cast("string")
-    return report.orderBy(key).select(F.concat_ws("\t", key_text, F.col(value).cast("string")).alias("value"))
+    return report.repartition(1).sortWithinPartitions(key).select(F.concat_ws("\t", key_text, F.col(value).cast("string")).alias("value"))
 
 
 def write_report(report: DataFrame, key: str, value: str, folder: str) -> None:
     """Write a report as one ordered text file; fails if ``folder`` already exists.
 
-    A report has one row per bin or date, so a single output file is small; the global
-    sort produces range partitions that ``coalesce(1)`` concatenates in order.
+    A report has one row per bin or date, so one task can sort and write it.
     """
-    report_lines(report, key, value).coalesce(1).write.mode("errorifexists").text(folder)
+    report_lines(report, key, value).write.mode("errorifexists").text(folder)
 
 
 def read_report(spark: SparkSession, folder: str, key_type: str, value_type: str, key: str, value: str) -> DataFrame:
