@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabtrace.llm.components import connected_components
+from cabtrace.operators.components import connected_components
 from cabtrace.llm.ragged import text_slices
 from cabtrace.session import shared_root
 
