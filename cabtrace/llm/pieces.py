@@ -35,9 +35,10 @@ SLICE_BYTES = 1 << 20
 SHORT_WORD = 64
 JOINED_CHARACTERS = 50_000
 # Different words of which a task keeps the pieces.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 150_000
 # Words with all spaces before them, as these can form pieces of their own.
 SPACED_WORD = re.compile(rb" +[^ ]*")
+DECODED_ROWS = 500
 EDITS = "array<struct<score:double,edits:array<struct<at:int,n:int,ids:array<int>>>>>"
 
 
@@ -354,7 +355,8 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw = piece_bytes(SentencePieceProcessor(model_proto=shared.value))
-        for batch in batches:
+        # A few rows at a time, as Spark joins the rows of this size to batches of many megabytes.
+        for batch in (b.slice(i, DECODED_ROWS) for b in batches for i in range(0, b.num_rows, DECODED_ROWS)):
             column = batch.column("ids")
             texts = []
             for i in range(len(column)):
