@@ -35,10 +35,12 @@ SLICE_BYTES = 1 << 20
 SHORT_WORD = 64
 JOINED_CHARACTERS = 50_000
 # Different words of which a task keeps the pieces.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 250_000
 # Words with all spaces before them, as these can form pieces of their own.
 SPACED_WORD = re.compile(rb" +[^ ]*")
 DECODED_ROWS = 500
+# Where the columns of ``merge`` begin in a row of the word table.
+MERGED = 4
 EDITS = "array<struct<score:double,edits:array<struct<at:int,n:int,ids:array<int>>>>>"
 
 
@@ -90,9 +92,9 @@ class PieceModel:
         self.known |= {c: self.unknown for c, s in self.known.items() if len(c) == 1 and (s == PREFIX or s < OUT_OF_REACH)}
         # The closest words of different texts are often the same ones.
         self.n_best = lru_cache(20_000)(weakly(self.n_best))
-        self.table = WordTable(weakly(self.segment), KNOWN_WORDS)
+        # Of each word what ``segment`` and then what ``merge`` returns.
+        self.table = WordTable(weakly(self.look_up), KNOWN_WORDS)
         self.flat = np.zeros(0, np.int32)
-        self.merges = WordTable(weakly(self.merge), KNOWN_WORDS)
         self.merged = np.zeros(0, np.int32)
         # Beginnings of pieces as a tree: a node and the next character lead to the next node.
         self.longest = max(map(len, self.known))
@@ -104,9 +106,12 @@ class PieceModel:
         self.node_id = np.array([-1, *(self.piece.get(text, -1) for text in nodes)], np.int32)
         self.node_score = np.array([-inf, *(self.known[text] if text in self.piece else -inf for text in nodes)])
 
+    def look_up(self, words: list[bytes]) -> np.ndarray:
+        return np.column_stack([self.segment(words), self.merge(words)])
+
     def merge(self, words: list[bytes]) -> np.ndarray:
         """Start and number in ``merged`` of the ids that the tokenizer gives each new part of a text."""
-        start = self.merges.end()
+        start = self.table.end(MERGED)
         texts = [w.decode() for w in words]
         found = self.library.encode(texts, num_threads=1) if texts else []
         for i, text in enumerate(texts):
@@ -322,15 +327,20 @@ def encode_n_best(docs: DataFrame, model_path: str, n: int = 3) -> DataFrame:
         for batch, texts in text_slices(batches, SLICE_BYTES):
             words = [t.split(b" ") for t in texts]
             lengths = np.array([len(w) for w in words], np.int64)
-            rows = model.table([w for ws in words for w in ws])
+            parts = list(map(spaced_words, texts, words))
+            odd = [p for p, ws in zip(parts, words) if p is not ws]
+            found = model.table([w for ws in (*words, *odd) for w in ws])
+            rows = found[: lengths.sum()]
             best = id_lists(model.flat, rows, lengths)
             ends = np.cumsum(lengths)
             others = [_whole_text(model, ws, rows[e - len(ws) : e], n) for ws, e in zip(words, ends.tolist())]
-            parts = list(map(spaced_words, texts, words))
-            merged = model.merges([w for ws in parts for w in ws])
+            # The parts of most texts are their words; those of the others come after all words.
+            counts, moved = np.array([len(p) for p in parts], np.int64), np.array([p is not ws for p, ws in zip(parts, words)])
+            starts = np.where(moved, len(rows) + np.cumsum(counts * moved) - counts, ends - lengths)
+            merged = found[gather(np.arange(len(found)), starts, counts), MERGED:]
             columns = [
                 batch.column("doc_id"),
-                id_lists(model.merged, merged, np.array([len(ws) for ws in parts], np.int64)),
+                id_lists(model.merged, merged, counts),
                 best,
                 pa.array(segment_sums(rows[:, 2], lengths)),
                 pa.array(others, ALTERNATIVES),

@@ -69,9 +69,9 @@ class WordTable:
     def clear(self) -> None:
         self.index, self.values = {}, None
 
-    def end(self) -> int:
-        """Where the last run ends, for values that begin with the start and the length of a run."""
-        return int((self.values[:, 0] + self.values[:, 1]).max()) if self.index else 0
+    def end(self, column: int = 0) -> int:
+        """Where the last run ends, if values hold the start of a run in ``column`` and its length in the next one."""
+        return int((self.values[:, column] + self.values[:, column + 1]).max()) if self.index else 0
 
     def __call__(self, words: list[bytes]) -> np.ndarray:
         """One row of values for each word, in order."""

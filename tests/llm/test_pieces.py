@@ -99,7 +99,7 @@ def test_model_goes_with_its_last_reference(path):
     """Workers run many tasks, so a model must not wait for the garbage collector with all its words."""
     with open(path, "rb") as file:
         model = pieces.PieceModel(file.read())
-    model.table([b"some", b"words"]), model.merges([b"some"]), model.n_best("some", 2)
+    model.table([b"some", b"words"]), model.n_best("some", 2)
     gone = weakref.ref(model)
     gc.disable()
     try:
