@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import lengths, pricing, quality
 from ..operators.fences import fence_revenue
+from ..operators.routes import same_route
 from ..tables import read_table
 from . import inputs
 
@@ -30,6 +31,11 @@ def stored_trajectory_fence_revenue(spark: SparkSession, root: str) -> DataFrame
     return fence_revenue(inputs.stored_trips(spark, root), read_table(spark, root, "fences"))
 
 
+def same_route_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of stored trips along the same route, to compare rides over it."""
+    return same_route(inputs.stored_trips(spark, root))
+
+
 def stored_airport_revenue(trips: DataFrame) -> DataFrame:
     """Per trip date: fares and count of stored trips passing the airport under the compat geofence test."""
     airport = pricing.priced_with_flags(trips).where("passes_compat")

@@ -13,6 +13,7 @@ from ..operators.fences import fence_crossings
 from ..operators.fences import fence_revenue as zone_revenue
 from ..operators.reconstruct import expand_copies, trips_with_copies, trips_with_copies_by_limit
 from ..operators.repair import repair_spikes
+from ..operators.routes import frequent_stretches
 from ..operators import sharing
 from ..sources.segments import drop_vacant
 from ..tables import read_table
@@ -157,3 +158,8 @@ def shareable_rides(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of rides that one taxi could have served together."""
     trips = inputs.spec_trip_ends(spark, root)
     return sharing.shareable_rides(trips)
+
+
+def frequent_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of way that at least one in 200 rides drives, as sequences of grid cells."""
+    return frequent_stretches(inputs.spec_trips(spark, root))
