@@ -18,13 +18,15 @@ into one row per emitted copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.segments import drop_vacant
 from .sessions import number_trips
 from .speeds import SEGMENT_SPEED_LIMIT_KMPS, SPEC_SPEED_LIMIT_KMPS, overspeed_flag, with_speeds
 
+# What is known of a trip's first row, and the column that tells it.
+OPENING = {"line": "line_id", "kind": "kind", "time": "start_ts"}
 POINT_TYPE = "struct<lat:double,lon:double>"
 
 
@@ -64,6 +66,7 @@ def _trip_groups(rows: DataFrame, spec: bool, voids: dict) -> DataFrame:
     grouped = rows.groupBy("taxi_id", "trip_no").agg(
         F.min_by(opening_time, seq).alias("trip_start"),
         F.max_by("end_ts", F.when(points.isNotNull(), seq)).alias("trip_end"),
+        *(F.min_by(c, seq).alias(f"opening_{name}") for name, c in OPENING.items()),
         F.array_sort(F.collect_list(F.when(points.isNotNull(), F.struct(seq.alias("seq"), points.alias("pts"))))).alias(
             "_parts"
         ),
@@ -92,8 +95,10 @@ def trips_with_copies(
     """Reconstructed trips, one row per (taxi_id, trip_no) that is emitted at least once.
 
     ``valid`` holds validated segments (already strict for ``spec``). Columns:
-    ``taxi_id, trip_no, trip_date, path, copies`` and those named in ``extra``, which may
-    be ``trip_start`` and ``trip_end``, the times of the first and last path point.
+    ``taxi_id, trip_no, trip_date, path, copies`` and those named in ``extra``. These may be
+    ``trip_start`` and ``trip_end``, the times of the first and last path point; ``opening_line``,
+    ``opening_kind`` and ``opening_time``, the line id, transition and start time of the trip's first
+    row; and ``next_pickup``, the start time of the taxi's next pickup, whether or not that ride is emitted.
     """
     if mode not in ("compat", "spec"):
         raise ValueError(f"unknown reconstruction mode {mode!r}")
@@ -102,6 +107,11 @@ def trips_with_copies(
         limit_kmps = SPEC_SPEED_LIMIT_KMPS if spec else SEGMENT_SPEED_LIMIT_KMPS
     rows = _numbered_rows(valid, spec, limit_kmps, bucket_unit)
     grouped = _trip_groups(rows, spec, {"all": _voiding(spec, F.col("overspeed"))})
+    if "next_pickup" in extra:
+        # Backwards, as the last known value before a row is cheaper to find than the next one after it.
+        later = Window.partitionBy("taxi_id").orderBy(F.col("trip_no").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        pickup = F.when(F.col("opening_kind") == "pickup", F.col("opening_time"))
+        grouped = grouped.withColumn("next_pickup", F.last(pickup, ignorenulls=True).over(later))
     return grouped.where(F.col("copies_all") > 0).select(
         "taxi_id", "trip_no", "trip_date", "path", F.col("copies_all").alias("copies"), *extra
     )

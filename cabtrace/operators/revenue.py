@@ -111,3 +111,18 @@ def unpermitted_airport_rides(airport: DataFrame, taxis: DataFrame) -> DataFrame
         F.min("trip_date").alias("first_date"),
         F.max("trip_date").alias("last_date"),
     )
+
+
+def earnings_per_hour(priced: DataFrame, taxis: DataFrame, longest_cycle_s: int = 4 * 3600) -> DataFrame:
+    """What the taxis of each company earn per hour on airport rides and on others, the empty drive afterwards included.
+
+    ``priced`` rides have ``fare``, ``passes_spec``, ``opening_time`` and ``next_pickup``. A ride's cycle lasts until
+    the taxi's next pickup. Rides without one, or with a cycle longer than ``longest_cycle_s`` (a break
+    between shifts), are left out. Unknown taxis and companies form the null group.
+    """
+    registry = taxis.select("taxi_id", company_key(F.col("company")).alias("company_key"))
+    cycle = F.expr("timestampdiff(SECOND, opening_time, next_pickup)")
+    rides = priced.withColumn("_cycle_s", cycle).where(F.col("_cycle_s") <= longest_cycle_s)
+    groups = rides.join(registry, "taxi_id", "left").groupBy("company_key", F.col("passes_spec").alias("airport"))
+    totals = groups.agg(F.count(F.lit(1)).alias("trips"), F.sum("fare").alias("revenue"), (F.sum("_cycle_s") / F.lit(3600.0)).alias("cycle_hours"))
+    return totals.withColumn("revenue_per_hour", F.col("revenue") / F.nullif("cycle_hours", F.lit(0.0)))

@@ -1,10 +1,12 @@
-"""Routes that rides share: pairs of whole trips along one way, and the stretches of way that many trips drive."""
+"""Routes of rides: pairs of trips along one way, stretches of way that many trips drive, and thinner paths."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import product
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,3 +139,43 @@ def frequent_stretches(trips: DataFrame, one_in: int = 200, shortest: int = 3) -
         known = {r.route for r in spark.read.parquet(found[-1]).where(F.col("cells") == longest).select("route").toLocalIterator()}
         length, longest = longest, 2 * longest
     return spark.read.parquet(*found)
+
+
+def _kept_points(max_km: float):
+    """A function of the coordinates of paths that gives the positions of the points to keep."""
+
+    def keep(xs: pd.Series, ys: pd.Series) -> pd.Series:
+        kept = []
+        for x, y in zip(xs, ys):
+            stay = np.zeros(len(x), bool)
+            stay[[0, -1]] = True
+            parts = [(0, len(x) - 1)]
+            while parts:
+                a, b = parts.pop()
+                if b - a < 2:
+                    continue
+                dx, dy, px, py = x[b] - x[a], y[b] - y[a], x[a + 1 : b] - x[a], y[a + 1 : b] - y[a]
+                squared = dx * dx + dy * dy
+                share = np.clip((px * dx + py * dy) / squared, 0, 1) if squared else 0.0
+                far = np.hypot(px - share * dx, py - share * dy)
+                worst = int(far.argmax())
+                if far[worst] > max_km:
+                    middle = a + 1 + worst
+                    stay[middle] = True
+                    parts += [(a, middle), (middle, b)]
+            kept.append(np.flatnonzero(stay).astype(np.int32))
+        return pd.Series(kept)
+
+    return F.pandas_udf(keep, "array<int>")
+
+
+def thin_paths(trips: DataFrame, max_km: float = 0.05) -> DataFrame:
+    """Drop points of each ``path`` that lie within ``max_km`` of the leg between the kept points around them.
+
+    The first and last points stay. Between two kept points, the farthest dropped one is kept too if it lies
+    farther away, until none does. Adds ``points`` and ``kept``, the number of points before and after.
+    """
+    placed = trips.withColumn("_at", on_map("path"))
+    positions = placed.withColumn("_kept", _kept_points(max_km)(F.col("_at")["x"], F.col("_at")["y"]))
+    thinned = F.transform("_kept", lambda i: F.get("path", i))
+    return positions.withColumns({"points": F.size("path"), "kept": F.size("_kept"), "path": thinned}).drop("_at", "_kept")

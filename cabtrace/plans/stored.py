@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import lengths, pricing, quality
 from ..operators.fences import fence_revenue
-from ..operators.routes import same_route
+from ..operators.routes import same_route, thin_paths
 from ..tables import read_table
 from . import inputs
 
@@ -36,6 +36,11 @@ def same_route_trips(spark: SparkSession, root: str) -> DataFrame:
     return same_route(inputs.stored_trips(spark, root))
 
 
+def thin_stored_trajectories(spark: SparkSession, root: str) -> DataFrame:
+    """Stored trips with fewer points for maps and archives; no path moves by more than 50 metres."""
+    return thin_paths(inputs.stored_trips(spark, root).drop("copies"))
+
+
 def stored_airport_revenue(trips: DataFrame) -> DataFrame:
     """Per trip date: fares and count of stored trips passing the airport under the compat geofence test."""
     airport = pricing.priced_with_flags(trips).where("passes_compat")

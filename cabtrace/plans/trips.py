@@ -5,22 +5,32 @@ Every function takes ``(spark, root)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import pricing, revenue
+from ..operators.continuity import continuous_tracks
 from ..operators.fences import fence_crossings
 from ..operators.fences import fence_revenue as zone_revenue
+from ..operators.flows import publishable_flows
 from ..operators.reconstruct import expand_copies, trips_with_copies, trips_with_copies_by_limit
 from ..operators.repair import repair_spikes
 from ..operators.routes import frequent_stretches
 from ..operators import sharing
 from ..sources.segments import drop_vacant
+from ..session import fresh_folder
 from ..tables import read_table
 from . import inputs
 
+log = logging.getLogger(__name__)
+
 # Segment speed limits (km/s) compared by the sensitivity report; 0.056 is the compat default.
 SENSITIVITY_LIMITS = (0.028, 0.042, 0.056, 0.070, 0.084)
+KNOWN_STATUSES = "start_status IN ('E', 'M') AND end_status IN ('E', 'M')"
+# Several vehicles report under this taxi id.
+SHARED_TRACKER = 0
 
 
 def reconstruct_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -109,9 +119,7 @@ def airport_revenue_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def airport_revenue_after_repair(spark: SparkSession, root: str) -> DataFrame:
     """Daily airport revenue before and after mending single faulty GPS fixes, which void whole rides."""
-    repaired = repair_spikes(inputs.deduplicated(spark, root)).where(
-        F.col("start_status").isin("E", "M") & F.col("end_status").isin("E", "M")
-    )
+    repaired = repair_spikes(inputs.deduplicated(spark, root)).where(KNOWN_STATUSES)
     return revenue.repair_gain(
         pricing.airport_trips_spec(inputs.spec_trips(spark, root)),
         pricing.airport_trips_spec(trips_with_copies(repaired, "spec")),
@@ -163,3 +171,34 @@ def shareable_rides(spark: SparkSession, root: str) -> DataFrame:
 def frequent_routes(spark: SparkSession, root: str) -> DataFrame:
     """Stretches of way that at least one in 200 rides drives, as sequences of grid cells."""
     return frequent_stretches(inputs.spec_trips(spark, root))
+
+
+def publishable_trip_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trip counts between places for open publication, none resting on fewer than five taxis."""
+    flows, withheld = publishable_flows(inputs.spec_trips(spark, root))
+    for row in withheld.orderBy("month").collect():
+        log.info("%s: %d trips withheld", row.month, row.withheld)
+    return flows
+
+
+def shared_tracker_rides(spark: SparkSession, root: str) -> DataFrame:
+    """The true rides of the vehicles that share one taxi id: each continuous track counts as a vehicle.
+
+    Rides that begin without a pickup were cut by a lost segment and are left out.
+    """
+    folder = fresh_folder(spark, "shared-tracker")
+    inputs.deduplicated(spark, root).where(F.col("taxi_id") == SHARED_TRACKER).write.parquet(folder)
+    segments = spark.read.parquet(folder)
+    tracked = segments.drop("taxi_id").join(continuous_tracks(segments).select("line_id", F.col("track_id").alias("taxi_id")), "line_id")
+    rides = trips_with_copies(tracked.where(KNOWN_STATUSES), "spec", extra=("opening_line", "opening_kind"))
+    priced = pricing.priced_with_flags(rides.where(F.col("opening_kind") == "pickup"))
+    return priced.select(
+        F.col("opening_line").alias("line_id"), F.col("taxi_id").alias("track_id"), "trip_date", "path", "path_km", "fare", F.col("passes_spec").alias("airport")
+    )
+
+
+def airport_ride_earnings(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly earnings of each company on airport rides and on others, to judge the airport licence."""
+    segments = inputs.deduplicated(spark, root).where(F.col("taxi_id") != SHARED_TRACKER).where(KNOWN_STATUSES)
+    rides = pricing.priced_with_flags(trips_with_copies(segments, "spec", extra=("opening_time", "next_pickup")))
+    return revenue.earnings_per_hour(rides, read_table(spark, root, "taxis"))

@@ -49,6 +49,7 @@ def silent_taxi_alerts(lines: DataFrame, stretches_folder: str, alerts_folder: s
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if already_applied(stretches_folder, spark, batch_id):
+            hours.unpersist()
             return
         checked = check_segment_lines(batch, keep=("received_at",))
         # Rejected lines only move the clock. They count under no taxi.
@@ -57,6 +58,7 @@ def silent_taxi_alerts(lines: DataFrame, stretches_folder: str, alerts_folder: s
         hours = hours.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).drop("hour").persist()
         seen = hours.agg(F.min("first").alias("first"), F.max("last").alias("last")).first()
         if seen.last is None:
+            hours.unpersist()
             return
         noted = dated.notes(spark, stretches_folder)
         before = dt.datetime.fromisoformat(noted["clock"]) if noted else seen.first

@@ -1,4 +1,4 @@
-"""Shared routes and silent taxis, compared with plain loops over the same rows."""
+"""Routes, flows, earnings and silent taxis, compared with plain loops over the same rows."""
 
 import datetime as dt
 import math
@@ -8,8 +8,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cabtrace.operators import routes
-from cabtrace.plans import inputs
+from cabtrace.operators import flows, routes
+from cabtrace.plans import inputs, segments, trips
 from cabtrace.sources import dated
 from cabtrace.streaming import silences
 
@@ -119,3 +119,106 @@ def test_silent_taxis_in_any_order(spark, scratch):
         assert {w[:3] for w in want} <= set(alerts)
         if name == "by-time":
             assert len(alerts) == len(want)
+
+
+def plain_rides(rows):
+    """Rides of one vehicle whose segments are in order: (opening row, its position, path), each closed by a drop-off."""
+    found, ride, fresh = [], None, True
+    for at, r in enumerate(rows):
+        kind = (r.start_status, r.end_status)
+        if kind == ("E", "E"):
+            continue
+        if fresh or kind == ("E", "M"):
+            ride, opens = [r, at, [], True], True
+        else:
+            opens = False
+        fresh = kind == ("M", "E")
+        start, end = (r.start_lat, r.start_lon), (r.end_lat, r.end_lon)
+        ride[2] += ([start, end] if opens and kind == ("M", "M") else [end]) if opens or kind == ("M", "M") else []
+        ride[3] &= not r.overspeed
+        if kind == ("M", "E") and not opens and ride[3]:
+            found.append(ride[:3])
+    return found
+
+
+def in_order(rows):
+    of = defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r.start_ts, r.end_ts, r.start_status, r.end_status, r.start_lat, r.start_lon, r.end_lat, r.end_lon, r.line_id)):
+        if {r.start_status, r.end_status} <= {"E", "M"}:
+            of[r.taxi_id].append(r)
+    return of
+
+
+@pytest.fixture(scope="module")
+def cleaned(spark, root):
+    from cabtrace.operators.speeds import SPEC_SPEED_LIMIT_KMPS, with_speeds
+
+    return with_speeds(inputs.deduplicated(spark, root), SPEC_SPEED_LIMIT_KMPS).collect()
+
+
+def test_rides_of_a_shared_tracker(spark, root, cleaned):
+    track = {r.line_id: r.track_id for r in segments.continuous_tracks(spark, root).where("taxi_id = 0").collect()}
+    of = defaultdict(list)
+    for r in in_order(cleaned)[0]:
+        of[track[r.line_id]].append(r)
+    want = {(first.line_id, t): path for t, rows in of.items() for first, _, path in plain_rides(rows) if first.start_status == "E"}
+    got = trips.shared_tracker_rides(spark, root).collect()
+    assert {(r.line_id, r.track_id): [tuple(p) for p in r.path] for r in got} == want and len(got) == len(want) > 0
+    assert all(r.fare == pytest.approx(3.5 + 1.71 * r.path_km) for r in got)
+
+
+def test_earnings_per_hour(spark, root, cleaned):
+    total, seconds = Counter(), 0
+    for taxi, rows in in_order(cleaned).items():
+        for first, at, path in plain_rides(rows) if taxi else []:
+            pickup = next((r for r in rows[at + 1 :] if (r.start_status, r.end_status) == ("E", "M")), None)
+            cycle = pickup and (pickup.start_ts - first.start_ts).total_seconds()
+            if pickup and cycle <= 4 * 3600:
+                total["trips"] += 1
+                seconds += cycle
+    got = trips.airport_ride_earnings(spark, root).collect()
+    assert sum(r.trips for r in got) == total["trips"] > 0
+    assert sum(r.cycle_hours for r in got) == pytest.approx(seconds / 3600)
+    assert len({(r.company_key, r.airport) for r in got}) == len(got) and {r.airport for r in got} == {True, False}
+    assert all(r.revenue_per_hour == pytest.approx(r.revenue / r.cycle_hours) for r in got if r.cycle_hours)
+
+
+def test_flows_rest_on_enough_taxis(spark, root):
+    rng = random.Random(8)
+    made_up = [(rng.randrange(30), dt.date(2010, rng.choice([5, 6]), 3), [(37 + rng.gauss(0, 0.03), -122 + rng.gauss(0, 0.03)) for _ in range(2)]) for _ in range(800)]
+    real = [(r.taxi_id, r.trip_date, r.path) for r in inputs.spec_trips(spark, root).collect()]
+    for rows in (made_up, real, []):
+        left, want = rows, {}
+        for n in (100, 50, 20, 10):
+            groups = defaultdict(list)
+            for trip in left:
+                groups[(trip[1].replace(day=1), n, *(math.floor(v * n) for p in (trip[2][0], trip[2][-1]) for v in p))].append(trip)
+            done = {k: v for k, v in groups.items() if len({t[0] for t in v}) >= 5}
+            want |= {k: len(v) for k, v in done.items()}
+            left = [t for k, v in groups.items() if k not in done for t in v]
+        table = spark.createDataFrame(rows, "taxi_id int, trip_date date, path array<struct<lat:double,lon:double>>")
+        published, withheld = flows.publishable_flows(table)
+        assert {tuple(r)[:-1]: r.trips for r in published.collect()} == want
+        assert {r.month: r.withheld for r in withheld.collect()} == Counter(t[1].replace(day=1) for t in left)
+        assert rows is not made_up or len({k[1] for k in want}) > 1
+
+
+def test_thinner_paths(spark, root):
+    rng = random.Random(9)
+    walk = [(37.7, -122.4)]
+    for _ in range(3000):
+        walk.append((walk[-1][0] + rng.gauss(0, 0.0004), walk[-1][1] + rng.gauss(0, 0.0004)))
+    made_up = [(1, 1, DAY, walk), (2, 1, DAY, walk[:1]), (3, 1, DAY, walk[:1] * 5), (4, 1, DAY, [walk[0], (37.8, -122.4), walk[0]]), (4, 1, DAY, walk[:2])]
+    rows = made_up + [(r.line_id, r.taxi_id, r.trip_date, r.path) for r in inputs.stored_trips(spark, root).collect()]
+
+    def thin(path, at):
+        far = [to_path(p, [at[0], at[-1]]) for p in at[1:-1]]
+        if not far or max(far) <= 0.05:
+            return [path[0], path[-1]][: len(path)]
+        i = far.index(max(far)) + 1
+        return thin(path[: i + 1], at[: i + 1])[:-1] + thin(path[i:], at[i:])
+
+    got = routes.thin_paths(spark.createDataFrame(rows, TRIPS)).collect()
+    want = [(i, len(path), [tuple(p) for p in thin(path, flat(path))]) for i, _, _, path in rows]
+    assert sorted((r.line_id, r.points, [tuple(p) for p in r.path]) for r in got) == sorted(want)
+    assert all(r.kept == len(r.path) for r in got) and sum(r.kept for r in got) < sum(r.points for r in got)
