@@ -49,7 +49,6 @@ def silent_taxi_alerts(lines: DataFrame, stretches_folder: str, alerts_folder: s
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if already_applied(stretches_folder, spark, batch_id):
-            hours.unpersist()
             return
         checked = check_segment_lines(batch, keep=("received_at",))
         # Rejected lines only move the clock. They count under no taxi.
