@@ -16,6 +16,7 @@ from ..operators.fences import fence_dwell_times as dwell
 from ..operators.repair import repair_spikes
 from ..operators.sessions import trip_sessions as sessions
 from ..operators.tracks import shifts, vacant_runs
+from ..operators.travel_times import travel_times
 from ..sources.segments import drop_vacant
 from ..tables import read_table
 from . import inputs
@@ -149,3 +150,8 @@ def busy_pickup_areas(spark: SparkSession, root: str) -> DataFrame:
     """Areas of touching 0.001-degree cells with many pickups."""
     events = activity.pickup_dropoff_events(inputs.deduplicated(spark, root))
     return busy_areas(events.where("event = 'pickup'"))
+
+
+def airport_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """The usual driving time to the airport from every grid cell with a way there."""
+    return travel_times(inputs.deduplicated_speeds(spark, root))

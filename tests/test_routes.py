@@ -5,6 +5,7 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
+from heapq import heappop, heappush
 
 import pytest
 
@@ -222,3 +223,27 @@ def test_thinner_paths(spark, root):
     want = [(i, len(path), [tuple(p) for p in thin(path, flat(path))]) for i, _, _, path in rows]
     assert sorted((r.line_id, r.points, [tuple(p) for p in r.path]) for r in got) == sorted(want)
     assert all(r.kept == len(r.path) for r in got) and sum(r.kept for r in got) < sum(r.points for r in got)
+
+
+def test_travel_times_to_the_airport(spark, root):
+    sums = defaultdict(lambda: [0.0, 0])
+    for r in inputs.deduplicated_speeds(spark, root).collect():
+        a, b = ((math.floor(lat * 100), math.floor(lon * 100)) for lat, lon in ((r.start_lat, r.start_lon), (r.end_lat, r.end_lon)))
+        if r.duration_s > 0 and not r.overspeed and a != b:
+            sums[a, b][0] += r.km
+            sums[a, b][1] += r.duration_s
+    into = defaultdict(list)
+    for (a, b), (km, seconds) in sums.items():
+        (ay, ax), (by, bx) = (((c[0] + 0.5) / 100, (c[1] + 0.5) / 100) for c in (a, b))
+        apart = KM * math.hypot(math.radians(by - ay), math.cos(math.radians((ay + by) / 2)) * math.radians(bx - ax))
+        into[b].append((a, apart / (km / seconds)))
+    want, heap = {}, [(0.0, (3762, -12238))]
+    while heap:
+        seconds, cell = heappop(heap)
+        if cell not in want:
+            want[cell] = seconds
+            for a, cost in into[cell]:
+                heappush(heap, (seconds + cost, a))
+    got = segments.airport_travel_times(spark, root).collect()
+    assert len(got) == len(want) > 1
+    assert {(r.lat_cell, r.lon_cell): r.seconds for r in got} == pytest.approx(want)
