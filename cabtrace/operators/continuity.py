@@ -2,29 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import fresh_folder
 from .components import connected_components
 
+# Segments that one Arrow batch holds at least.
+BATCH_ROWS = 10_000
+
 # Over a longer segment, the way between its ends is unknown.
 LONGEST_KNOWN_S = 3600
 
 
+def _tracks_of_hours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the segments of each taxi and hour, which come one after another, that share a fix; a track is named by its smallest line."""
+    group, track, at, rows, done = None, {}, {}, [], []
+
+    def first(line: int) -> int:
+        while track[line] != line:
+            track[line] = line = track[track[line]]
+        return line
+
+    def closed() -> list:
+        return [(line, taxi, first(line), own, crosses) for line, taxi, own, crosses in rows]
+
+    def packed(done: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done), (pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.bool_()))], ["line_id", "taxi_id", "track_id", "own", "crosses"])
+
+    for batch in batches:
+        for taxi, hour, line, own, crosses, *ends in zip(*(c.to_pylist() for c in batch.columns)):
+            if (taxi, hour) != group:
+                done += closed()
+                group, track, at, rows = (taxi, hour), {}, {}, []
+                if len(done) >= BATCH_ROWS:
+                    yield packed(done)
+                    done = []
+            track.setdefault(line, line)
+            rows.append((line, taxi, own, crosses))
+            for fix in (tuple(ends[:3]), tuple(ends[3:])):
+                low, high = sorted((first(line), first(at.setdefault(fix, line))))
+                track[high] = low
+    done += closed()
+    if done:
+        yield packed(done)
+
+
 def continuous_tracks(segments: DataFrame) -> DataFrame:
     """Link distinct segments that share a fix: taxi, time and position of one of their ends.
 
-    Each segment is linked to the first one at each of its ends, so a fix that many segments
-    share costs one link for each. Returns ``line_id``, ``taxi_id`` and ``track_id``, the
-    smallest ``line_id`` that a chain of such links reaches.
+    Tracks are first joined within each hour of a taxi. A segment that reaches into another hour
+    counts in both, so only these few segments are left as links between the tracks of the hours.
+    Returns ``line_id``, ``taxi_id`` and ``track_id``, the smallest ``line_id`` of the track.
     """
-    # Adding zero makes -0.0 and 0.0 the same.
-    ends = [F.struct(F.col(f"{e}_ts").alias("ts"), (F.col(f"{e}_lat") + 0.0).alias("lat"), (F.col(f"{e}_lon") + 0.0).alias("lon")) for e in ("start", "end")]
-    fixes = segments.select("line_id", "taxi_id", F.explode(F.array(*ends)).alias("fix"))
-    firsts = fixes.groupBy("taxi_id", "fix").agg(F.min("line_id").alias("a"), F.max("line_id").alias("last")).where("a < last")
-    links = fixes.join(firsts.drop("last"), ["taxi_id", "fix"]).select("a", F.col("line_id").alias("b"))
-    tracks = connected_components(links).select(F.col("node").alias("line_id"), F.col("component").alias("track_id"))
-    return segments.join(tracks, "line_id", "left").select("line_id", "taxi_id", F.coalesce("track_id", "line_id").alias("track_id"))
+    spark = segments.sparkSession
+    micros = [F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {e}_ts)") for e in ("start", "end")]
+    hours = [F.floor(m / F.lit(3_600_000_000)) for m in micros]
+    ends = [c for e, m in zip(("start", "end"), micros) for c in (m.alias(f"{e}_at"), F.col(f"{e}_lat"), F.col(f"{e}_lon"))]
+    rows = segments.select("taxi_id", F.explode(F.array_distinct(F.array(*hours))).alias("hour"), "line_id", hours[0].alias("own"), (hours[0] != hours[1]).alias("crosses"), *ends)
+    rows = rows.withColumn("own", F.col("own") == F.col("hour"))
+    folder = fresh_folder(spark, "tracks-of-hours")
+    placed = rows.repartition("taxi_id", "hour").sortWithinPartitions("taxi_id", "hour")
+    placed.mapInArrow(_tracks_of_hours, "line_id bigint, taxi_id int, track_id bigint, own boolean, crosses boolean").write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    tracks = connected_components(stored.where("crosses").select(F.col("track_id").alias("a"), F.col("line_id").alias("b")))
+    joined = stored.where("own").join(tracks.withColumnRenamed("node", "track_id"), "track_id", "left")
+    return joined.select("line_id", "taxi_id", F.coalesce("component", "track_id").alias("track_id"))
 
 
 def positions_by_minute(speeds: DataFrame) -> DataFrame:

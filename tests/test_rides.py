@@ -67,6 +67,20 @@ def test_a_long_track_in_any_order(spark):
     assert (found.n, found.low, found.high) == (10_000, 1, 1)
 
 
+def test_only_segments_between_hours_are_links(spark, monkeypatch):
+    """180 made-up segments of a minute each, all in one row: three hours, so two segments link them."""
+    rows = spark.range(180).selectExpr(
+        "id + 1 line_id", "CAST(1 AS int) taxi_id",
+        "timestampadd(MINUTE, id, TIMESTAMP_NTZ'2012-01-01 00:00:00') start_ts", "1D start_lat", "2D start_lon",
+        "timestampadd(MINUTE, id + 1, TIMESTAMP_NTZ'2012-01-01 00:00:00') end_ts", "1D end_lat", "2D end_lon",
+    )
+    seen, search = [], continuity.connected_components
+    monkeypatch.setattr(continuity, "connected_components", lambda links: seen.append(links.count()) or search(links))
+    assert {r.track_id for r in continuity.continuous_tracks(rows).collect()} == {1}
+    # Each counts in both of its hours; the last one ends in a fourth hour.
+    assert seen == [6]
+
+
 def test_positions_match_plain_loop(spark, root):
     want = []
     for r in inputs.deduplicated_speeds(spark, root).collect():
