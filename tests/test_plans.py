@@ -5,6 +5,7 @@ import os
 import pytest
 
 from cabtrace.plans import endpoints, segments, trips
+from cabtrace.sources.segments import load_segments, valid_segments
 
 
 def _final_plan(df):
@@ -31,3 +32,12 @@ def test_trip_numbering_shuffles_its_input_once(spark, data_root):
 def test_no_python_evaluation(spark, data_root, query):
     plan = _final_plan(query(spark, os.path.join(data_root, "sf0.01")))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_parsing_is_short_enough_to_be_compiled(spark, data_root):
+    """The JVM only interprets methods of more than 8,000 bytes, which makes parsing three times slower."""
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "segment_lines.parquet"))
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    for parsed in (valid_segments(lines), load_segments(lines)):
+        stages = debug.codegenStringSeq(parsed._jdf.queryExecution().executedPlan())
+        assert stages.size() and all(stages.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(stages.size()))
