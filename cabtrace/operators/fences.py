@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geo import EARTH_RADIUS_KM, flat_km, leg_hits_circle_spec, path_touches_circle
+from ..functions.geo import EARTH_RADIUS_KM, flat_km, leg_distances, leg_hits_circle_spec, path_touches_circle
 from .pricing import fare, with_legs
 
 # Height in degrees of the cells of level 0, and how much larger those of each next level are.
@@ -136,20 +136,16 @@ def fence_crossings(trips: DataFrame, fences: DataFrame) -> DataFrame:
     An entering leg touches the circle and starts outside, a leaving one ends outside. A ride
     counts once in each column, whatever its copies; days without either are absent.
     """
-    center = (F.col("center_lat"), F.col("center_lon"))
 
     def crosses(outside_end):
         def test(leg):
-            start = flat_km(leg["start_lat"], leg["start_lon"], *center)
-            end = flat_km(leg["end_lat"], leg["end_lon"], *center)
-            outside = (end if outside_end else start) > F.col("radius_km")
-            return outside & leg_hits_circle_spec(leg["km"], start, end, F.col("radius_km"))
+            outside = leg["end" if outside_end else "start"] > F.col("radius_km")
+            return outside & leg_hits_circle_spec(leg["km"], leg["start"], leg["end"], F.col("radius_km"))
 
-        return F.exists("legs", test)
+        return F.exists("_distances", test)
 
-    rides = trips_near_fences(trips, fences).select(
-        "fence_id", "trip_date", crosses(False).alias("_enters"), crosses(True).alias("_leaves")
-    )
+    near = trips_near_fences(trips, fences).withColumn("_distances", leg_distances("legs", "center_lat", "center_lon"))
+    rides = near.select("fence_id", "trip_date", crosses(False).alias("_enters"), crosses(True).alias("_leaves"))
     counts = rides.where(F.col("_enters") | F.col("_leaves")).groupBy("fence_id", "trip_date").agg(
         F.count_if("_enters").alias("entering"), F.count_if("_leaves").alias("leaving")
     )

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cabtrace.functions.geo import AIRPORT_LAT, AIRPORT_LON, AIRPORT_RADIUS_KM, leg_hits
+from cabtrace.functions.geo import AIRPORT_LAT, AIRPORT_LON, AIRPORT_RADIUS_KM, leg_hits, legs_hit_circle, path_legs
 from cabtrace.functions.text import plain_decimal
 from cabtrace.operators import lengths
 from cabtrace.plans.stored import stored_airport_revenue
@@ -82,3 +82,11 @@ def test_trajectory_text_round_trip(spark):
     norm = lambda df: sorted((r.taxi_id, r.trip_date, tuple((p.lat, p.lon) for p in r.path)) for r in df.collect())
     assert norm(back) == norm(trips)
     assert math.isclose(back.count(), 2)
+
+
+def test_distances_of_a_leg_are_computed_once(spark):
+    """One distance for each end of a leg: within array functions, Spark computes repeated expressions again."""
+    legs = spark.range(1).select(path_legs(F.array(F.struct(F.lit(1.0).alias("lat"), F.lit(2.0).alias("lon")))).alias("legs"))
+    for mode in ("compat", "spec"):
+        hit = legs.select(legs_hit_circle("legs", F.lit(1.0), F.lit(2.0), F.lit(1.0), mode).alias("hit"))
+        assert hit._jdf.queryExecution().analyzed().expressions().toString().upper().count("COS(") == 2
