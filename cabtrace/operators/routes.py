@@ -16,6 +16,10 @@ from ..session import fresh_folder
 
 # Stretches that one Arrow batch holds at most.
 BATCH_ROWS = 20_000
+# Distances between points and legs that are computed at once.
+BLOCK = 1 << 15
+# Trips on one start and end that one task compares with others.
+BUSY = 4_000
 
 
 def on_map(path) -> Column:
@@ -24,29 +28,48 @@ def on_map(path) -> Column:
     return F.transform(path, lambda p: F.struct((F.radians(p["lon"]) * scale).alias("x"), (F.radians(p["lat"]) * F.lit(EARTH_RADIUS_KM)).alias("y")))
 
 
-def _legs(points: str) -> Column:
-    """Each leg by its first point, its extent and its squared length."""
+def farthest_points(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, path_x: np.ndarray, path_y: np.ndarray, path_sizes: np.ndarray) -> np.ndarray:
+    """How far the points of each row lie from the path of that row at most, each measured to the nearest place on a leg.
 
-    def leg(p: Column, q: Column) -> Column:
-        dx, dy = q["x"] - p["x"], q["y"] - p["y"]
-        return F.struct(p["x"].alias("x"), p["y"].alias("y"), dx.alias("dx"), dy.alias("dy"), (dx * dx + dy * dy).alias("squared"))
-
-    return F.zip_with(F.slice(points, 1, F.size(points) - 1), F.slice(points, 2, F.size(points) - 1), leg)
-
-
-def _farthest(points: str, legs: str) -> Column:
-    """How far the points lie from a path at most, each measured to the nearest place on a leg."""
+    The rows follow one another in the flat arrays; none may have fewer than one point or a path of fewer than two.
+    """
+    dx, dy = np.diff(path_x, append=0.0), np.diff(path_y, append=0.0)
+    squared = dx * dx + dy * dy
+    legs = np.repeat(path_sizes - 1, sizes)
+    first = np.repeat(np.cumsum(path_sizes) - path_sizes, sizes)
+    ends = np.cumsum(legs)
+    nearest = np.empty(len(x))
+    a = 0
+    while a < len(x):
+        b = max(a + 1, int(np.searchsorted(ends, ends[a] - legs[a] + BLOCK, "right")))
+        n = legs[a:b]
+        starts = np.cumsum(n) - n
+        leg = np.arange(n.sum()) + np.repeat(first[a:b] - starts, n)
+        from_x, from_y, to_x, to_y = path_x[leg] - np.repeat(x[a:b], n), path_y[leg] - np.repeat(y[a:b], n), dx[leg], dy[leg]
+        # A leg without length gives no number here, which ``fmin`` passes over.
+        share = np.maximum(np.fmin(-(from_x * to_x + from_y * to_y) / squared[leg], 1.0), 0.0)
+        from_x += share * to_x
+        from_y += share * to_y
+        nearest[a:b] = np.minimum.reduceat(from_x * from_x + from_y * from_y, starts)
+        a = b
+    return np.sqrt(np.maximum.reduceat(nearest, np.cumsum(sizes) - sizes)) if len(x) else nearest
+
+
+def _compare(max_km: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keep the pairs of paths no point of which lies farther than ``max_km`` from the other path."""
 
-    def gap(p: Column, leg: Column) -> Column:
-        along = ((p["x"] - leg["x"]) * leg["dx"] + (p["y"] - leg["y"]) * leg["dy"]) / F.nullif(leg["squared"], F.lit(0.0))
-        # A leg without length gives null here, which ``greatest`` passes over.
-        share = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-        return F.hypot(leg["x"] + share * leg["dx"] - p["x"], leg["y"] + share * leg["dy"] - p["y"])
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = ([*(batch.column(f"{axis}_{side}").flatten().to_numpy() for axis in "xy"), batch.column(f"x_{side}").value_lengths().to_numpy()] for side in "ab")
+            with np.errstate(all="ignore"):
+                gap = np.maximum(farthest_points(*a, *b), farthest_points(*b, *a))
+            found = pa.RecordBatch.from_arrays([batch.column("line_id_a"), batch.column("line_id_b"), pa.array(gap)], ["line_id_a", "line_id_b", "gap_km"])
+            yield found.filter(pa.array(gap <= max_km))
 
-    return F.array_max(F.transform(points, lambda p: F.array_min(F.transform(legs, lambda leg: gap(p, leg)))))
+    return scan
 
 
-def same_route(trips: DataFrame, max_km: float = 0.3) -> DataFrame:
+def same_route(trips: DataFrame, max_km: float = 0.3, busy: int = BUSY) -> DataFrame:
     """Find all pairs of trips that follow the same route in the same direction.
 
     ``trips`` have ``line_id``, ``taxi_id``, ``trip_date`` and ``path``; repeats of a trip count once,
@@ -54,37 +77,37 @@ def same_route(trips: DataFrame, max_km: float = 0.3) -> DataFrame:
     and the other path lie at most ``max_km`` apart. Returns ``line_id_a < line_id_b`` and ``gap_km``,
     the largest distance of a point from the other path.
 
-    Trips meet on equal cells of their start and end. Only ends and outlines take part in that
-    join; outlines of one route differ by no more than ``max_km`` on any side, which leaves few
-    pairs whose paths are then compared. No pair is missed.
+    Trips meet on equal cells of their start and end. Outlines of one route differ by no more than
+    ``max_km`` on any side, which leaves few pairs whose paths are then compared. No pair is missed.
+    The trips of a cell with more than ``busy`` of them are dealt to several tasks.
     """
     spark = trips.sparkSession
     once = trips.where(F.size("path") > 1).groupBy("taxi_id", "trip_date", "path").agg(F.min("line_id").alias("line_id"))
     folder = fresh_folder(spark, "trip-outlines")
     points = once.select("line_id", on_map("path").alias("points"))
-    sides = [f(F.transform("points", lambda p: p[axis])) for f in (F.array_min, F.array_max) for axis in "xy"]
-    ends = [F.element_at("points", i)[axis] for i in (1, -1) for axis in "xy"]
-    points.select("line_id", "points", _legs("points").alias("legs"), F.array(*ends).alias("ends"), F.array(*sides).alias("sides")).write.parquet(folder)
+    placed = points.select("line_id", *(F.transform("points", lambda p: p[axis]).alias(axis) for axis in "xy"))
+    ends = {f"{name}_{axis}": F.element_at(axis, i) for name, i in (("start", 1), ("end", -1)) for axis in "xy"}
+    sides = {f"{name}_{axis}": f(axis) for name, f in (("least", F.array_min), ("most", F.array_max)) for axis in "xy"}
+    placed.withColumns(ends | sides).write.parquet(folder)
     stored = spark.read.parquet(folder)
 
     # Cells are four times as wide as the distance, so most ends reach into few of them.
     reach = max_km * 1.001
-    low, high = ([F.floor((F.col("ends")[i] + way * reach) / (4 * max_km)) for i in range(4)] for way in (-1, 1))
+    low, high = ([F.floor((F.col(end) + way * reach) / (4 * max_km)) for end in ends] for way in (-1, 1))
     cells = F.array_distinct(F.array(*(F.xxhash64(*corner) for corner in product(*zip(low, high)))))
-    own = F.xxhash64(*(F.floor(F.col("ends")[i] / (4 * max_km)) for i in range(4)))
-    a = stored.select(F.col("line_id").alias("line_id_a"), F.col("ends").alias("ends_a"), F.col("sides").alias("sides_a"), F.explode(cells).alias("cell"))
-    b = stored.select(F.col("line_id").alias("line_id_b"), F.col("ends").alias("ends_b"), F.col("sides").alias("sides_b"), own.alias("cell"))
-    near = F.lit(True)
-    for i in (0, 2):
-        near &= F.hypot(F.col("ends_a")[i] - F.col("ends_b")[i], F.col("ends_a")[i + 1] - F.col("ends_b")[i + 1]) <= max_km
-    for i in range(4):
-        near &= F.abs(F.col("sides_a")[i] - F.col("sides_b")[i]) <= reach
-    pairs = a.join(b, "cell").where((F.col("line_id_a") < F.col("line_id_b")) & near).select("line_id_a", "line_id_b")
-    for side in "ab":
-        pairs = pairs.join(stored.select(F.col("line_id").alias(f"line_id_{side}"), F.col("points").alias(f"points_{side}"), F.col("legs").alias(f"legs_{side}")), f"line_id_{side}")
-    gap = F.greatest(_farthest("points_a", "legs_b"), _farthest("points_b", "legs_a"))
-    # As a generator, the distance is computed once and not again by a filter.
-    return pairs.select("line_id_a", "line_id_b", F.explode(F.filter(F.array(gap), lambda km: km <= max_km)).alias("gap_km"))
+    own = F.xxhash64(*(F.floor(F.col(end) / (4 * max_km)) for end in ends))
+    a, b = (stored.select(*(F.col(c).alias(f"{c}_{side}") for c in stored.columns), cell.alias("cell")) for side, cell in (("a", F.explode(cells)), ("b", own)))
+    parts = F.broadcast(b.groupBy("cell").agg(F.ceil(F.count("*") / busy).alias("parts")).where("parts > 1"))
+    a = a.join(parts, "cell", "left").withColumn("part", F.explode(F.sequence(F.lit(1), F.coalesce("parts", F.lit(1)))))
+    b = b.join(parts, "cell", "left").withColumn("part", F.pmod(F.xxhash64("line_id_b"), F.coalesce("parts", F.lit(1))) + 1)
+    near = F.col("line_id_a") < F.col("line_id_b")
+    for c in (*ends, *sides):
+        near &= F.abs(F.col(f"{c}_a") - F.col(f"{c}_b")) <= reach
+    for end in ("start", "end"):
+        near &= F.hypot(*(F.col(f"{end}_{axis}_a") - F.col(f"{end}_{axis}_b") for axis in "xy")) <= max_km
+    pairs = a.join(b, ["cell", "part"]).where(near).select("line_id_a", "line_id_b", "x_a", "y_a", "x_b", "y_b")
+    kind = stored.schema["line_id"].dataType.simpleString()
+    return pairs.mapInArrow(_compare(max_km), f"line_id_a {kind}, line_id_b {kind}, gap_km double")
 
 
 def _stretches(known: set[str] | None, length: int, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 from heapq import heappop, heappush
 
+import numpy as np
 import pytest
 
 from cabtrace.operators import flows, routes
@@ -73,6 +74,30 @@ def test_trips_on_the_same_route(spark, root):
     assert len(plain_same_route(made_up)) > 50
 
 
+def test_busy_ends_are_dealt_to_several_tasks(spark):
+    rng = random.Random(8)
+    # Made-up rides between two places, all on one way but for some detours of about 800 metres.
+    rides = [(i, i, DAY, [(37.7 + rng.gauss(0, 0.0005), -122.4), (37.71, -122.4 + rng.choice([0, 0, 0.009])), (37.72, -122.4 + rng.gauss(0, 0.0005))]) for i in range(60)]
+    want = plain_same_route(rides)
+    plan = routes.same_route(spark.createDataFrame(rides, TRIPS), busy=7)
+    assert {(r.line_id_a, r.line_id_b): r.gap_km for r in plan.collect()} == pytest.approx(want)
+    assert plan.count() == len(want) > 600
+    # Paths are compared by the batch, right after the one join that finds the pairs.
+    assert "MapInArrow" in plan._jdf.queryExecution().toString()
+
+
+def test_distances_do_not_depend_on_how_many_are_computed_at_once(monkeypatch):
+    rng = np.random.default_rng(3)
+    a, b = ([rng.normal(size=(n, 2)) for n in rng.integers(low, 9, 40)] for low in (1, 2))
+    b[3][1] = b[3][0]
+    flat_paths = lambda paths: (*np.concatenate(paths).T, np.array([len(p) for p in paths]))
+    want = [max(to_path(p, path.tolist()) for p in points.tolist()) for points, path in zip(a, b)]
+    for block in (1, 50, 1 << 15):
+        monkeypatch.setattr(routes, "BLOCK", block)
+        with np.errstate(all="ignore"):
+            assert routes.farthest_points(*flat_paths(a), *flat_paths(b)) == pytest.approx(want)
+
+
 def test_frequent_stretches(spark, root):
     rng = random.Random(6)
     # A made-up main road of 20 cells, of which each ride drives a part, some of them in a circle.
