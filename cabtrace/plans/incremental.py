@@ -36,19 +36,23 @@ def _written(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def taxis_of(rows: DataFrame) -> DataFrame:
+    """The distinct ``taxi_id`` of ``rows``, stored, as they are needed several times and parsing the rows takes long."""
+    return _written(rows.select("taxi_id").distinct(), "affected-taxis")
+
+
 def replace_taxi_trips(table: str, affected: DataFrame, new_trips: DataFrame, **noted) -> JobResult:
-    """Replace every stored trip of the ``affected`` taxis (one ``taxi_id`` column) with ``new_trips``.
+    """Replace every stored trip of the ``affected`` taxis (from :func:`taxis_of`) with ``new_trips``.
 
     Only dates that hold an old or new trip of those taxis are rewritten; on them, other
     taxis' rows are carried over unchanged. The changed dates are noted with the change.
     """
     spark = affected.sparkSession
-    # Both are read several times below; written once, they are not computed again each time.
-    taxis = _written(affected.select("taxi_id").distinct(), "affected-taxis")
+    # Read several times below; written once, they are not computed again each time.
     new_trips = _written(new_trips.select(*TRIP_COLUMNS), "new-trips")
-    old_affected = dated.read(spark, table).join(taxis, "taxi_id", "left_semi")
+    old_affected = dated.read(spark, table).join(affected, "taxi_id", "left_semi")
     changed = sorted({*_dates(old_affected), *_dates(new_trips)})
-    kept = dated.read(spark, table, changed).join(taxis, "taxi_id", "left_anti")
+    kept = dated.read(spark, table, changed).join(affected, "taxi_id", "left_anti")
     dated.replace(kept.select(*TRIP_COLUMNS).unionByName(new_trips), table, "trip_date", changed, changed_dates=",".join(changed), **noted)
     return JobResult(dated.read(spark, table), {"changed_dates": changed})
 
@@ -63,7 +67,7 @@ def merge_late_segments(spark: SparkSession, lines: DataFrame, table_folder: str
         return JobResult(dated.read(spark, table_folder), {"changed_dates": []})
     received = F.col("received_at")
     fresh = lines.where((received > F.lit(t0)) & (received <= F.lit(t1)))
-    affected = drop_vacant(valid_segments(fresh)).select("taxi_id").distinct()
+    affected = taxis_of(drop_vacant(valid_segments(fresh)))
     upto = valid_segments(lines.where(received <= F.lit(t1))).join(affected, "taxi_id", "left_semi")
     new_trips = expand_copies(trips_with_copies(upto, "compat")).select(*TRIP_COLUMNS)
     return replace_taxi_trips(table_folder, affected, new_trips, **{CUTOFF_KEY: t1})
