@@ -68,8 +68,10 @@ def merge_late_segments(spark: SparkSession, lines: DataFrame, table_folder: str
     received = F.col("received_at")
     fresh = lines.where((received > F.lit(t0)) & (received <= F.lit(t1)))
     affected = taxis_of(drop_vacant(valid_segments(fresh)))
-    upto = valid_segments(lines.where(received <= F.lit(t1))).join(affected, "taxi_id", "left_semi")
-    new_trips = expand_copies(trips_with_copies(upto, "compat")).select(*TRIP_COLUMNS)
+    # The first field of a valid line is its taxi, so lines of other taxis need not be parsed.
+    taxi = F.split_part("line", F.lit(","), F.lit(1)).try_cast("int")
+    upto = lines.where(received <= F.lit(t1)).join(affected, taxi == affected["taxi_id"], "left_semi")
+    new_trips = expand_copies(trips_with_copies(valid_segments(upto), "compat")).select(*TRIP_COLUMNS)
     return replace_taxi_trips(table_folder, affected, new_trips, **{CUTOFF_KEY: t1})
 
 
