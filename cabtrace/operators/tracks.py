@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import AIRPORT_LAT, AIRPORT_LON, AIRPORT_RADIUS_KM, flat_km
 from .sessions import TRACK_ORDER
+from .speeds import with_speeds
 
 KEYS = ["taxi_id", "_bucket"]
 
@@ -56,7 +57,8 @@ def with_running_count(df: DataFrame, flag: Column, name: str, bucket_unit: str
     staged = _bucketed(df, bucket_unit).withColumn("_flag", flag.cast("long"))
     staged = staged.withColumn("_flags_local", F.sum("_flag").over(running))
     before = _by_bucket().rowsBetween(Window.unboundedPreceding, -1)
-    carry = staged.groupBy(*KEYS).agg(F.sum("_flag").alias("_flags")).select(
+    # The largest running count is the bucket's total. It needs the same columns as the rows, so both read one shuffle.
+    carry = staged.groupBy(*KEYS).agg(F.max("_flags_local").alias("_flags")).select(
         *KEYS, F.coalesce(F.sum("_flags").over(before), F.lit(0)).alias("_flags_before")
     )
     return staged.join(carry, KEYS).select(
@@ -64,14 +66,15 @@ def with_running_count(df: DataFrame, flag: Column, name: str, bucket_unit: str
     )
 
 
-def vacant_runs(speeds: DataFrame) -> DataFrame:
+def vacant_runs(segments: DataFrame) -> DataFrame:
     """Empty drives from a drop-off to the taxi's next pickup, with only vacant segments between them.
 
     ``vacant_km`` leaves out segments that are too fast. Time gaps do not end a run.
     """
     s, e = F.col("start_status"), F.col("end_status")
     turn = ~((s == "E") & (e == "E"))
-    rows = with_running_count(speeds.withColumn("_turn", turn), F.col("_turn"), "_run")
+    # Speeds are added after counting, as they would otherwise be shuffled too.
+    rows = with_speeds(with_running_count(segments, turn, "_run")).withColumn("_turn", turn)
     # A row other than a vacant one begins its own run and ends the one before.
     runs = F.when(F.col("_turn"), F.array(F.col("_run"), F.col("_run") - 1)).otherwise(F.array("_run"))
     placed = rows.select("*", F.posexplode(runs).alias("_ends", "_of"))

@@ -99,7 +99,7 @@ def taxi_shifts(spark: SparkSession, root: str) -> DataFrame:
 
 def vacant_runs_between_rides(spark: SparkSession, root: str) -> DataFrame:
     """How far taxis drive empty between a drop-off and the next pickup."""
-    return vacant_runs(inputs.deduplicated_speeds(spark, root))
+    return vacant_runs(inputs.deduplicated(spark, root))
 
 
 def repair_gps_spikes(spark: SparkSession, root: str) -> DataFrame:

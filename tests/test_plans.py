@@ -41,3 +41,8 @@ def test_parsing_is_short_enough_to_be_compiled(spark, data_root):
     for parsed in (valid_segments(lines), load_segments(lines)):
         stages = debug.codegenStringSeq(parsed._jdf.queryExecution().executedPlan())
         assert stages.size() and all(stages.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(stages.size()))
+
+
+def test_vacant_runs_parse_each_line_once(spark, data_root):
+    plan = _final_plan(segments.vacant_runs_between_rides(spark, os.path.join(data_root, "sf0.01")))
+    assert plan.count("FileScan parquet") == 1, plan
