@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import pricing, revenue
 from ..operators.reconstruct import expand_copies, trips_with_copies
-from ..session import fresh_folder
+from ..session import written
 from ..sources import dated
 from ..sources.segments import drop_vacant, valid_segments
 from .commands import TRIP_COLUMNS, JobResult
@@ -29,16 +29,9 @@ def _dates(df: DataFrame) -> list[str]:
     return sorted(str(r[0]) for r in df.select("trip_date").distinct().collect())
 
 
-def _written(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` written to a new folder in the shared folder, and read from there."""
-    folder = fresh_folder(rows.sparkSession, name)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def taxis_of(rows: DataFrame) -> DataFrame:
     """The distinct ``taxi_id`` of ``rows``, stored, as they are needed several times and parsing the rows takes long."""
-    return _written(rows.select("taxi_id").distinct(), "affected-taxis")
+    return written(rows.select("taxi_id").distinct(), "affected-taxis")
 
 
 def replace_taxi_trips(table: str, affected: DataFrame, new_trips: DataFrame, **noted) -> JobResult:
@@ -49,7 +42,7 @@ def replace_taxi_trips(table: str, affected: DataFrame, new_trips: DataFrame, **
     """
     spark = affected.sparkSession
     # Read several times below; written once, they are not computed again each time.
-    new_trips = _written(new_trips.select(*TRIP_COLUMNS), "new-trips")
+    new_trips = written(new_trips.select(*TRIP_COLUMNS), "new-trips")
     old_affected = dated.read(spark, table).join(affected, "taxi_id", "left_semi")
     changed = sorted({*_dates(old_affected), *_dates(new_trips)})
     kept = dated.read(spark, table, changed).join(affected, "taxi_id", "left_anti")
@@ -92,7 +85,7 @@ def upsert_daily_revenue(spark: SparkSession, trips_folder: str, revenue_folder:
     Dates without airport trips any more are removed. If nothing differs, a rerun changes nothing.
     """
     dates = sorted(str(d) for d in changed_dates)
-    fresh = _written(airport_revenue_of(dated.read(spark, trips_folder, dates)), "new-revenue")
+    fresh = written(airport_revenue_of(dated.read(spark, trips_folder, dates)), "new-revenue")
     new = {str(r.trip_date): r.revenue for r in fresh.collect()}
     old = {str(r.trip_date): r.revenue for r in dated.read(spark, revenue_folder, dates).collect()}
     # Sums of the same fares may differ in the last digits from run to run.

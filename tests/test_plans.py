@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cabtrace.operators.models import pickup_clusters
 from cabtrace.plans import endpoints, segments, trips
 from cabtrace.sources.segments import load_segments, valid_segments
 
@@ -46,3 +47,17 @@ def test_parsing_is_short_enough_to_be_compiled(spark, data_root):
 def test_vacant_runs_parse_each_line_once(spark, data_root):
     plan = _final_plan(segments.vacant_runs_between_rides(spark, os.path.join(data_root, "sf0.01")))
     assert plan.count("FileScan parquet") == 1, plan
+
+
+def test_clusters_compute_their_points_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    points = spark.range(200).selectExpr("37.7 + id % 20 / 100D AS lat", "id % 7 / 100D - 122.4 AS lon")
+    clusters = pickup_clusters(points.mapInArrow(counted, points.schema), k=4).collect()
+    assert sum(r.pickups for r in clusters) == 200
+    assert computed.value == 200
