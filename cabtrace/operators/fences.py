@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geo import EARTH_RADIUS_KM, flat_km, leg_distances, leg_hits_circle_spec, path_touches_circle
+from ..functions.geo import EARTH_RADIUS_KM, flat_km, leg_hits_circle_spec, path_touches_circle
+from ..functions.text import where_parsed
 from .pricing import fare, with_legs
 
 # Height in degrees of the cells of level 0, and how much larger those of each next level are.
@@ -130,23 +131,49 @@ def fence_revenue(trips: DataFrame, fences: DataFrame) -> DataFrame:
     )
 
 
-def fence_crossings(trips: DataFrame, fences: DataFrame) -> DataFrame:
-    """Per zone and trip date: rides with a leg that enters the zone and rides with a leg that leaves it.
+def _legs_near_fences(trips: DataFrame, fences: DataFrame, ride: list[str]) -> DataFrame:
+    """Each leg with each zone that it may touch: the columns ``ride`` of its trip, its ``km``, the distances ``start``
+    and ``end`` of its end points from the centre, ``fence_id`` and ``radius_km``. A pair may come more than once.
 
-    An entering leg touches the circle and starts outside, a leaving one ends outside. A ride
-    counts once in each column, whatever its copies; days without either are absent.
+    Legs are rows here, as Spark compiles expressions on rows but not those inside array functions.
     """
+    zones, _ = _zones(fences)
+    levels = sorted(row.level for row in zones.select("level").distinct().collect())
+    n = F.size("path") - F.lit(1)
+    pairs = F.arrays_zip(F.slice("path", 1, n).alias("start"), F.slice("path", 2, n).alias("end"))
+    ends = {f"{end}_{c}": F.col(f"_leg.{end}.{c}") for end in ("start", "end") for c in ("lat", "lon")}
+    legs = trips.select(*ride, F.explode(pairs).alias("_leg")).select(*ride, *(c.alias(name) for name, c in ends.items()))
+    legs = legs.withColumn("km", flat_km("start_lat", "start_lon", "end_lat", "end_lon")).withColumn("_own", _level(F.col("km")))
+    # No zone has cells below the lowest level of all.
+    lowest = F.greatest(F.col("_own"), F.lit(levels[0] if levels else LAST_LEVEL))
+    reached = F.array_distinct(F.array(lowest, *(F.greatest(lowest, F.lit(level)) for level in levels[1:])))
+    located = legs.select("*", F.explode(reached).alias("_at"))
+    cells = [_point_cell(F.col("_at"), F.col(f"{end}_lat"), F.col(f"{end}_lon")) for end in ("start", "end")]
+    located = located.select("*", F.explode(F.array_distinct(F.array(*cells))).alias("_cell"))
+    higher = F.sequence(F.col("level"), F.lit(LAST_LEVEL))
+    around = zones.select("*", F.explode(F.array_distinct(F.flatten(F.transform(higher, _zone_cells)))).alias("_cell"))
+    distances = [flat_km(f"{end}_lat", f"{end}_lon", "center_lat", "center_lon").alias(end) for end in ("start", "end")]
+    # Zones have cells on all higher levels, but the wider of leg and circle fixes the one that counts.
+    met = located.join(around, "_cell").where(F.col("_at") == F.greatest("_own", "level"))
+    return met.select(*ride, "km", *distances, "fence_id", "radius_km")
 
-    def crosses(outside_end):
-        def test(leg):
-            outside = leg["end" if outside_end else "start"] > F.col("radius_km")
-            return outside & leg_hits_circle_spec(leg["km"], leg["start"], leg["end"], F.col("radius_km"))
 
-        return F.exists("_distances", test)
+def fence_crossings(trips: DataFrame, fences: DataFrame) -> DataFrame:
+    """Per zone and trip date: rides with a leg that enters the zone and rides with a leg that leaves it.
 
-    near = trips_near_fences(trips, fences).withColumn("_distances", leg_distances("legs", "center_lat", "center_lon"))
-    rides = near.select("fence_id", "trip_date", crosses(False).alias("_enters"), crosses(True).alias("_leaves"))
-    counts = rides.where(F.col("_enters") | F.col("_leaves")).groupBy("fence_id", "trip_date").agg(
+    An entering leg touches the circle and starts outside, a leaving one ends outside. A ride, told
+    from others by all columns but ``path`` and ``copies``, counts once in each column, whatever its
+    copies; days without either are absent.
+    """
+    ride = [c for c in trips.columns if c not in ("path", "copies")]
+    touches = leg_hits_circle_spec(F.col("km"), F.col("start"), F.col("end"), F.col("radius_km"))
+    outside = (F.col("start") > F.col("radius_km")) | (F.col("end") > F.col("radius_km"))
+    # An ordinary filter would compute the distances again wherever the test names them.
+    crossing = where_parsed(_legs_near_fences(trips, fences, ride), outside & touches)
+    rides = crossing.groupBy("fence_id", *ride).agg(
+        F.max(F.col("start") > F.col("radius_km")).alias("_enters"), F.max(F.col("end") > F.col("radius_km")).alias("_leaves")
+    )
+    counts = rides.groupBy("fence_id", "trip_date").agg(
         F.count_if("_enters").alias("entering"), F.count_if("_leaves").alias("leaving")
     )
     return counts.join(fences.select("fence_id", "name"), "fence_id").select(

@@ -71,6 +71,15 @@ def test_rides_that_enter_and_leave(spark, zones, trips):
     assert {r.trip_date for r in got.collect()} == {DAY}
 
 
+def test_legs_meet_only_zones_near_them(spark):
+    """A large zone far away must not pair short legs with small zones that they cannot touch."""
+    path = "trip_no bigint, trip_date date, path array<struct<lat:double,lon:double>>"
+    trips = spark.createDataFrame([(1, DAY, [(37.7, -122.4), (37.701, -122.4)]), (2, DAY, [(37.8, -122.4), (37.801, -122.4)])], path)
+    zones = spark.createDataFrame([(1, "small", 37.7, -122.4, 0.05), (2, "large", 10.0, 10.0, 40.0)], ZONES)
+    met = fences._legs_near_fences(trips, zones, ["trip_no"]).select("trip_no", "fence_id").distinct().collect()
+    assert [tuple(r) for r in met] == [(1, 1)]
+
+
 def test_time_inside_zones(spark, zones, trips):
     legs = with_legs(trips.dropDuplicates(["trip_no"])).select("trip_no", F.posexplode("legs").alias("pos", "leg")).select(
         F.col("trip_no").alias("taxi_id"), "leg.*", F.lit("E").alias("start_status"), F.lit("E").alias("end_status"),
