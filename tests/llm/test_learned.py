@@ -40,6 +40,19 @@ def test_forward_backward_matches_enumeration():
     assert np.allclose(expected_moves, total_moves)
 
 
+def test_scoring_many_new_words_takes_little_memory():
+    import tracemalloc
+
+    model = language.LanguageModel(list("abcdefgh"))
+    words = [b"word%08d" % i for i in range(60_000)]
+    tracemalloc.start()
+    scores = model.score(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores.shape == (60_000, 9) and peak < 100 << 20
+    assert np.allclose(scores[-3:], model.score(words[-3:]))
+
+
 def test_languages_of_held_out_documents(spark, data_root, documents):
     root = os.path.join(data_root, "sf0.01")
     docs = queries.read(spark, root, "documents")
