@@ -27,7 +27,7 @@ def repair_spikes(segments: DataFrame) -> DataFrame:
     the way from the first start to the last end is not, and at most one changes status. Rows
     are joined in track order, each once; all others stay as they are.
     """
-    rows = with_next_row(segments, FIXES)
+    rows = with_next_row(segments, FIXES, keep_bucket=True)
     shared = F.lit(True)
     for part in ("ts", "lat", "lon", "status"):
         shared = shared & (F.col(f"end_{part}") == F.col(f"next_start_{part}"))

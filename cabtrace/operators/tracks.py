@@ -20,6 +20,8 @@ KEYS = ["taxi_id", "_bucket"]
 def _bucketed(df: DataFrame, bucket_unit: str) -> DataFrame:
     # The explicit not-null filter keeps both consumers of the bucket shuffle identical,
     # so Spark reuses one exchange for the rows and their per-bucket summary.
+    if "_bucket" in df.columns:
+        return df
     staged = df.withColumn("_bucket", F.date_trunc(bucket_unit, F.col("start_ts")))
     return staged.where(F.col("taxi_id").isNotNull() & F.col("_bucket").isNotNull())
 
@@ -32,8 +34,11 @@ def _by_bucket():
     return Window.partitionBy("taxi_id").orderBy("_bucket")
 
 
-def with_next_row(df: DataFrame, columns, bucket_unit: str = "hour") -> DataFrame:
-    """Add ``next_<c>`` for each column: its value on the taxi's next row in track order (null at the end)."""
+def with_next_row(df: DataFrame, columns, bucket_unit: str = "hour", keep_bucket: bool = False) -> DataFrame:
+    """Add ``next_<c>`` for each column: its value on the taxi's next row in track order (null at the end).
+
+    With ``keep_bucket``, the rows keep ``_bucket``, and a running count of them needs no other shuffle.
+    """
     cols = list(columns)
     local = _local()
     staged = _bucketed(df, bucket_unit).withColumn("_rn", F.row_number().over(local))
@@ -48,7 +53,7 @@ def with_next_row(df: DataFrame, columns, bucket_unit: str = "hour") -> DataFram
         out = out.withColumn(
             f"next_{c}", F.when(F.col("_last"), F.col("_next_first")[c]).otherwise(F.col(f"_lead_{c}"))
         )
-    return out.drop("_bucket", "_rn", "_last", "_next_first", *[f"_lead_{c}" for c in cols])
+    return out.drop(*([] if keep_bucket else ["_bucket"]), "_rn", "_last", "_next_first", *[f"_lead_{c}" for c in cols])
 
 
 def with_running_count(df: DataFrame, flag: Column, name: str, bucket_unit: str = "hour") -> DataFrame:

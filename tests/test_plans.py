@@ -49,6 +49,13 @@ def test_vacant_runs_parse_each_line_once(spark, data_root):
     assert plan.count("FileScan parquet") == 1, plan
 
 
+def test_repair_keeps_the_shuffle_of_its_first_step(spark, data_root):
+    plan = _final_plan(segments.repair_gps_spikes(spark, os.path.join(data_root, "sf0.01")))
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning(taxi_id" in line and "_bucket" in line]
+    # One for the rows, and a narrow one for the first row of each hour.
+    assert len([line for line in shuffles if "Reused" not in line]) == 2, plan
+
+
 def test_clusters_compute_their_points_once(spark):
     computed = spark.sparkContext.accumulator(0)
 
