@@ -95,6 +95,15 @@ def test_empty_table(documents, path):
     assert pieces.decode(pieces.encode_n_best(documents([]), path), path).collect() == []
 
 
+def test_decoding_sends_only_ids_to_python(spark, path):
+    """Segmentations in the same batch would take several times the memory of the ids."""
+    rows = spark.createDataFrame([(1, [5, 6], [7] * 100), (2, None, None)], "doc_id bigint, ids array<int>, best_ids array<int>")
+    decoded = pieces.decode(rows, path)
+    plan = decoded._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython [text(ids#" in plan and "MapInArrow" not in plan
+    assert [(r.doc_id, r.text is None, r.best_ids) for r in decoded.collect()] == [(1, False, [7] * 100), (2, True, None)]
+
+
 def test_model_goes_with_its_last_reference(path):
     """Workers run many tasks, so a model must not wait for the garbage collector with all its words."""
     with open(path, "rb") as file:
